@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoresh.plans import accounts, browse_log, lexicon, lookups
+from shoresh.plans import accounts, browse_log, lexicon, lookups, maintenance
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -40,3 +40,30 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, duck, job, sql):
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck, sql))
+
+
+WRITE_CASES = [
+    (maintenance.users_insert, maintenance.USERS_INSERT_SQL),
+    (maintenance.users_upsert, maintenance.USERS_UPSERT_SQL),
+    (maintenance.users_delete, maintenance.USERS_DELETE_SQL),
+    (maintenance.users_delete_legacy, maintenance.USERS_DELETE_LEGACY_SQL),
+    (maintenance.apply_account_changes, maintenance.APPLY_ACCOUNT_CHANGES_SQL),
+    (maintenance.apply_account_changes_resumable, maintenance.APPLY_ACCOUNT_CHANGES_SQL),
+    (maintenance.apply_root_changes, maintenance.APPLY_ROOT_CHANGES_SQL),
+    (maintenance.roots_insert, maintenance.ROOTS_INSERT_SQL),
+    (maintenance.roots_upsert, maintenance.ROOTS_UPSERT_SQL),
+    (maintenance.roots_delete, maintenance.ROOTS_DELETE_SQL),
+    (maintenance.users_dedupe_rewrite, maintenance.USERS_DEDUPE_REWRITE_SQL),
+    (maintenance.users_table_rewrite, maintenance.USERS_TABLE_REWRITE_SQL),
+    (maintenance.roots_table_rewrite, maintenance.ROOTS_TABLE_REWRITE_SQL),
+    (maintenance.letters_table_rewrite, maintenance.LETTERS_TABLE_REWRITE_SQL),
+    (maintenance.account_changes_validation, maintenance.ACCOUNT_CHANGES_VALIDATION_SQL),
+    (maintenance.root_changes_validation, maintenance.ROOT_CHANGES_VALIDATION_SQL),
+    (maintenance.accounts_integrity_report, maintenance.ACCOUNTS_INTEGRITY_REPORT_SQL),
+    (maintenance.roots_integrity_report, maintenance.ROOTS_INTEGRITY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", WRITE_CASES, ids=[c[0].__name__ for c in WRITE_CASES])
+def test_changes_match_reference_sql(spark, folder, duck, job, sql):
+    assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck, sql))
