@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoresh.plans import accounts, browse_log, lexicon, lookups, maintenance
+from shoresh.plans import accounts, browse_log, graph, lexicon, lookups, maintenance
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (browse_log.browse_request_validation, browse_log.BROWSE_REQUEST_VALIDATION_SQL),
     (browse_log.serve_browse_log, browse_log.SERVE_BROWSE_LOG_SQL),
     (browse_log.popular_targets, browse_log.POPULAR_TARGETS_SQL),
+    (graph.root_depths, graph.ROOT_DEPTHS_SQL),
 ]
 
 
