@@ -25,14 +25,16 @@ def names_index(accounts: DataFrame) -> DataFrame:
     return reduce_by_key(accounts, "name", ["id", "password", "role"])
 
 
-def credential_status(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+def credential_status(attempts: DataFrame, accounts: DataFrame, distinct: bool = True) -> DataFrame:
     """Label each distinct attempt 'user_not_found', 'incorrect_password' or 'ok', in that order.
 
     A NULL password on either side never matches; an empty one matches an empty one.
     Adds ``status`` and ``granted_role`` (the role on 'ok'); keeps the attempt's columns.
+    ``distinct=False`` skips the de-duplication when the caller already did it.
     """
-    distinct = attempts.dropDuplicates(["attempt_id"])
-    joined = distinct.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
+    if distinct:
+        attempts = attempts.dropDuplicates(["attempt_id"])
+    joined = attempts.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
     stored = F.col(f"{_ROW}.password")
     given = F.col("password")
     status = (F.when(F.coalesce(F.col(_N), F.lit(0)) != 1, F.lit(NOT_FOUND))
