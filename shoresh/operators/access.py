@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoresh.operators.lookup import _KEY, _N, _ROW, reduce_by_key
+from shoresh.operators.lookup import _KEY, _N, _ROW, distinct_logged, reduce_by_key
 
 OK, INCORRECT, NOT_FOUND = "ok", "incorrect_password", "user_not_found"
 ALLOWED, NOT_ADMIN, NOT_LOGGED_IN = "allowed", "not_admin", "not_logged_in"
@@ -33,7 +33,7 @@ def credential_status(attempts: DataFrame, accounts: DataFrame, distinct: bool =
     ``distinct=False`` skips the de-duplication when the caller already did it.
     """
     if distinct:
-        attempts = attempts.dropDuplicates(["attempt_id"])
+        attempts = distinct_logged(attempts, "attempt_id")
     joined = attempts.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
     stored = F.col(f"{_ROW}.password")
     given = F.col("password")
@@ -46,7 +46,7 @@ def credential_status(attempts: DataFrame, accounts: DataFrame, distinct: bool =
 
 
 def check_credentials(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
-    out = credential_status(attempts, accounts)
+    out = credential_status(attempts.select("attempt_id", "username", "password"), accounts)
     return out.select("attempt_id", "username", "status", F.col("granted_role").alias("role"))
 
 
@@ -56,7 +56,8 @@ def permission_decision(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     NULL, empty, unknown and shared names are not logged in. ``is_self`` needs a login and
     an accounts row with ``id = target_id`` whose name is the actor's.
     """
-    distinct = requests.dropDuplicates(["request_id"])
+    distinct = distinct_logged(requests.select("request_id", "username", "action", "target_id"),
+                               "request_id")
     pairs = (accounts.where(F.col("id").isNotNull() & F.col("name").isNotNull())
              .select(F.col("id").alias("_self_id"), F.col("name").alias("_self_name")).distinct()
              .withColumn("_self", F.lit(True)))
@@ -85,7 +86,7 @@ def check_permissions(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def credential_outcomes_by_name(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Attempts per tried name (NULL one group), split by outcome, with first and last time."""
-    labelled = credential_status(attempts, accounts)
+    labelled = credential_status(attempts.select("attempt_id", "ts", "username", "password"), accounts)
     status = F.col("status")
     return labelled.groupBy("username").agg(
         F.count(F.lit(1)).alias("n_attempts"),

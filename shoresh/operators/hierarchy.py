@@ -102,15 +102,14 @@ def prefixes(roots: DataFrame, extra: list[str] = ()) -> DataFrame:
     return roots.where(key.isNotNull()).select(F.explode(exploded).alias("prefix"), *extra)
 
 
-def prefix_counts(roots: DataFrame) -> DataFrame:
-    """Roots rows per prefix: how many rows a browse of that prefix lists."""
-    return prefixes(roots).groupBy("prefix").agg(F.count(F.lit(1)).alias("n_rows"))
+def prefix_stats(roots: DataFrame) -> DataFrame:
+    """Per prefix, from one explode: rows a browse lists and distinct parents among them.
 
-
-def prefix_parent_counts(roots: DataFrame) -> DataFrame:
-    """Distinct parent values, NULL counted as one, among roots starting with each prefix."""
-    pairs = prefixes(roots, ["parent"]).distinct()
-    return pairs.groupBy("prefix").agg(F.count(F.lit(1)).alias("n_parents"))
+    Counting per (prefix, parent) first keeps both figures exact and both aggregations
+    partial, whatever the size of a prefix's group.
+    """
+    pairs = prefixes(roots, ["parent"]).groupBy("prefix", "parent").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("prefix").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_parents"))
 
 
 def letter_pages(letters: DataFrame, roots: DataFrame) -> DataFrame:

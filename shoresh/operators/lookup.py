@@ -44,6 +44,16 @@ def lookup(requests: DataFrame, request_key: str, table: DataFrame, key: str,
     return out.drop(_N, _ROW)
 
 
+def distinct_logged(log: DataFrame, key: str) -> DataFrame:
+    """One row per logged event when copies logged twice are identical rows.
+
+    In batch a plain ``distinct`` is a hash aggregation, where keeping the first of several
+    text values would need a sort-based one. A stream instead keeps only the ids it has
+    seen in its de-duplication state.
+    """
+    return log.dropDuplicates([key]) if log.isStreaming else log.distinct()
+
+
 def with_sentinel(df: DataFrame, defaults: dict[str, object], found: str = "found") -> DataFrame:
     """Replace the columns of a missed lookup by a default record; ``found`` tells them apart."""
     for name, value in defaults.items():

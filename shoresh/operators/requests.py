@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.functions.sorting import column_expr, direction_expr
-from shoresh.operators.hierarchy import child_counts, prefix_counts, prefix_parent_counts
+from shoresh.operators.hierarchy import child_counts, prefix_stats
 from shoresh.operators.topk import top_k_per_group
 from shoresh.schemas import COUNT, LETTER_COLUMNS, ROOT_COLUMNS
 
@@ -48,9 +48,12 @@ def page_answers(letters: DataFrame, roots: DataFrame) -> DataFrame:
 
     letter_rows = letters.groupBy("letter").agg(F.count(F.lit(1)).alias("n"))
     root_rows = roots.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-    return (kind(prefix_counts(roots), "prefix", "prefix", "n_rows")
+    per_prefix = prefix_stats(roots).select(F.explode(F.array(
+        F.struct(F.lit("prefix").alias("kind"), F.col("prefix").alias("key"), F.col("n_rows").alias("value")),
+        F.struct(F.lit("root_counts").alias("kind"), F.col("prefix").alias("key"),
+                 F.col("n_parents").alias("value")))).alias("a")).select("a.*")
+    return (per_prefix.select("kind", "key", F.col("value").cast("bigint"))
             .unionByName(kind(child_counts(roots), "parent", "parent", COUNT))
-            .unionByName(kind(prefix_parent_counts(roots), "root_counts", "prefix", "n_parents"))
             .unionByName(kind(letter_rows, "letter", "letter", "n"))
             .unionByName(kind(root_rows, "root", "root", "n"))
             .where(F.col("key").isNotNull()))

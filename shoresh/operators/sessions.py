@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoresh.operators import access
+from shoresh.operators.lookup import distinct_logged
 
 
 def session_roles(attempts: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every distinct request with the attempt id, time and role of the login it rides on."""
-    logins = (access.credential_status(attempts, accounts).where(F.col("status") == access.OK)
+    logins = (access.credential_status(attempts.select("attempt_id", "ts", "username", "password"), accounts).where(F.col("status") == access.OK)
               .select("username", F.to_date("ts").alias("day"),
                       F.struct("ts", "attempt_id", F.col("granted_role").alias("role")).alias("login")))
-    acts = requests.dropDuplicates(["request_id"]).withColumn("day", F.to_date("ts"))
+    acts = distinct_logged(requests, "request_id").withColumn("day", F.to_date("ts"))
 
     # Within a day: logins and actions in one time line per (name, day); a login at the
     # same instant as an action comes first.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.operators.hierarchy import with_child_counts
+from shoresh.operators.lookup import distinct_logged
 from shoresh.operators.requests import LETTER_READ, ROOTS_VIEW
 
 #: Relative standard error of the distinct-count sketches: well inside a 5 % bound.
@@ -52,7 +53,7 @@ def child_count_quantiles(roots: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataF
 
 def distinct_names_per_day(attempts: DataFrame) -> DataFrame:
     """Approximate distinct tried names and exact distinct attempts per calendar day of ``ts``."""
-    distinct = attempts.dropDuplicates(["attempt_id"])
+    distinct = distinct_logged(attempts.select("attempt_id", "ts", "username"), "attempt_id")
     return (distinct.groupBy(F.to_date("ts").alias("day"))
             .agg(F.approx_count_distinct("username", DISTINCT_RSD).cast("double").alias("n_names"),
                  F.count(F.lit(1)).alias("n_attempts")))

@@ -56,7 +56,7 @@ def root_lookup_with_sentinel(spark: SparkSession, folder: str) -> DataFrame:
 def user_lookup_by_id_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct profile read with the user's name and role (any match, no password)."""
     reads = (read_table(spark, folder, "access_requests").where(F.col("action") == "read")
-             .dropDuplicates(["request_id"]).select("request_id", "target_id"))
+             .select("request_id", "target_id").distinct())
     out = lookup(reads, "target_id", read_table(spark, folder, "accounts"), "id",
                  ["name", "password", "role"], "any")
     return out.select("request_id", "target_id", "found", "name", "role")
