@@ -4,7 +4,8 @@ Edges are the distinct (root, parent) pairs with a non-NULL parent: a key with t
 parents has two edges. Every traversal is a loop of DataFrame joins, one level per pass,
 that ends when a level adds nothing; the number of passes is the longest chain, not the
 table size. Each level is checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor's work be re-read instead of recomputed from the start.
+lineage and lets a lost executor's work be re-read instead of recomputed from the start;
+the nodes reached so far are the union of those checkpointed levels.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def depths(roots: DataFrame, letters: DataFrame) -> DataFrame:
         step = _keep(step.withColumn("depth", F.lit(level)))
         if step.isEmpty():
             break
-        reached = step if reached is None else _keep(reached.unionByName(step))
+        reached = step if reached is None else reached.unionByName(step)
         frontier = step.select("node", "top")
     nodes = roots.where(F.col("root").isNotNull()).select("root").distinct()
     if reached is None:
@@ -87,7 +88,7 @@ def simple_paths(roots: DataFrame) -> DataFrame:
         frontier = _keep(grown)
         if frontier.isEmpty():
             break
-        found = _keep(found.unionByName(frontier.select("top", "bottom", "length")))
+        found = found.unionByName(frontier.select("top", "bottom", "length"))
     return found
 
 
@@ -135,7 +136,7 @@ def unreachable(roots: DataFrame, letters: DataFrame, reached: DataFrame | None
         frontier = _keep(step)
         if frontier.isEmpty():
             break
-        seen = _keep(seen.unionByName(frontier))
+        seen = seen.unionByName(frontier)
     has_exit = e.select(F.col("root").alias("node")).distinct().withColumn("_exit", F.lit(True))
     letter_keys = letters.select(F.col("letter").alias("node")).distinct().withColumn("_letter", F.lit(True))
     ends = (seen.join(has_exit, "node", "left").join(letter_keys, "node", "left")

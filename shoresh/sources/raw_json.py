@@ -116,3 +116,14 @@ def parse_letters(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_roots(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parse_documents(files.where(F.col("kind") == "roots"), ROOT_COLUMNS)
+
+
+def read_documents(spark, path: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Read JSON document files (one array or object per file) under ``fields``.
+
+    Each file is one text value, parsed strictly, so a JSON-lines file is quarantined
+    instead of being cut to its first record.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    return parse_documents(files, fields)
