@@ -53,21 +53,35 @@ def number_rows(rows: DataFrame, order: str, start: Column, out: str = "id",
     return numbered.drop("_bucket", "_offset")
 
 
+def split_new_ids(changes: DataFrame, stored: DataFrame, id_col: str = "id",
+                  order: str = "seq", start: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split off the creates with id -1 and number them above every stored and explicit id.
+
+    Returns ``(explicit, generated)``. A generated id exceeds every id any change names,
+    so no later change can touch a generated row: it is simply appended.
+    """
+    if start is None:
+        start = next_id_value(stored, changes, id_col)
+    asking = (F.col("op") == CREATE) & (F.col(id_col) == NEW_ID)
+    explicit = changes.where(~F.coalesce(asking, F.lit(False)))
+    numbered = number_rows(changes.where(asking).drop(id_col), order, start, out=id_col)
+    return explicit, numbered.select(*changes.columns)
+
+
 def assign_new_ids(changes: DataFrame, stored: DataFrame, id_col: str = "id", order: str = "seq") -> DataFrame:
     """Give creates with id -1 the ids above every stored and explicit id, in ``order``."""
-    start = next_id_value(stored, changes, id_col)
-    asking = changes.where((F.col("op") == CREATE) & (F.col(id_col) == NEW_ID))
-    rest = changes.where(~((F.col("op") == CREATE) & (F.col(id_col) == NEW_ID)))
-    numbered = number_rows(asking.drop(id_col), order, start, out=id_col).select(*changes.columns)
-    return rest.unionByName(numbered)
+    explicit, generated = split_new_ids(changes, stored, id_col, order)
+    return explicit.unionByName(generated)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
-                  distinct_first: bool = True) -> DataFrame:
+                  distinct_first: bool = True, generated: DataFrame | None = None) -> DataFrame:
     """Apply a valid change log to ``stored`` as if one change at a time in ``seq`` order.
 
     ``changes`` holds ``op``, ``seq`` and ``columns`` (the key among them). Rows with a NULL
     key are never touched. ``distinct_first`` starts from the distinct stored rows.
+    ``generated`` holds creates whose keys no change can name (see ``split_new_ids``);
+    they are appended as they are.
     """
     base = stored.select(*columns)
     if distinct_first:
@@ -81,8 +95,10 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str, columns: Sequ
     appended = (changes.where(F.col("op") == CREATE)
                 .join(last.select(key, F.col("_last.seq").alias("_last_seq")), key, "left")
                 .where(F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq"))))
-    return (kept.unionByName(replaced.select(*columns))
-            .unionByName(appended.select(*columns)))
+    result = kept.unionByName(replaced.select(*columns)).unionByName(appended.select(*columns))
+    if generated is not None:
+        result = result.unionByName(generated.select(*columns))
+    return result
 
 
 def latest_per_key(changes: DataFrame, key: str, columns: Sequence[str], order: str = "seq") -> DataFrame:

@@ -14,12 +14,18 @@ from pyspark.sql.types import StructType
 
 from shoresh.operators import keyed, quality
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
-from shoresh.session import scratch_path
+from shoresh.session import checkpoint_dir, scratch_path
 from shoresh.sources.json_table import JsonTable
 from shoresh.sources.raw_json import parse_letters
 from shoresh.sources.tables import read_table
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table(spark: SparkSession, location: str | None, name: str, schema: StructType) -> JsonTable:
     return JsonTable(spark, location or scratch_path(spark, name), schema)
 
@@ -63,8 +69,9 @@ def users_insert(spark: SparkSession, folder: str, location: str | None = None)
                .where((F.col("op") == keyed.CREATE) & F.col("id").isNotNull() & F.col("name").isNotNull()
                       & F.col("password").isNotNull() & F.col("role").isNotNull())
                .select("seq", "op", *USER_COLUMNS))
-    numbered = keyed.assign_new_ids(creates, stored)
-    result = stored.distinct().unionByName(numbered.select(*USER_COLUMNS))
+    explicit, generated = keyed.split_new_ids(creates, stored)
+    result = (stored.distinct().unionByName(explicit.select(*USER_COLUMNS))
+              .unionByName(generated.select(*USER_COLUMNS)))
     return table(spark, location, "users", USERS).replace(result)
 
 
@@ -94,20 +101,14 @@ def users_delete_legacy(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.delete_not_in(_accounts(spark, folder), _deleted_ids(spark, folder), "id")
 
 
-def prepared_account_changes(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid changes with generated ids, and the rejected ones with their reason."""
-    valid, rejected = valid_account_changes(changes)
-    columns = ["seq", "op", *USER_COLUMNS]
-    return keyed.assign_new_ids(valid.select(*columns), stored), rejected
-
-
 def apply_account_changes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The whole user change log applied in seq order, written in one write."""
     stored = _accounts(spark, folder)
-    valid, rejected = prepared_account_changes(stored, _account_changes(spark, folder))
+    valid, rejected = valid_account_changes(_account_changes(spark, folder))
+    explicit, generated = keyed.split_new_ids(valid.select("seq", "op", *USER_COLUMNS), stored)
     store = table(spark, location, "users", USERS)
     _quarantine(spark, store, rejected)
-    return store.replace(keyed.apply_changes(stored, valid, "id", USER_COLUMNS))
+    return store.replace(keyed.apply_changes(stored, explicit, "id", USER_COLUMNS, generated=generated))
 
 
 def apply_account_changes_resumable(spark: SparkSession, folder: str, location: str | None = None,
@@ -133,10 +134,9 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
         first, last_seq = commit["meta"]["first_id"], commit["meta"]["last_seq"]
         distinct_first, current = False, store.read()
     columns = ["seq", "op", *USER_COLUMNS]
-    asking = valid.where((F.col("op") == keyed.CREATE) & (F.col("id") == keyed.NEW_ID))
-    rest = valid.where(~((F.col("op") == keyed.CREATE) & (F.col("id") == keyed.NEW_ID)))
-    numbered = keyed.number_rows(asking.drop("id"), "seq", F.lit(first).cast("bigint"))
-    prepared = rest.select(*columns).unionByName(numbered.select(*columns))
+    explicit, generated = keyed.split_new_ids(valid.select(*columns), None, start=F.lit(first).cast("bigint"))
+    # Numbered once per run: every batch below reads this checkpoint.
+    prepared = checkpointed(explicit.unionByName(generated))
     pending = prepared if last_seq is None else prepared.where(F.col("seq") > F.lit(last_seq))
     fractions = [i / batches for i in range(1, batches)]
     bounds_row = pending.agg(F.max("seq").alias("top"),

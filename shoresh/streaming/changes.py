@@ -41,8 +41,9 @@ def merge_account_changes(changes: DataFrame, snapshot: DataFrame, users: JsonTa
         if _done(users, batch_id):
             return
         valid = log.read().select("seq", "op", *USER_COLUMNS)
-        numbered = keyed.assign_new_ids(valid, snapshot)
-        users.replace(keyed.apply_changes(snapshot, numbered, "id", USER_COLUMNS), meta={"batch_id": batch_id})
+        explicit, generated = keyed.split_new_ids(valid, snapshot)
+        users.replace(keyed.apply_changes(snapshot, explicit, "id", USER_COLUMNS, generated=generated),
+                      meta={"batch_id": batch_id})
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
