@@ -39,11 +39,14 @@ def number_rows(rows: DataFrame, order: str, start: Column, out: str = "id",
     computed once per run, so every task uses the same split and the numbering is
     contiguous and independent of partitioning.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = rows.agg(F.percentile_approx(order, fractions, 10000).alias("b")).scalar()
-    bucketed = (rows.withColumn("_bounds", bounds)
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order))))
-                .drop("_bounds"))
+    if buckets <= 1:
+        bucketed = rows.withColumn("_bucket", F.lit(0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        bounds = rows.agg(F.percentile_approx(order, fractions, 10000).alias("b")).scalar()
+        bucketed = (rows.withColumn("_bounds", bounds)
+                    .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order))))
+                    .drop("_bounds"))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
