@@ -130,3 +130,39 @@ SELECT n.username, coalesce(g.c, 0) AS n_matches, coalesce(g.c, 0) = 1 AS found,
        CASE WHEN g.c = 1 THEN g.id END AS id, CASE WHEN g.c = 1 THEN g.role END AS role
 FROM n LEFT JOIN g ON n.username = g.name
 """
+
+
+def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Letter and root page targets that find nothing, with how often and by how many readers.
+
+    A miss is a letter page whose target equals no letter, or a root page whose target is
+    held by no root or by several rows; these are the spellings readers look for that the
+    lexicon lacks or holds ambiguously.
+    """
+    requests = (read_table(spark, folder, "browse_requests")
+                .where(F.col("route").isin(LETTER_READ, ROOT_READ) & F.col("target").isNotNull())
+                .select("route", "target", "username"))
+    letters = (read_table(spark, folder, "letters").groupBy(F.col("letter").alias("_key"))
+               .agg(F.count(F.lit(1)).alias("_n")).withColumn("_route", F.lit(LETTER_READ)))
+    roots = (read_table(spark, folder, "roots").groupBy(F.col("root").alias("_key"))
+             .agg(F.count(F.lit(1)).alias("_n")).withColumn("_route", F.lit(ROOT_READ)))
+    keys = letters.unionByName(roots)
+    joined = requests.join(keys, (F.col("route") == F.col("_route")) & (F.col("target") == F.col("_key")), "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    missed = joined.where(F.when(F.col("route") == LETTER_READ, n == 0).otherwise(n != 1))
+    per_user = missed.groupBy("route", "target", "username").agg(F.count(F.lit(1)).alias("_c"))
+    return per_user.groupBy("route", "target").agg(F.sum("_c").cast("bigint").alias("n_requests"),
+                                                   F.count("username").alias("n_readers"))
+
+
+LOOKUP_MISSES_SQL = """
+WITH r AS (SELECT route, target, username FROM browse_requests
+           WHERE route IN ('letter_read', 'root_read') AND target IS NOT NULL),
+l AS (SELECT letter, count(*) AS n FROM letters GROUP BY letter),
+o AS (SELECT root, count(*) AS n FROM roots GROUP BY root)
+SELECT r.route, r.target, count(*) AS n_requests, count(DISTINCT r.username) AS n_readers
+FROM r LEFT JOIN l ON r.route = 'letter_read' AND r.target = l.letter
+       LEFT JOIN o ON r.route = 'root_read' AND r.target = o.root
+WHERE (r.route = 'letter_read' AND l.n IS NULL) OR (r.route = 'root_read' AND coalesce(o.n, 0) <> 1)
+GROUP BY r.route, r.target
+"""

@@ -42,28 +42,29 @@ class JsonTable:
     def version_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:08d}"
 
-    def commits(self) -> list[dict]:
-        """Commit markers in version order."""
+    def _marker_names(self) -> list[str]:
         fs = self._fs()
         folder = self._path("_commits")
         if not fs.exists(folder):
             return []
-        out = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if not name.endswith(".json") or name.startswith((".", "_")):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            out.append(json.loads(text))
-        return sorted(out, key=lambda c: c["version"])
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return sorted(n for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def _marker(self, name: str) -> dict:
+        stream = self._fs().open(self._path(f"_commits/{name}"))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def commits(self) -> list[dict]:
+        """Commit markers in version order."""
+        return [self._marker(n) for n in self._marker_names()]
 
     def latest(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        """The newest commit; only its marker is opened."""
+        names = self._marker_names()
+        return self._marker(names[-1]) if names else None
 
     def read(self) -> DataFrame:
         """The committed table read back as JSON lines under the fixed schema."""

@@ -35,6 +35,7 @@ CASES = [
     (browse_log.serve_browse_log, browse_log.SERVE_BROWSE_LOG_SQL),
     (browse_log.popular_targets, browse_log.POPULAR_TARGETS_SQL),
     (graph.root_depths, graph.ROOT_DEPTHS_SQL),
+    (lookups.lookup_misses, lookups.LOOKUP_MISSES_SQL),
 ]
 
 
