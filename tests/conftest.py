@@ -15,11 +15,12 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="shoresh-test-ckpt-")
     session = build_session("local[8]", "shoresh-tests", shuffle_partitions=8,
-                            conf={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})
+                            conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(ckpt)
+    sc = session.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoresh-test-ckpt-"))
     yield session
     session.stop()
 
