@@ -23,14 +23,6 @@ def log_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: i
     return reader.parquet(folder)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file that lands in ``folder``."""
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
-
-
 def to_files(df: DataFrame, output: str, checkpoint: str, mode: str = "append",
              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ``df`` into a Parquet file sink; its commit log makes each batch exactly-once."""
