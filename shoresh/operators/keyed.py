@@ -104,6 +104,23 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str, columns: Sequ
     return result
 
 
+def compact_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The smallest log that applies like ``changes``: per key, its last update or delete
+    and the creates after it, plus every create asking for a generated id.
+
+    Every key named by a change keeps at least one row, so the largest explicit id, and
+    with it every generated id, is unchanged by compaction.
+    """
+    asking = F.coalesce((F.col("op") == CREATE) & (F.col(key) == NEW_ID), F.lit(False))
+    replacing = changes.where(F.col("op").isin(UPDATE, DELETE))
+    last = replacing.groupBy(key).agg(F.max("seq").alias("_last_seq"))
+    kept_replace = replacing.join(last, key).where(F.col("seq") == F.col("_last_seq")).drop("_last_seq")
+    creates = (changes.where((F.col("op") == CREATE) & ~asking).join(last, key, "left")
+               .where(F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq"))).drop("_last_seq"))
+    return (kept_replace.unionByName(creates.select(*changes.columns))
+            .unionByName(changes.where(asking)))
+
+
 def latest_per_key(changes: DataFrame, key: str, columns: Sequence[str], order: str = "seq") -> DataFrame:
     """One row per key: the change with the highest ``order`` value."""
     values = [c for c in columns if c != key]

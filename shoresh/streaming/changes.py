@@ -2,10 +2,13 @@
 
 Changes may arrive out of ``seq`` order, and an id generated for a create depends on every
 create before it in ``seq`` order, so a micro-batch cannot be applied on its own. Each
-micro-batch therefore appends its valid changes to a change log table and rebuilds the
-users table from the fixed snapshot and the whole log with the batch apply (one join
-plan). Both writes record the micro-batch id, and a replayed micro-batch finds them and
-skips, so each change is applied exactly once.
+micro-batch therefore merges its valid changes into a change log table and rebuilds the
+users table from the fixed snapshot and that log with the batch apply (one join plan).
+The log is compacted on every merge to what the apply reads: per id the last update or
+delete and the creates after it, plus the creates asking for an id, so it stays about as
+large as the users table however long the stream runs. Both writes record the
+micro-batch id, and a replayed micro-batch finds them and skips, so each change is
+applied exactly once.
 """
 
 from __future__ import annotations
@@ -25,10 +28,13 @@ def _done(table: JsonTable, batch_id: int) -> bool:
     return commit is not None and commit["meta"].get("batch_id", -1) >= batch_id
 
 
-def _append(table: JsonTable, rows: DataFrame, batch_id: int) -> None:
-    if not _done(table, batch_id):
-        table.replace(table.read().unionByName(rows.select(*table.schema.fieldNames())),
-                      meta={"batch_id": batch_id})
+def _append(table: JsonTable, rows: DataFrame, batch_id: int, compact_key: str | None = None) -> None:
+    if _done(table, batch_id):
+        return
+    merged = table.read().unionByName(rows.select(*table.schema.fieldNames()))
+    if compact_key is not None:
+        merged = keyed.compact_changes(merged, compact_key)
+    table.replace(merged, meta={"batch_id": batch_id})
 
 
 def merge_account_changes(changes: DataFrame, snapshot: DataFrame, users: JsonTable, log: JsonTable,
@@ -36,7 +42,7 @@ def merge_account_changes(changes: DataFrame, snapshot: DataFrame, users: JsonTa
                           processing_time: str | None = None) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         checked = with_reason(batch, account_change_reason(batch))
-        _append(log, checked.where(F.col("reason").isNull()).drop("reason"), batch_id)
+        _append(log, checked.where(F.col("reason").isNull()).drop("reason"), batch_id, compact_key="id")
         _append(quarantine, checked.where(F.col("reason").isNotNull()), batch_id)
         if _done(users, batch_id):
             return

@@ -173,3 +173,19 @@ def test_lexicon_documents_match_python_json(spark, data):
     assert_same_rows(spark_rows(imports.lexicon_import_letters(spark, folder)), letters)
     stored = [tuple(r[c] for c in maintenance.LETTER_COLUMNS) for r in _rows(spark, folder, "letters")]
     assert_same_rows(spark_rows(maintenance.letters_insert(spark, folder)), stored + [r[1:] for r in letters])
+
+
+def test_compacted_log_applies_like_the_whole_log(spark, folder):
+    from shoresh.operators import keyed
+
+    stored = read_table(spark, folder, "accounts").select(*maintenance.USER_COLUMNS)
+    valid, _ = maintenance.valid_account_changes(read_table(spark, folder, "account_changes"))
+    log = valid.select("seq", "op", *maintenance.USER_COLUMNS)
+    compact = keyed.compact_changes(log, "id")
+    assert compact.count() < log.count()
+
+    def applied(changes):
+        explicit, generated = keyed.split_new_ids(changes, stored)
+        return keyed.apply_changes(stored, explicit, "id", maintenance.USER_COLUMNS, generated=generated)
+
+    assert_same_rows(spark_rows(applied(compact)), spark_rows(applied(log)))
