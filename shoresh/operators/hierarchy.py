@@ -23,13 +23,18 @@ def child_counts(roots: DataFrame, parent: str = "parent") -> DataFrame:
 
 
 def with_child_counts(nodes: DataFrame, roots: DataFrame, key: str = "root",
-                      parent: str = "parent") -> DataFrame:
+                      parent: str = "parent", few_nodes: bool = False) -> DataFrame:
     """Attach to every row of ``nodes`` the number of ``roots`` rows whose parent equals its key.
 
     A left join keeps the row count of ``nodes``; only the count is zero-filled, so NULL
     text stays NULL. Catalyst copies a filter on the key into the count side, so browsing a
-    prefix counts only parents with that prefix.
+    prefix counts only parents with that prefix. ``few_nodes`` says that ``nodes`` is small
+    (the letters, one node's children): roots are then first semi-joined to its keys, which
+    Spark broadcasts when its size allows, so only rows that can match are shuffled.
     """
+    if few_nodes:
+        keys = nodes.select(F.col(key).alias(_CHILD_OF)).where(F.col(_CHILD_OF).isNotNull()).distinct()
+        roots = roots.join(keys, F.col(parent) == F.col(_CHILD_OF), "left_semi")
     counts = child_counts(roots, parent).withColumnRenamed(parent, _CHILD_OF)
     joined = nodes.join(counts, F.col(key) == F.col(_CHILD_OF), "left").drop(_CHILD_OF)
     return joined.withColumn(COUNT, F.coalesce(F.col(COUNT), F.lit(0).cast("bigint")))
@@ -47,7 +52,7 @@ def browse_roots(roots: DataFrame, prefix: str | None = "א", parent: str | None
     """Selected roots with their own child counts, sorted; ties by root ascending."""
     name, ascending = resolve_sort(column, direction, ROOT_COLUMNS + [COUNT], "root")
     selected = select_roots(roots, prefix, parent)
-    return with_child_counts(selected, roots).orderBy(*order_by(name, ascending, ["root"]))
+    return with_child_counts(selected, roots, few_nodes=bool(parent)).orderBy(*order_by(name, ascending, ["root"]))
 
 
 def list_roots(roots: DataFrame, column: str | None = "root", direction: str | None = "ASC") -> DataFrame:
@@ -58,7 +63,7 @@ def list_roots(roots: DataFrame, column: str | None = "root", direction: str | N
 def list_letters(letters: DataFrame, roots: DataFrame, column: str | None = "letter",
                  direction: str | None = "ASC") -> DataFrame:
     name, ascending = resolve_sort(column, direction, LETTER_COLUMNS + [COUNT], "letter")
-    counted = with_child_counts(letters.select(*LETTER_COLUMNS), roots, key="letter")
+    counted = with_child_counts(letters.select(*LETTER_COLUMNS), roots, key="letter", few_nodes=True)
     return counted.orderBy(*order_by(name, ascending, ["letter"]))
 
 
@@ -117,7 +122,7 @@ def letter_pages(letters: DataFrame, roots: DataFrame) -> DataFrame:
     keys = letters.select("letter").distinct()
     page = (prefixes(roots).join(keys, F.col("prefix") == F.col("letter"), "left_semi")
             .groupBy("prefix").agg(F.count(F.lit(1)).alias("page_rows")))
-    counted = with_child_counts(keys, roots, key="letter")
+    counted = with_child_counts(keys, roots, key="letter", few_nodes=True)
     joined = counted.join(page, F.col("letter") == F.col("prefix"), "left").drop("prefix")
     return joined.select("letter", F.coalesce("page_rows", F.lit(0).cast("bigint")).alias("page_rows"), COUNT)
 

@@ -26,7 +26,7 @@ def letter_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every letter page request with the letter's record and child count (any match)."""
     letters = read_table(spark, folder, "letters")
     keyed = with_child_counts(reduce_by_key(letters, "letter", LETTER_VALUES),
-                              read_table(spark, folder, "roots"), key=_KEY)
+                              read_table(spark, folder, "roots"), key=_KEY, few_nodes=True)
     out = lookup(_page_requests(spark, folder, LETTER_READ), "target", letters, "letter",
                  LETTER_VALUES, "any", reduced=keyed)
     return out.select("request_id", "target", "found", *LETTER_VALUES,
