@@ -40,8 +40,18 @@ def run(query: StreamingQuery) -> None:
 
 
 def event_time(column: str) -> F.Column:
-    """Watermarks need a zoned timestamp; the logs hold wall-clock ``timestamp_ntz`` values."""
-    return F.col(column).cast("timestamp")
+    """The instant of a wall-clock ``timestamp_ntz`` read as UTC, whatever the session zone.
+
+    Watermarks need zoned timestamps. Reading the wall clock as UTC keeps windows aligned
+    to wall-clock hours in any session time zone; ``wall_clock`` turns window bounds back.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(column))
+    return local.cast("timestamp")
+
+
+def wall_clock(instant: F.Column) -> F.Column:
+    """The UTC wall clock of a zoned timestamp, as ``timestamp_ntz``."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.operators import access
-from shoresh.streaming.runner import event_time
+from shoresh.streaming.runner import event_time, wall_clock
 
 
 def _windowed(df: DataFrame, size_minutes: int, lateness_minutes: int) -> DataFrame:
@@ -50,8 +50,8 @@ def traffic_windows(requests: DataFrame, size_minutes: int = 60, lateness_minute
 
 
 def window_columns(df: DataFrame) -> list[Column]:
-    return [F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end")]
+    return [wall_clock(F.col("window.start")).alias("window_start"),
+            wall_clock(F.col("window.end")).alias("window_end")]
 
 
 def failed_login_table(rows: DataFrame) -> DataFrame:

@@ -46,3 +46,14 @@ def test_stream_restart_matches_batch(spark, folder, duck, tmp_path, table, orde
         pq.write_table(piece, arrive / f"{table}-{i:04d}.parquet")
     final = job(spark, str(arrive), location, files_per_trigger=1)
     assert_same_rows(spark_rows(final), duck_rows(duck, sql))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_windows_follow_wall_clock_in_any_session_zone(spark, folder, duck, tmp_path, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = spark_rows(streams.failed_logins_windowed_stream(spark, folder, str(tmp_path / "w")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, duck_rows(duck, streams.FAILED_LOGINS_WINDOWED_STREAM_SQL))
