@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoresh.plans.maintenance import table
+from shoresh.plans.maintenance import checkpointed, table
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
 from shoresh.sources import raw_json
 from shoresh.sources.json_table import JsonTable
@@ -17,7 +17,9 @@ def accounts_load_json_lines(spark: SparkSession, folder: str, location: str | N
 
     Returns the parsed records with the file name and line number they came from.
     """
-    records, quarantine = raw_json.parse_user_lines(read_table(spark, folder, "account_lines"))
+    # One parse of every line, kept in the checkpoint folder for the two writes and the result.
+    classified = checkpointed(raw_json.classify_user_lines(read_table(spark, folder, "account_lines")))
+    records, quarantine = raw_json.split_user_lines(classified)
     store = table(spark, location, "users", USERS)
     JsonTable(spark, store.location + "_quarantine", quarantine.schema).replace(quarantine)
     store.replace(records.select(*USER_COLUMNS))

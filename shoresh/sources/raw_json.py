@@ -30,20 +30,34 @@ def _parsed_lines(lines: DataFrame, text: str) -> DataFrame:
     return lines.withColumn("_doc", strict_json(F.col(text))).withColumn("_blank", _blank(F.col(text)))
 
 
+def classify_user_lines(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Every raw line with ``_line_kind`` ('record', 'quarantine' or 'blank') and the user
+    fields a record line yields, from one parse of each line."""
+    parsed = _parsed_lines(lines, text)
+    doc = F.col("_doc")
+    kind = (F.when(F.col("_blank"), F.lit("blank"))
+             .when(F.coalesce(is_object(doc), F.lit(False)), F.lit("record"))
+             .otherwise(F.lit("quarantine")))
+    return parsed.select(*lines.columns, kind.alias("_line_kind"), long_field(doc, "id").alias("id"),
+                         *[string_field(doc, k).alias(k) for k in USER_KEYS[1:]])
+
+
+def split_user_lines(classified: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Records and quarantine of ``classify_user_lines`` output."""
+    raw = [c for c in classified.columns if c not in ("_line_kind", *USER_KEYS)]
+    other = [c for c in raw if c != text]
+    records = classified.where(F.col("_line_kind") == "record").select(*other, *USER_KEYS)
+    quarantine = classified.where(F.col("_line_kind") == "quarantine").select(*raw)
+    return records, quarantine
+
+
 def parse_user_lines(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
     """Split raw user lines into records (one per JSON object line) and a quarantine.
 
     Blank lines are skipped; a line that is not one JSON object goes to the quarantine with
     its other columns (file name and line number). Lines written twice stay twice.
     """
-    parsed = _parsed_lines(lines, text)
-    other = [c for c in lines.columns if c != text]
-    doc = F.col("_doc")
-    records = parsed.where(~F.col("_blank") & is_object(doc)).select(
-        *other, long_field(doc, "id").alias("id"),
-        *[string_field(doc, k).alias(k) for k in USER_KEYS[1:]])
-    quarantine = parsed.where(~F.col("_blank") & F.coalesce(~is_object(doc), F.lit(True))).select(*lines.columns)
-    return records, quarantine
+    return split_user_lines(classify_user_lines(lines, text), text)
 
 
 def user_line_reasons(lines: DataFrame, text: str = "line") -> DataFrame:
