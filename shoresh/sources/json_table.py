@@ -2,20 +2,21 @@
 
 Layout under ``location``::
 
-    _versions/<n>/part-*.json   rows of version n, JSON lines
-    _commits/<n>.json           commit marker of version n, with caller metadata
+    _versions/<n>-<attempt>/part-*.json   rows written by one attempt at version n
+    _commits/<n>.json                     commit marker of version n: its folder and metadata
 
 A replacement first writes every row of the new version, then creates its commit marker
 with a create-only call, so two writers cannot both commit version n. Readers take the
 highest committed version. A job may therefore read the table it replaces: its plan reads
 version n while version n + 1 is written. A failed or interrupted write leaves only an
-uncommitted folder behind and the old version stays the readable table. Old versions are
-kept; retiring them is left to the table's owner.
+uncommitted folder behind and the old version stays the readable table; a retry writes a
+folder of its own. Old versions are kept; retiring them is left to the table's owner.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,8 +40,8 @@ class JsonTable:
         conf = self.spark._jsc.hadoopConfiguration()
         return self._path("").getFileSystem(conf)
 
-    def version_path(self, version: int) -> str:
-        return f"{self.location}/_versions/{version:08d}"
+    def version_path(self, version: int, attempt: str) -> str:
+        return f"{self.location}/_versions/{version:08d}-{attempt}"
 
     def _marker_names(self) -> list[str]:
         fs = self._fs()
@@ -71,7 +72,7 @@ class JsonTable:
         commit = self.latest()
         if commit is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).json(self.version_path(commit["version"]))
+        return self.spark.read.schema(self.schema).json(commit["path"])
 
     def replace(self, df: DataFrame, meta: dict | None = None,
                 expected_version: int | None = None) -> DataFrame:
@@ -85,10 +86,11 @@ class JsonTable:
         if expected_version is not None and expected_version != current:
             raise CommitConflict(f"{self.location}: expected version {expected_version}, found {current}")
         version = current + 1
+        path = self.version_path(version, uuid.uuid4().hex)
         (df.select(*self.schema.fieldNames())
            .write.mode("errorifexists").option("ignoreNullFields", "true")
-           .json(self.version_path(version)))
-        marker = {"version": version, "meta": meta or {}}
+           .json(path))
+        marker = {"version": version, "path": path, "meta": meta or {}}
         fs = self._fs()
         try:
             stream = fs.create(self._path(f"_commits/{version:08d}.json"), False)

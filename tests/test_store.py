@@ -54,3 +54,15 @@ def test_document_files(spark, tmp_path):
     got = sorted((r["root"], r["parent"]) for r in records.collect())
     assert got == [("אב", "א"), ("אד", None), ("בן", "ב")]
     assert [r["file_name"].rsplit("/", 1)[-1] for r in quarantine.collect()] == ["c.json"]
+
+
+def test_retry_after_a_crash_mid_write(spark, tmp_path):
+    table = JsonTable(spark, str(tmp_path / "users"), USERS)
+    table.replace(spark.createDataFrame(ROWS, USERS))
+    # A writer that died after writing rows but before committing leaves this behind.
+    (tmp_path / "users" / "_versions" / "00000002-dead").mkdir(parents=True)
+    (tmp_path / "users" / "_versions" / "00000002-dead" / "part-0.json").write_text('{"id": 99}\n')
+    assert_same_rows(spark_rows(table.read()), ROWS)
+    back = table.replace(table.read().where(F.col("id") == 1))
+    assert spark_rows(back) == [(1, "ada", "pw-1", "admin")]
+    assert table.version() == 2
