@@ -10,10 +10,13 @@ the nodes reached so far are the union of those checkpointed levels.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoresh.session import checkpoint_dir
+from shoresh.session import checkpoint_dir, scratch_path
 
 #: Safety limit on traversal passes; chains in a lexicon are a few letters long.
 MAX_LEVELS = 10_000
@@ -30,6 +33,26 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def bucketed_edges(roots: DataFrame, key: str):
+    """The edges written once as a table bucketed on ``key``, under the checkpoint folder.
+
+    A checkpoint forgets how its rows were partitioned, so every level would shuffle the
+    whole edge table again; a bucketed table keeps the partitioning, and each level's join
+    shuffles only the frontier. The catalog entry lives while the traversal runs; its
+    files stay in the job's own scratch folder.
+    """
+    spark = roots.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"shoresh_edges_{uuid.uuid4().hex}"
+    (edges(roots).write.bucketBy(buckets, key)
+     .option("path", scratch_path(spark, "edges")).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def depths(roots: DataFrame, letters: DataFrame) -> DataFrame:
     """Per distinct root: edges on the shortest chain up to a letter, and that letter.
 
@@ -38,7 +61,17 @@ def depths(roots: DataFrame, letters: DataFrame) -> DataFrame:
     chains all pass through parents of level d - 1, so taking the minimum of their letters
     is exact. Nodes never reached (orphans, NULL parents, cycles) get NULL.
     """
-    e = _keep(edges(roots).repartition("parent"))
+    with bucketed_edges(roots, "parent") as e:
+        reached = _breadth_first(e, letters)
+    nodes = roots.where(F.col("root").isNotNull()).select("root").distinct()
+    if reached is None:
+        return nodes.select("root", F.lit(None).cast("int").alias("depth"),
+                            F.lit(None).cast("string").alias("top_letter"))
+    out = nodes.join(reached, F.col("root") == F.col("node"), "left")
+    return out.select("root", F.col("depth").cast("int"), F.col("top").alias("top_letter"))
+
+
+def _breadth_first(e: DataFrame, letters: DataFrame) -> DataFrame | None:
     letter_keys = letters.where(F.col("letter").isNotNull()).select(F.col("letter").alias("node"),
                                                                     F.col("letter").alias("top")).distinct()
     frontier = letter_keys
@@ -58,12 +91,7 @@ def depths(roots: DataFrame, letters: DataFrame) -> DataFrame:
             break
         reached = step if reached is None else reached.unionByName(step)
         frontier = step.select("node", "top")
-    nodes = roots.where(F.col("root").isNotNull()).select("root").distinct()
-    if reached is None:
-        return nodes.select("root", F.lit(None).cast("int").alias("depth"),
-                            F.lit(None).cast("string").alias("top_letter"))
-    out = nodes.join(reached, F.col("root") == F.col("node"), "left")
-    return out.select("root", F.col("depth").cast("int"), F.col("top").alias("top_letter"))
+    return reached
 
 
 def simple_paths(roots: DataFrame) -> DataFrame:
@@ -72,7 +100,11 @@ def simple_paths(roots: DataFrame) -> DataFrame:
     Paths start as single edges and grow one parent at a time at the top; a path is built
     once, from its last edge. In a tree this is one row per (ancestor, descendant) pair.
     """
-    e = _keep(edges(roots).repartition("root"))
+    with bucketed_edges(roots, "root") as e:
+        return _grow_paths(e)
+
+
+def _grow_paths(e: DataFrame) -> DataFrame:
     frontier = _keep(e.select(F.col("parent").alias("top"), F.col("root").alias("bottom"),
                               F.lit(1).alias("length"), F.array("parent", "root").alias("nodes")))
     found = frontier.select("top", "bottom", "length")
@@ -122,7 +154,22 @@ def unreachable(roots: DataFrame, letters: DataFrame, reached: DataFrame | None
     if reached is None:
         reached = depths(roots, letters)
     lost = _keep(reached.where(F.col("depth").isNull()).select(F.col("root").alias("start")))
-    e = _keep(edges(roots).repartition("root"))
+    with bucketed_edges(roots, "root") as e:
+        seen = _climb(e, lost)
+    has_exit = edges(roots).select(F.col("root").alias("node")).distinct().withColumn("_exit", F.lit(True))
+    letter_keys = letters.select(F.col("letter").alias("node")).distinct().withColumn("_letter", F.lit(True))
+    ends = (seen.join(has_exit, "node", "left").join(letter_keys, "node", "left")
+            .where(F.col("_exit").isNull() & F.col("_letter").isNull())
+            .groupBy("start").agg(F.array_sort(F.collect_set("node")).alias("dead_ends")))
+    out = lost.join(ends, "start", "left").select(
+        F.col("start").alias("root"),
+        F.coalesce("dead_ends", F.array().cast("array<string>")).alias("dead_ends"))
+    return out.select("root", F.when(F.size("dead_ends") > 0, "broken").otherwise("cycle").alias("reason"),
+                      "dead_ends")
+
+
+def _climb(e: DataFrame, lost: DataFrame) -> DataFrame:
+    """Every node reachable upward from each start, the start included."""
     seen = _keep(lost.select("start", F.col("start").alias("node")))
     frontier = seen
     level = 0
@@ -137,13 +184,4 @@ def unreachable(roots: DataFrame, letters: DataFrame, reached: DataFrame | None
         if frontier.isEmpty():
             break
         seen = seen.unionByName(frontier)
-    has_exit = e.select(F.col("root").alias("node")).distinct().withColumn("_exit", F.lit(True))
-    letter_keys = letters.select(F.col("letter").alias("node")).distinct().withColumn("_letter", F.lit(True))
-    ends = (seen.join(has_exit, "node", "left").join(letter_keys, "node", "left")
-            .where(F.col("_exit").isNull() & F.col("_letter").isNull())
-            .groupBy("start").agg(F.array_sort(F.collect_set("node")).alias("dead_ends")))
-    out = lost.join(ends, "start", "left").select(
-        F.col("start").alias("root"),
-        F.coalesce("dead_ends", F.array().cast("array<string>")).alias("dead_ends"))
-    return out.select("root", F.when(F.size("dead_ends") > 0, "broken").otherwise("cycle").alias("reason"),
-                      "dead_ends")
+    return seen
