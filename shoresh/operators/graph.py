@@ -5,7 +5,9 @@ parents has two edges. Every traversal is a loop of DataFrame joins, one level p
 that ends when a level adds nothing; the number of passes is the longest chain, not the
 table size. Each level is checkpointed to the shared checkpoint folder, which cuts the
 lineage and lets a lost executor's work be re-read instead of recomputed from the start;
-the nodes reached so far are the union of those checkpointed levels.
+the nodes reached so far are the union of those checkpointed levels. The edges are a
+checkpoint too, split evenly: a small frontier is broadcast to them, and a large one meets
+them in a shuffle that adaptive execution splits if one parent holds many edges.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ MAX_LEVELS = 10_000
 
 
 def edges(roots: DataFrame) -> DataFrame:
-    """Distinct (root, parent) pairs with a non-NULL parent, partitioned by parent."""
+    """Distinct (root, parent) pairs with a non-NULL parent."""
     return (roots.where(F.col("parent").isNotNull() & F.col("root").isNotNull())
             .select("root", "parent").distinct())
 
