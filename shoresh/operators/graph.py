@@ -12,13 +12,10 @@ them in a shuffle that adaptive execution splits if one parent holds many edges.
 
 from __future__ import annotations
 
-import uuid
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoresh.session import checkpoint_dir, scratch_path
+from shoresh.session import checkpoint_dir
 
 #: Safety limit on traversal passes; chains in a lexicon are a few letters long.
 MAX_LEVELS = 10_000
@@ -35,26 +32,6 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-@contextmanager
-def bucketed_edges(roots: DataFrame, key: str):
-    """The edges written once as a table bucketed on ``key``, under the checkpoint folder.
-
-    A checkpoint forgets how its rows were partitioned, so every level would shuffle the
-    whole edge table again; a bucketed table keeps the partitioning, and each level's join
-    shuffles only the frontier. The catalog entry lives while the traversal runs; its
-    files stay in the job's own scratch folder.
-    """
-    spark = roots.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"shoresh_edges_{uuid.uuid4().hex}"
-    (edges(roots).write.bucketBy(buckets, key)
-     .option("path", scratch_path(spark, "edges")).saveAsTable(name))
-    try:
-        yield spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def depths(roots: DataFrame, letters: DataFrame) -> DataFrame:
     """Per distinct root: edges on the shortest chain up to a letter, and that letter.
 
@@ -63,8 +40,7 @@ def depths(roots: DataFrame, letters: DataFrame) -> DataFrame:
     chains all pass through parents of level d - 1, so taking the minimum of their letters
     is exact. Nodes never reached (orphans, NULL parents, cycles) get NULL.
     """
-    with bucketed_edges(roots, "parent") as e:
-        reached = _breadth_first(e, letters)
+    reached = _breadth_first(_keep(edges(roots)), letters)
     nodes = roots.where(F.col("root").isNotNull()).select("root").distinct()
     if reached is None:
         return nodes.select("root", F.lit(None).cast("int").alias("depth"),
@@ -102,8 +78,7 @@ def simple_paths(roots: DataFrame) -> DataFrame:
     Paths start as single edges and grow one parent at a time at the top; a path is built
     once, from its last edge. In a tree this is one row per (ancestor, descendant) pair.
     """
-    with bucketed_edges(roots, "root") as e:
-        return _grow_paths(e)
+    return _grow_paths(_keep(edges(roots)))
 
 
 def _grow_paths(e: DataFrame) -> DataFrame:
@@ -156,8 +131,7 @@ def unreachable(roots: DataFrame, letters: DataFrame, reached: DataFrame | None
     if reached is None:
         reached = depths(roots, letters)
     lost = _keep(reached.where(F.col("depth").isNull()).select(F.col("root").alias("start")))
-    with bucketed_edges(roots, "root") as e:
-        seen = _climb(e, lost)
+    seen = _climb(_keep(edges(roots)), lost)
     has_exit = edges(roots).select(F.col("root").alias("node")).distinct().withColumn("_exit", F.lit(True))
     letter_keys = letters.select(F.col("letter").alias("node")).distinct().withColumn("_letter", F.lit(True))
     ends = (seen.join(has_exit, "node", "left").join(letter_keys, "node", "left")
