@@ -2,9 +2,10 @@
 
 A session starts with a successful login; an action belongs to the latest successful
 login of the same user name at or before it. This is an as-of join. It is split by
-(user name, day) so that a name holding a third of all rows still spreads over many
-tasks: within a day a window carries the last login forward, and a per-name table with
-at most one row per day supplies the login carried over from earlier days.
+(user name, hour) so that a name holding a third of all rows still spreads over many
+tasks: within an hour a window carries the last login forward, and a per-name table with
+at most one row per hour of the log's time span supplies the login carried over from
+earlier hours.
 """
 
 from __future__ import annotations
@@ -18,36 +19,38 @@ from shoresh.operators.lookup import distinct_logged
 
 def session_roles(attempts: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every distinct request with the attempt id, time and role of the login it rides on."""
-    logins = (access.credential_status(attempts.select("attempt_id", "ts", "username", "password"), accounts).where(F.col("status") == access.OK)
-              .select("username", F.to_date("ts").alias("day"),
+    labelled = access.credential_status(attempts.select("attempt_id", "ts", "username", "password"), accounts)
+    logins = (labelled.where(F.col("status") == access.OK)
+              .select("username", F.date_trunc("hour", "ts").alias("_hour"),
                       F.struct("ts", "attempt_id", F.col("granted_role").alias("role")).alias("login")))
-    acts = distinct_logged(requests, "request_id").withColumn("day", F.to_date("ts"))
+    acts = distinct_logged(requests, "request_id").withColumn("_hour", F.date_trunc("hour", "ts"))
 
-    # Within a day: logins and actions in one time line per (name, day); a login at the
+    # Within an hour: logins and actions in one time line per (name, hour); a login at the
     # same instant as an action comes first.
-    events = (logins.select("username", "day", F.col("login.ts").alias("ts"), F.lit(0).alias("_kind"),
+    events = (logins.select("username", "_hour", F.col("login.ts").alias("ts"), F.lit(0).alias("_kind"),
                             "login", F.lit(None).cast("long").alias("request_id"))
               .unionByName(acts.where(F.col("username").isNotNull())
-                           .select("username", "day", "ts", F.lit(1).alias("_kind"),
-                                       F.lit(None).cast(logins.schema["login"].dataType).alias("login"),
-                                       "request_id")))
-    line = (Window.partitionBy("username", "day").orderBy("ts", "_kind", F.col("login.attempt_id"))
+                           .select("username", "_hour", "ts", F.lit(1).alias("_kind"),
+                                   F.lit(None).cast(logins.schema["login"].dataType).alias("login"),
+                                   "request_id")))
+    line = (Window.partitionBy("username", "_hour").orderBy("ts", "_kind", F.col("login.attempt_id"))
             .rowsBetween(Window.unboundedPreceding, 0))
-    same_day = (events.withColumn("_same_day", F.last("login", ignorenulls=True).over(line))
-                .where(F.col("_kind") == 1).select("request_id", "_same_day"))
+    same_hour = (events.withColumn("_same_hour", F.last("login", ignorenulls=True).over(line))
+                 .where(F.col("_kind") == 1).select("request_id", "_same_hour"))
 
-    # Across days: per name, one row per day with logins or actions; the window carries the
-    # last login of the latest earlier day forward. A name has at most one row per day.
-    daily = logins.groupBy("username", "day").agg(F.max("login").alias("_day_last"))
-    act_days = acts.select("username", "day").distinct()
-    days = daily.unionByName(act_days.join(daily, ["username", "day"], "left_anti")
-                             .withColumn("_day_last", F.lit(None).cast(daily.schema["_day_last"].dataType)))
-    before = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (days.withColumn("_earlier", F.last("_day_last", ignorenulls=True).over(before))
-               .join(act_days, ["username", "day"], "left_semi").select("username", "day", "_earlier"))
+    # Across hours: per name, one row per hour with logins or actions; the window carries
+    # the last login of the latest earlier hour forward.
+    hourly = logins.groupBy("username", "_hour").agg(F.max("login").alias("_hour_last"))
+    act_hours = acts.select("username", "_hour").distinct()
+    no_login = F.lit(None).cast(hourly.schema["_hour_last"].dataType)
+    hours = hourly.unionByName(act_hours.join(hourly, ["username", "_hour"], "left_anti")
+                               .withColumn("_hour_last", no_login))
+    before = Window.partitionBy("username").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (hours.withColumn("_earlier", F.last("_hour_last", ignorenulls=True).over(before))
+               .join(act_hours, ["username", "_hour"], "left_semi").select("username", "_hour", "_earlier"))
 
-    joined = acts.join(same_day, "request_id", "left").join(earlier, ["username", "day"], "left")
-    login = F.coalesce(F.col("_same_day"), F.col("_earlier"))
+    joined = acts.join(same_hour, "request_id", "left").join(earlier, ["username", "_hour"], "left")
+    login = F.coalesce(F.col("_same_hour"), F.col("_earlier"))
     return joined.select("request_id", "ts", "username", "action", "target_id",
                          login.getField("attempt_id").alias("login_attempt_id"),
                          login.getField("ts").alias("login_ts"),
