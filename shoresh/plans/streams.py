@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoresh.plans import accounts, maintenance
+from shoresh.plans.maintenance import checkpointed
 from shoresh.schemas import USER_COLUMNS, USERS
 from shoresh.session import scratch_path
 from shoresh.sources.json_table import JsonTable
@@ -31,7 +32,9 @@ def _land(spark: SparkSession, rows: DataFrame, location: str | None, name: str)
 
 
 def _accounts(spark, folder):
-    return read_table(spark, folder, "accounts").select(*USER_COLUMNS)
+    """The users table as one fixed snapshot for the whole run: checkpointed at start, so
+    every micro-batch joins the same rows even if the stored table changes meanwhile."""
+    return checkpointed(read_table(spark, folder, "accounts").select(*USER_COLUMNS))
 
 
 def login_audit_stream(spark: SparkSession, folder: str, location: str | None = None,
