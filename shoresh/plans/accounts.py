@@ -65,7 +65,7 @@ def permission_outcomes_by_action(spark: SparkSession, folder: str) -> DataFrame
                                                 _accounts(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Oracle SQL (DuckDB dialect) stating what the jobs above return.
 USERS_LIST_SQL = """
 SELECT id, name, role FROM (SELECT DISTINCT id, name, password, role FROM accounts)
 ORDER BY id ASC NULLS FIRST, name ASC NULLS FIRST, role ASC NULLS FIRST

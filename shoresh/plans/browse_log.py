@@ -22,7 +22,7 @@ def popular_targets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return requests.popular_targets(read_table(spark, folder, "browse_requests"), k)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Oracle SQL (DuckDB dialect) stating what the jobs above return.
 _VALIDATION = """
 SELECT request_id, route, target, parent, valid,
        CASE WHEN sortable AND valid THEN col END AS sort_by,

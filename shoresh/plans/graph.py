@@ -20,7 +20,7 @@ def unreachable_roots(spark: SparkSession, folder: str) -> DataFrame:
     return graph.unreachable(read_table(spark, folder, "roots"), read_table(spark, folder, "letters"))
 
 
-# Reference SQL (DuckDB dialect): breadth-first search as a recursive query, cut off after
+# Oracle SQL (DuckDB dialect): breadth-first search as a recursive query, cut off after
 # as many levels as there are edges, which no shortest chain exceeds.
 ROOT_DEPTHS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT root, parent FROM roots WHERE parent IS NOT NULL),

@@ -72,7 +72,7 @@ def roots_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.distinct_sorted(roots, "root")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
+# Oracle SQL (DuckDB dialect, tables registered as views under their names) stating what
 # the jobs above return with their default parameters.
 _COUNTS = "(SELECT parent AS _p, count(*) AS root_count FROM roots GROUP BY parent)"
 

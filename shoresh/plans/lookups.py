@@ -71,7 +71,7 @@ def user_lookup_by_name_batch(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("username", "n_matches", "found", "id", "role")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Oracle SQL (DuckDB dialect) stating what the jobs above return.
 _ROOT_COUNTS = "(SELECT parent, count(*) AS n FROM roots GROUP BY parent)"
 _ROOT_GROUPS = """(SELECT root, count(*) AS n, min(parent) AS parent, min(action) AS action,
                           min(object) AS object, min(abstract) AS abstract,

@@ -250,7 +250,7 @@ def apply_root_changes(spark: SparkSession, folder: str, location: str | None =
     return store.replace(keyed.apply_changes(_roots(spark, folder), changes, "root", ROOT_COLUMNS))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# Oracle SQL (DuckDB dialect) stating what the jobs above return.
 _COMPLETE = "name IS NOT NULL AND password IS NOT NULL AND role IS NOT NULL"
 
 USERS_INSERT_SQL = f"""

@@ -42,6 +42,6 @@ def lexicon_sql_view(spark: SparkSession, folder: str, query: str = DEFAULT_QUER
     return spark.sql(query, args=args)
 
 
-# Reference SQL (DuckDB dialect) for the default query; DuckDB registers the same tables
+# Oracle SQL (DuckDB dialect) for the default query; DuckDB registers the same tables
 # under their stored names.
 LEXICON_SQL_VIEW_SQL = DEFAULT_QUERY

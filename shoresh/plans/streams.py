@@ -104,7 +104,7 @@ def account_changes_stream_apply(spark: SparkSession, folder: str, location: str
 
 
 
-# Reference SQL (DuckDB dialect): what each job's output table holds once its input is drained.
+# Oracle SQL (DuckDB dialect): what each job's output table holds once its input is drained.
 LOGIN_AUDIT_STREAM_SQL = accounts.CHECK_CREDENTIALS_SQL
 ACCESS_AUDIT_STREAM_SQL = accounts.CHECK_PERMISSIONS_SQL
 ACCOUNT_CHANGES_STREAM_APPLY_SQL = maintenance.APPLY_ACCOUNT_CHANGES_SQL

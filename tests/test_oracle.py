@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same multiset of rows as DuckDB at sf0.01."""
+"""Every job with oracle SQL returns the same multiset of rows as DuckDB at sf0.01."""
 
 import pytest
 
@@ -40,7 +40,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, duck, job, sql):
+def test_matches_oracle_sql(spark, folder, duck, job, sql):
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck, sql))
 
 
@@ -67,5 +67,5 @@ WRITE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", WRITE_CASES, ids=[c[0].__name__ for c in WRITE_CASES])
-def test_changes_match_reference_sql(spark, folder, duck, job, sql):
+def test_changes_match_oracle_sql(spark, folder, duck, job, sql):
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck, sql))
