@@ -107,3 +107,26 @@ def permission_outcomes_by_action(requests: DataFrame, accounts: DataFrame) -> D
         F.count(F.when(decision == NOT_LOGGED_IN, 1)).alias("n_not_logged_in"),
         F.count(F.when(F.col("is_self"), 1)).alias("n_self"),
     )
+
+
+def activity_by_name(attempts: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per user name (exact text, NULL one group): login outcomes and action decisions.
+
+    Both logs are summarised per name first, with partial aggregation, and only the two
+    summaries are joined, so a name holding a third of a log costs one row per map task.
+    """
+    logins = credential_status(attempts.select("attempt_id", "ts", "username", "password"), accounts)
+    login_side = logins.groupBy("username").agg(
+        F.count(F.when(F.col("status") == OK, 1)).alias("n_logins_ok"),
+        F.count(F.when(F.col("status") != OK, 1)).alias("n_logins_failed"),
+        F.max("ts").alias("_last_login"))
+    decided = permission_decision(requests, accounts)
+    action_side = decided.groupBy(F.col("username").alias("_name")).agg(
+        F.count(F.lit(1)).alias("n_actions"),
+        F.count(F.when(F.col("decision") != ALLOWED, 1)).alias("n_denied"))
+    joined = login_side.join(action_side, F.col("username").eqNullSafe(F.col("_name")), "full")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(F.coalesce("username", "_name").alias("username"),
+                         *[F.coalesce(c, zero).alias(c) for c in
+                           ("n_logins_ok", "n_logins_failed", "n_actions", "n_denied")],
+                         F.col("_last_login").alias("last_login_ts"))

@@ -60,6 +60,12 @@ def credential_outcomes_by_name(spark: SparkSession, folder: str) -> DataFrame:
                                               _accounts(spark, folder))
 
 
+def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tried or acting user name: successful and failed logins, actions, denied actions."""
+    return access.activity_by_name(read_table(spark, folder, "login_attempts"),
+                                   read_table(spark, folder, "access_requests"), _accounts(spark, folder))
+
+
 def permission_outcomes_by_action(spark: SparkSession, folder: str) -> DataFrame:
     return access.permission_outcomes_by_action(read_table(spark, folder, "access_requests"),
                                                 _accounts(spark, folder))
@@ -135,3 +141,15 @@ SELECT action, count(*) AS n_requests, count(*) FILTER (WHERE decision = 'allowe
        count(*) FILTER (WHERE is_self) AS n_self
 FROM ({_DECISIONS}) s GROUP BY action
 """
+
+USER_ACTIVITY_SQL = f"""
+WITH l AS (SELECT username, count(*) FILTER (WHERE status = 'ok') AS n_logins_ok,
+                  count(*) FILTER (WHERE status <> 'ok') AS n_logins_failed, max(ts) AS last_login_ts
+           FROM ({_CREDENTIALS}) s GROUP BY username),
+a AS (SELECT username, count(*) AS n_actions, count(*) FILTER (WHERE decision <> 'allowed') AS n_denied
+      FROM ({_DECISIONS}) d GROUP BY username)
+SELECT coalesce(l.username, a.username) AS username, coalesce(l.n_logins_ok, 0) AS n_logins_ok,
+       coalesce(l.n_logins_failed, 0) AS n_logins_failed, coalesce(a.n_actions, 0) AS n_actions,
+       coalesce(a.n_denied, 0) AS n_denied, l.last_login_ts
+FROM l FULL OUTER JOIN a ON l.username IS NOT DISTINCT FROM a.username
+"""

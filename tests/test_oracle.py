@@ -36,6 +36,7 @@ CASES = [
     (browse_log.popular_targets, browse_log.POPULAR_TARGETS_SQL),
     (graph.root_depths, graph.ROOT_DEPTHS_SQL),
     (lookups.lookup_misses, lookups.LOOKUP_MISSES_SQL),
+    (accounts.user_activity, accounts.USER_ACTIVITY_SQL),
 ]
 
 
