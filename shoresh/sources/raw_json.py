@@ -62,9 +62,13 @@ def parse_user_lines(lines: DataFrame, text: str = "line") -> tuple[DataFrame, D
 
 def user_line_reasons(lines: DataFrame, text: str = "line") -> DataFrame:
     """Every line that is not a clean user record, with the sorted reasons that apply."""
+    # Keys and member types are computed once per line into columns, then only referenced.
     parsed = _parsed_lines(lines, text)
     doc = F.col("_doc")
-    keys = F.json_object_keys(F.col(text))
+    typed = parsed.select(*lines.columns, "_blank", is_object(doc).alias("_object"),
+                          F.json_object_keys(F.col(text)).alias("_keys"),
+                          *[json_type(field(doc, k)).alias(f"_type_{k}") for k in USER_KEYS])
+    keys = F.col("_keys")
     expected = F.array(*[F.lit(k) for k in USER_KEYS])
     missing = F.exists(expected, lambda k: ~F.array_contains(keys, k))
     unknown = F.exists(keys, lambda k: ~F.array_contains(expected, k))
@@ -72,20 +76,24 @@ def user_line_reasons(lines: DataFrame, text: str = "line") -> DataFrame:
     def present(key: str) -> Column:
         return F.array_contains(keys, key)
 
-    bad_id = present("id") & F.coalesce(~json_type(field(doc, "id")).isin(*INTEGER_TYPES), F.lit(True))
+    bad_id = present("id") & F.coalesce(~F.col("_type_id").isin(*INTEGER_TYPES), F.lit(True))
     bad_text = None
     for key in USER_KEYS[1:]:
-        wrong = present(key) & F.coalesce(~json_type(field(doc, key)).isin("STRING", "VOID"), F.lit(True))
+        wrong = present(key) & F.coalesce(~F.col(f"_type_{key}").isin("STRING", "VOID"), F.lit(True))
         bad_text = wrong if bad_text is None else bad_text | wrong
     judged = F.array_compact(F.array(
         F.when(missing, F.lit("missing_key")),
         F.when(unknown, F.lit("unknown_key")),
         F.when(bad_id | bad_text, F.lit("wrong_type"))))
     reasons = (F.when(F.col("_blank"), F.array(F.lit("blank")))
-                .when(~F.coalesce(is_object(doc), F.lit(False)), F.array(F.lit("not_json")))
+                .when(~F.coalesce(F.col("_object"), F.lit(False)), F.array(F.lit("not_json")))
                 .otherwise(F.array_sort(judged)))
     other = [c for c in lines.columns if c != text]
-    return parsed.select(*other, reasons.alias("reasons")).where(F.size("reasons") > 0)
+    judged_lines = typed.select(*other, reasons.alias("_reasons"))
+    # Clean lines are dropped by exploding an empty list rather than by a filter: the
+    # optimizer would push a filter below the projections and parse every line again.
+    kept = F.when(F.size("_reasons") > 0, F.array("_reasons")).otherwise(F.array().cast("array<array<string>>"))
+    return judged_lines.select(*other, F.explode(kept).alias("reasons"))
 
 
 def parse_documents(files: DataFrame, fields: Sequence[str], body: str = "body",
@@ -97,8 +105,9 @@ def parse_documents(files: DataFrame, fields: Sequence[str], body: str = "body",
     parsed = files.withColumn("_doc", strict_json(F.col(body)))
     doc = F.col("_doc")
     accepted = F.coalesce(is_object(doc) | is_array(doc), F.lit(False))
-    records = (parsed.where(accepted)
-               .select(*keep, F.explode(object_elements(doc)).alias("_rec"))
+    # A rejected document has no elements, so the explode alone drops it; a filter here
+    # would be pushed below the parse and parse every document twice.
+    records = (parsed.select(*keep, F.explode(object_elements(doc)).alias("_rec"))
                .select(*keep, *[string_field(F.col("_rec"), f).alias(f) for f in fields]))
     quarantine = parsed.where(~accepted).select(*files.columns)
     return records, quarantine
