@@ -169,3 +169,17 @@ def test_check_permissions(spark, users):
     assert out == {1: ("allowed", False), 2: ("not_admin", False), 3: ("allowed", True),
                    4: ("not_logged_in", False), 5: ("allowed", False), 6: ("not_admin", True),
                    7: ("allowed", True)}
+
+
+def test_users_list_drops_copies_and_passwords(spark, tmp_path):
+    import os
+
+    from shoresh.plans import accounts
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame(USER_ROWS, USERS).coalesce(1).write.parquet(str(folder / "accounts.parquet"))
+    out = accounts.users_list(spark, str(folder)).collect()
+    assert [r["id"] for r in out] == [1, 2, 3, 4, 7]
+    assert "password" not in out[0].asDict()
+    assert os.path.isdir(folder / "accounts.parquet")
