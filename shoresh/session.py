@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on; the adaptive ones let Spark split skewed join partitions
-#: (a tenth of all browse requests ask for one letter) and coalesce small shuffles.
+#: (a tenth of all browse requests ask for one letter) and coalesce small shuffles to the
+#: advisory partition size rather than to the cluster's parallelism.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
