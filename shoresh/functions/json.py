@@ -50,10 +50,12 @@ def long_field(value: Column, key: str) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """True for a JSON object VARIANT."""
     return json_type(value).startswith("OBJECT")
 
 
 def is_array(value: Column) -> Column:
+    """True for a JSON array VARIANT."""
     return json_type(value).startswith("ARRAY")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 
 def code_points(text: Column) -> Column:
+    """Length in Unicode code points (a letter with a combining point counts 2)."""
     return F.length(text)
 
 

@@ -46,6 +46,7 @@ def credential_status(attempts: DataFrame, accounts: DataFrame, distinct: bool =
 
 
 def check_credentials(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per distinct attempt: user name, status and the role granted on 'ok'."""
     out = credential_status(attempts.select("attempt_id", "username", "password"), accounts)
     return out.select("attempt_id", "username", "status", F.col("granted_role").alias("role"))
 
@@ -80,6 +81,7 @@ def permission_decision(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def check_permissions(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per distinct request: actor, action, decision and whether it targets the actor."""
     out = permission_decision(requests, accounts)
     return out.select("request_id", "username", "action", "decision", "is_self")
 
@@ -98,6 +100,7 @@ def credential_outcomes_by_name(attempts: DataFrame, accounts: DataFrame) -> Dat
 
 
 def permission_outcomes_by_action(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Decisions per action value as logged (NULL one group), with self-targeting requests."""
     decided = permission_decision(requests, accounts)
     decision = F.col("decision")
     return decided.groupBy("action").agg(

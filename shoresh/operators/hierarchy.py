@@ -56,12 +56,14 @@ def browse_roots(roots: DataFrame, prefix: str | None = "א", parent: str | None
 
 
 def list_roots(roots: DataFrame, column: str | None = "root", direction: str | None = "ASC") -> DataFrame:
+    """Every roots row with its child count, sorted on a run-time column; ties by root."""
     name, ascending = resolve_sort(column, direction, ROOT_COLUMNS + [COUNT], "root")
     return with_child_counts(roots, roots).orderBy(*order_by(name, ascending, ["root"]))
 
 
 def list_letters(letters: DataFrame, roots: DataFrame, column: str | None = "letter",
                  direction: str | None = "ASC") -> DataFrame:
+    """Every letters row with its count of direct child roots, sorted; ties by letter."""
     name, ascending = resolve_sort(column, direction, LETTER_COLUMNS + [COUNT], "letter")
     counted = with_child_counts(letters.select(*LETTER_COLUMNS), roots, key="letter", few_nodes=True)
     return counted.orderBy(*order_by(name, ascending, ["letter"]))

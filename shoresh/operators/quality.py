@@ -57,10 +57,12 @@ def account_change_reason(changes: DataFrame) -> Column:
 
 
 def root_change_reason(changes: DataFrame) -> Column:
+    """Why a root change cannot be applied, tested in order; NULL when it can."""
     op = F.col("op")
     return (F.when(_not_exact_op(op), F.lit("bad_op"))
              .when(op.isin(CREATE, UPDATE) & F.col("parent").isNull(), F.lit("missing_parent")))
 
 
 def with_reason(changes: DataFrame, reason: Column) -> DataFrame:
+    """Attach a reason column computed by one of the functions above."""
     return changes.withColumn("reason", reason)

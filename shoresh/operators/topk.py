@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     bucket_by: Sequence[str], buckets: int = 64, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, ranked 1..k in column ``rank``."""
     if k < 1:
         raise ValueError("k must be at least 1")
     bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets))

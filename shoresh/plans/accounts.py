@@ -23,6 +23,7 @@ def users_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admin_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users rows whose stored role is exactly 'admin'; duplicates kept, no password."""
     return _accounts(spark, folder).where(F.col("role") == access.ADMIN_ROLE).select("id", "name", "role")
 
 
@@ -48,14 +49,17 @@ def accounts_request_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit every distinct logged login attempt against the users table."""
     return access.check_credentials(read_table(spark, folder, "login_attempts"), _accounts(spark, folder))
 
 
 def check_permissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit every distinct logged action on user records against the users table."""
     return access.check_permissions(read_table(spark, folder, "access_requests"), _accounts(spark, folder))
 
 
 def credential_outcomes_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Login outcomes per tried user name, exposing brute-forced and unknown names."""
     return access.credential_outcomes_by_name(read_table(spark, folder, "login_attempts"),
                                               _accounts(spark, folder))
 
@@ -67,6 +71,7 @@ def user_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def permission_outcomes_by_action(spark: SparkSession, folder: str) -> DataFrame:
+    """Access decisions per requested action value."""
     return access.permission_outcomes_by_action(read_table(spark, folder, "access_requests"),
                                                 _accounts(spark, folder))
 

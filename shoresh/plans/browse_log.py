@@ -9,16 +9,19 @@ from shoresh.sources.tables import read_table
 
 
 def browse_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page request with its sort parameters checked and normalised."""
     checked = requests.validate_sort(read_table(spark, folder, "browse_requests"))
     return checked.select("request_id", "route", "valid", "sort_by", "direction")
 
 
 def serve_browse_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the page log: whether each request is served, its page rows and lookup hit."""
     return requests.serve_log(read_table(spark, folder, "browse_requests"),
                               read_table(spark, folder, "letters"), read_table(spark, folder, "roots"))
 
 
 def popular_targets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` most requested targets per route."""
     return requests.popular_targets(read_table(spark, folder, "browse_requests"), k)
 
 

@@ -9,14 +9,17 @@ from shoresh.sources.tables import read_table
 
 
 def root_depths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per root: edges on the shortest chain up to a letter, and that letter."""
     return graph.depths(read_table(spark, folder, "roots"), read_table(spark, folder, "letters"))
 
 
 def subtree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per letter and root: children, all descendants and the height below it."""
     return graph.subtree_sizes(read_table(spark, folder, "roots"), read_table(spark, folder, "letters"))
 
 
 def unreachable_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Roots with no chain to any letter, with the dead ends where their chains stop."""
     return graph.unreachable(read_table(spark, folder, "roots"), read_table(spark, folder, "letters"))
 
 

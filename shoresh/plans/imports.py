@@ -33,6 +33,7 @@ def account_lines_quality(spark: SparkSession, folder: str, location: str | None
 
 
 def lexicon_files_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of each raw lexicon import file and the records it yields."""
     return raw_json.document_shapes(read_table(spark, folder, "lexicon_files"))
 
 

@@ -42,22 +42,27 @@ def roots_by_parent(spark: SparkSession, folder: str, parent: str = DEFAULT_PARE
 
 
 def root_counts_by_prefix(spark: SparkSession, folder: str, prefix: str = "א") -> DataFrame:
+    """Children per parent among the roots whose spelling starts with ``prefix``."""
     return hierarchy.counts_by_prefix(read_table(spark, folder, "roots"), prefix)
 
 
 def child_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct children of every parent value, NULL as one group."""
     return hierarchy.child_counts(read_table(spark, folder, "roots"))
 
 
 def classify_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every root labelled by its parent's kind and whether it is a leaf."""
     return hierarchy.classify_nodes(read_table(spark, folder, "roots"))
 
 
 def root_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Roots shaped as records with renamed fields and child counts."""
     return hierarchy.root_records(read_table(spark, folder, "roots"))
 
 
 def letter_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per letter: roots its page lists and roots hung directly under it."""
     return hierarchy.letter_pages(read_table(spark, folder, "letters"), read_table(spark, folder, "roots"))
 
 
@@ -68,6 +73,7 @@ def roots_sorted_top(spark: SparkSession, folder: str, column: str | None = "roo
 
 
 def roots_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """The roots table without whole-row duplicates, in key order."""
     roots = read_table(spark, folder, "roots").select(*ROOT_COLUMNS)
     return hierarchy.distinct_sorted(roots, "root")
 

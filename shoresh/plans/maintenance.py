@@ -27,6 +27,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def table(spark: SparkSession, location: str | None, name: str, schema: StructType) -> JsonTable:
+    """The table stored at ``location``, or in a fresh scratch folder named after ``name``."""
     return JsonTable(spark, location or scratch_path(spark, name), schema)
 
 
@@ -51,11 +52,13 @@ def _root_changes(spark, folder):
 
 
 def valid_account_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split account changes into applicable ones and rejected ones with a reason."""
     checked = quality.with_reason(changes, quality.account_change_reason(changes))
     return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
 def valid_root_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split root changes into applicable ones and rejected ones with a reason."""
     checked = quality.with_reason(changes, quality.root_change_reason(changes))
     return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
@@ -175,14 +178,17 @@ def _rewrite(spark, folder, location, name, schema, columns):
 
 
 def users_table_rewrite(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load the users table, replace it with its own contents as JSON lines, read it back."""
     return _rewrite(spark, folder, location, "accounts", USERS, USER_COLUMNS)
 
 
 def roots_table_rewrite(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load the roots table, replace it with its own contents as JSON lines, read it back."""
     return _rewrite(spark, folder, location, "roots", ROOTS, ROOT_COLUMNS)
 
 
 def letters_table_rewrite(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load the letters table, replace it with its own contents as JSON lines, read it back."""
     return _rewrite(spark, folder, location, "letters", LETTERS, LETTER_COLUMNS)
 
 
@@ -196,6 +202,7 @@ def account_changes_validation(spark: SparkSession, folder: str, location: str |
 
 
 def root_changes_validation(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Every root change with the reason it cannot apply (NULL when it can)."""
     changes = _root_changes(spark, folder)
     checked = quality.with_reason(changes, quality.root_change_reason(changes))
     store = table(spark, location, "root_changes_quarantine", checked.schema)
@@ -204,10 +211,12 @@ def root_changes_validation(spark: SparkSession, folder: str, location: str | No
 
 
 def accounts_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids held by more than one row or by differing rows, NULL id included."""
     return quality.accounts_integrity(_accounts(spark, folder))
 
 
 def roots_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per root key: repeats, versions, parents naming nothing, spelling outside the parent."""
     return quality.roots_integrity(_roots(spark, folder), read_table(spark, folder, "letters"))
 
 
@@ -294,7 +303,8 @@ WITH v AS ({_VALID_ACCOUNT_CHANGES}),
 m AS (SELECT coalesce(max(id), 0) AS m
       FROM (SELECT id FROM accounts WHERE id IS NOT NULL UNION ALL SELECT id FROM v WHERE id <> -1) t),
 g AS (SELECT seq, op, CASE WHEN op = 'create' AND id = -1
-                           THEN (SELECT m FROM m) + row_number() OVER (PARTITION BY op = 'create' AND id = -1 ORDER BY seq)
+                           THEN (SELECT m FROM m)
+                                + row_number() OVER (PARTITION BY op = 'create' AND id = -1 ORDER BY seq)
                            ELSE id END AS id, name, password, role FROM v),
 last AS (SELECT DISTINCT ON (id) id, seq, op, name, password, role FROM g
          WHERE op IN ('update', 'delete') ORDER BY id, seq DESC)

@@ -39,24 +39,28 @@ def _accounts(spark, folder):
 
 def login_audit_stream(spark: SparkSession, folder: str, location: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
+    """Audit login attempts as they arrive, each attempt once."""
     stream = log_stream(spark, folder, "login_attempts", files_per_trigger)
     return _land(spark, audits.login_audit(stream, _accounts(spark, folder)), location, "login_audit")
 
 
 def access_audit_stream(spark: SparkSession, folder: str, location: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
+    """Decide logged actions on user records as they arrive, each request once."""
     stream = log_stream(spark, folder, "access_requests", files_per_trigger)
     return _land(spark, audits.access_audit(stream, _accounts(spark, folder)), location, "access_audit")
 
 
 def browse_log_ingest_stream(spark: SparkSession, folder: str, location: str | None = None,
                              files_per_trigger: int | None = None) -> DataFrame:
+    """Land the page log as a table, each request exactly once."""
     stream = log_stream(spark, folder, "browse_requests", files_per_trigger)
     return _land(spark, ingest.browse_log(stream), location, "browse_log")
 
 
 def login_attempts_dedup_ingest_stream(spark: SparkSession, folder: str, location: str | None = None,
                                        files_per_trigger: int | None = None) -> DataFrame:
+    """Land login attempts as a table with copies removed."""
     stream = log_stream(spark, folder, "login_attempts", files_per_trigger)
     return _land(spark, ingest.login_attempts_deduplicated(stream), location, "login_attempts")
 
@@ -74,6 +78,7 @@ def _windowed(spark: SparkSession, rows: DataFrame, location: str | None, name:
 
 def failed_logins_windowed_stream(spark: SparkSession, folder: str, location: str | None = None,
                                   files_per_trigger: int | None = None) -> DataFrame:
+    """Failed logins per user name in ten-minute windows; late rows dropped."""
     stream = log_stream(spark, folder, "login_attempts", files_per_trigger)
     rows = windows.failed_login_windows(stream, _accounts(spark, folder))
     return windows.failed_login_table(_windowed(spark, rows, location, "failed_logins"))
@@ -81,6 +86,7 @@ def failed_logins_windowed_stream(spark: SparkSession, folder: str, location: st
 
 def browse_traffic_windowed_stream(spark: SparkSession, folder: str, location: str | None = None,
                                    files_per_trigger: int | None = None) -> DataFrame:
+    """Page requests per route and hour, with readers and anonymous requests; late rows dropped."""
     stream = log_stream(spark, folder, "browse_requests", files_per_trigger)
     rows = windows.traffic_windows(stream)
     return windows.traffic_table(_windowed(spark, rows, location, "browse_traffic"))

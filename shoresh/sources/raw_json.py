@@ -134,10 +134,12 @@ def document_shapes(files: DataFrame, body: str = "body") -> DataFrame:
 
 
 def parse_letters(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and quarantine of the letters import files."""
     return parse_documents(files.where(F.col("kind") == "letters"), LETTER_COLUMNS)
 
 
 def parse_roots(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and quarantine of the roots import files."""
     return parse_documents(files.where(F.col("kind") == "roots"), ROOT_COLUMNS)
 
 

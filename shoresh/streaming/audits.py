@@ -12,8 +12,10 @@ from shoresh.operators import access
 
 
 def login_audit(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Credential status of each distinct attempt in the stream."""
     return access.check_credentials(attempts, accounts)
 
 
 def access_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Permission decision of each distinct request in the stream."""
     return access.check_permissions(requests, accounts)

@@ -40,6 +40,7 @@ def _append(table: JsonTable, rows: DataFrame, batch_id: int, compact_key: str |
 def merge_account_changes(changes: DataFrame, snapshot: DataFrame, users: JsonTable, log: JsonTable,
                           quarantine: JsonTable, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
+    """Start the merge of ``changes`` into ``users``; progress lives in ``checkpoint``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         checked = with_reason(batch, account_change_reason(batch))
         _append(log, checked.where(F.col("reason").isNull()).drop("reason"), batch_id, compact_key="id")

@@ -50,11 +50,13 @@ def traffic_windows(requests: DataFrame, size_minutes: int = 60, lateness_minute
 
 
 def window_columns(df: DataFrame) -> list[Column]:
+    """Window bounds as wall-clock ``timestamp_ntz`` columns."""
     return [wall_clock(F.col("window.start")).alias("window_start"),
             wall_clock(F.col("window.end")).alias("window_end")]
 
 
 def failed_login_table(rows: DataFrame) -> DataFrame:
+    """Output columns of the failed-login windows."""
     return rows.select("username", *window_columns(rows), F.col("count").alias("n_failed"))
 
 
