@@ -33,3 +33,10 @@ def test_count_side_reads_only_parent(spark, folder):
 def test_graph_jobs_have_no_python(spark, folder):
     plan = graph.root_depths(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=[f.__name__ for f in BATCH_JOBS])
+def test_no_cross_or_nested_loop_join(spark, folder, job):
+    plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
