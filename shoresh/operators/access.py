@@ -55,16 +55,12 @@ def permission_decision(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Decide each distinct request; adds ``decision``, ``is_self`` and ``logged_in``.
 
     NULL, empty, unknown and shared names are not logged in. ``is_self`` needs a login and
-    an accounts row with ``id = target_id`` whose name is the actor's.
+    an accounts row with ``id = target_id`` whose name is the actor's. A logged-in name is
+    held by exactly one row, so that row's id decides it and one join of the log suffices.
     """
     distinct = distinct_logged(requests.select("request_id", "username", "action", "target_id"),
                                "request_id")
-    pairs = (accounts.where(F.col("id").isNotNull() & F.col("name").isNotNull())
-             .select(F.col("id").alias("_self_id"), F.col("name").alias("_self_name")).distinct()
-             .withColumn("_self", F.lit(True)))
-    joined = (distinct.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
-              .join(pairs, (F.col("target_id") == F.col("_self_id"))
-                    & (F.col("username") == F.col("_self_name")), "left"))
+    joined = distinct.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
     logged_in = F.coalesce((F.col("username") != "") & (F.col(_N) == 1), F.lit(False))
     is_admin = logged_in & F.coalesce(F.col(f"{_ROW}.role") == ADMIN_ROLE, F.lit(False))
     action = F.col("action")
@@ -76,8 +72,8 @@ def permission_decision(requests: DataFrame, accounts: DataFrame) -> DataFrame:
                  .otherwise(F.lit(ALLOWED)))
     return (joined.withColumn("logged_in", logged_in)
             .withColumn("decision", decision)
-            .withColumn("is_self", logged_in & F.coalesce(F.col("_self"), F.lit(False)))
-            .drop(_KEY, _N, _ROW, "_self_id", "_self_name", "_self"))
+            .withColumn("is_self", logged_in & F.coalesce(F.col(f"{_ROW}.id") == F.col("target_id"), F.lit(False)))
+            .drop(_KEY, _N, _ROW))
 
 
 def check_permissions(requests: DataFrame, accounts: DataFrame) -> DataFrame:
