@@ -26,17 +26,19 @@ def session_roles(attempts: DataFrame, requests: DataFrame, accounts: DataFrame)
     acts = distinct_logged(requests, "request_id").withColumn("_hour", F.date_trunc("hour", "ts"))
 
     # Within an hour: logins and actions in one time line per (name, hour); a login at the
-    # same instant as an action comes first.
+    # same instant as an action comes first. Actions carry their columns through the
+    # window, so nothing is joined back.
+    login_type = logins.schema["login"].dataType
+    act_columns = ["request_id", "action", "target_id"]
     events = (logins.select("username", "_hour", F.col("login.ts").alias("ts"), F.lit(0).alias("_kind"),
-                            "login", F.lit(None).cast("long").alias("request_id"))
+                            "login", *[F.lit(None).cast(acts.schema[c].dataType).alias(c) for c in act_columns])
               .unionByName(acts.where(F.col("username").isNotNull())
                            .select("username", "_hour", "ts", F.lit(1).alias("_kind"),
-                                   F.lit(None).cast(logins.schema["login"].dataType).alias("login"),
-                                   "request_id")))
+                                   F.lit(None).cast(login_type).alias("login"), *act_columns)))
     line = (Window.partitionBy("username", "_hour").orderBy("ts", "_kind", F.col("login.attempt_id"))
             .rowsBetween(Window.unboundedPreceding, 0))
-    same_hour = (events.withColumn("_same_hour", F.last("login", ignorenulls=True).over(line))
-                 .where(F.col("_kind") == 1).select("request_id", "_same_hour"))
+    timed = (events.withColumn("_same_hour", F.last("login", ignorenulls=True).over(line))
+             .where(F.col("_kind") == 1).drop("_kind", "login"))
 
     # Across hours: per name, one row per hour with logins or actions; the window carries
     # the last login of the latest earlier hour forward.
@@ -49,12 +51,17 @@ def session_roles(attempts: DataFrame, requests: DataFrame, accounts: DataFrame)
     earlier = (hours.withColumn("_earlier", F.last("_hour_last", ignorenulls=True).over(before))
                .join(act_hours, ["username", "_hour"], "left_semi").select("username", "_hour", "_earlier"))
 
-    joined = acts.join(same_hour, "request_id", "left").join(earlier, ["username", "_hour"], "left")
+    named = timed.join(earlier, ["username", "_hour"], "left")
     login = F.coalesce(F.col("_same_hour"), F.col("_earlier"))
-    return joined.select("request_id", "ts", "username", "action", "target_id",
-                         login.getField("attempt_id").alias("login_attempt_id"),
-                         login.getField("ts").alias("login_ts"),
-                         login.getField("role").alias("session_role"))
+    sessions = named.select("request_id", "ts", "username", "action", "target_id",
+                            login.getField("attempt_id").alias("login_attempt_id"),
+                            login.getField("ts").alias("login_ts"),
+                            login.getField("role").alias("session_role"))
+    anonymous = acts.where(F.col("username").isNull()).select(
+        "request_id", "ts", "username", "action", "target_id",
+        *[F.lit(None).cast(login_type[f].dataType).alias(name)
+          for f, name in (("attempt_id", "login_attempt_id"), ("ts", "login_ts"), ("role", "session_role"))])
+    return sessions.unionByName(anonymous)
 
 
 def replay_decisions(attempts: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
