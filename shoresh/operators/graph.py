@@ -72,28 +72,97 @@ def _breadth_first(e: DataFrame, letters: DataFrame) -> DataFrame | None:
     return reached
 
 
-def simple_paths(roots: DataFrame) -> DataFrame:
-    """Every simple downward path as (top, bottom, length): no node appears twice on it.
+def upstream_of_cycles(e: DataFrame) -> DataFrame:
+    """Nodes from which a downward chain reaches a cycle, cycle nodes included.
+
+    Leaves are peeled off level by level: a node stays while one of its children stays. In
+    a graph without cycles nothing stays; what remains at the fixed point is the answer.
+    """
+    remaining = _keep(e.select(F.col("parent").alias("node")).distinct())
+    size = remaining.count()
+    level = 0
+    while size:
+        level += 1
+        if level > MAX_LEVELS:
+            raise RuntimeError("traversal did not converge")
+        kept = (e.join(remaining.select(F.col("node").alias("root")), "root", "left_semi")
+                .join(remaining.select(F.col("node").alias("parent")), "parent", "left_semi")
+                .select(F.col("parent").alias("node")).distinct())
+        kept = _keep(kept)
+        kept_size = kept.count()
+        if kept_size == size:
+            break
+        remaining, size = kept, kept_size
+    return remaining
+
 
-    Paths start as single edges and grow one parent at a time at the top; a path is built
-    once, from its last edge. In a tree this is one row per (ancestor, descendant) pair.
+def on_or_between_cycles(e: DataFrame) -> DataFrame:
+    """Nodes both upstream and downstream of a cycle: every node on a cycle, and the few
+    between two cycles. Only these can ever repeat on a path.
+
+    Within the nodes that can reach a cycle, sources are peeled off level by level: a node
+    stays while one of its parents stays. Without cycles the first set is empty and this
+    costs one pass.
     """
-    return _grow_paths(_keep(edges(roots)))
+    upstream = upstream_of_cycles(e)
+    remaining = upstream
+    size = remaining.count()
+    if not size:
+        return remaining
+    inside = _keep(e.join(upstream.select(F.col("node").alias("root")), "root", "left_semi")
+                   .join(upstream.select(F.col("node").alias("parent")), "parent", "left_semi"))
+    level = 0
+    while size:
+        level += 1
+        if level > MAX_LEVELS:
+            raise RuntimeError("traversal did not converge")
+        kept = (inside.join(remaining.select(F.col("node").alias("parent")), "parent", "left_semi")
+                .join(remaining.select(F.col("node").alias("root")), "root", "left_semi")
+                .select(F.col("root").alias("node")).distinct())
+        kept = _keep(kept)
+        kept_size = kept.count()
+        if kept_size == size:
+            break
+        remaining, size = kept, kept_size
+    return remaining
+
 
+def simple_paths(roots: DataFrame) -> DataFrame:
+    """Every distinct (top, bottom, length) of a simple downward path: no node twice on it.
 
-def _grow_paths(e: DataFrame) -> DataFrame:
-    frontier = _keep(e.select(F.col("parent").alias("top"), F.col("root").alias("bottom"),
-                              F.lit(1).alias("length"), F.array("parent", "root").alias("nodes")))
+    Paths grow one parent at a time at the top. A node can repeat on a path only if it
+    lies on a cycle, so a path remembers just its nodes from ``on_or_between_cycles``
+    (``_cyclic``); other paths with the same top, bottom, length and remembered nodes are
+    the same row. Rows are therefore bounded by (ancestor, descendant) pairs times chain
+    lengths, however many routes shared children offer, and results stay exact with cycles.
+    """
+    e = _keep(edges(roots))
+    looped = on_or_between_cycles(e).withColumn("_in_loop", F.lit(True))
+
+    def mark(df: DataFrame, column: str, flag: str) -> DataFrame:
+        marks = looped.select(F.col("node").alias(f"_{flag}_node"), F.col("_in_loop").alias(flag))
+        return (df.join(marks, F.col(column) == F.col(f"_{flag}_node"), "left").drop(f"_{flag}_node")
+                .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+    start = mark(mark(e, "parent", "_top_loop"), "root", "_bottom_loop")
+    empty = F.array().cast("array<string>")
+    first = start.select(
+        F.col("parent").alias("top"), F.col("root").alias("bottom"), F.lit(1).alias("length"),
+        F.concat(F.when(F.col("_top_loop"), F.array("parent")).otherwise(empty),
+                 F.when(F.col("_bottom_loop"), F.array("root")).otherwise(empty)).alias("_cyclic"))
+    frontier = _keep(first.distinct())
     found = frontier.select("top", "bottom", "length")
     level = 1
     while True:
         level += 1
         if level > MAX_LEVELS:
             raise RuntimeError("traversal did not converge")
-        grown = (frontier.join(e, F.col("top") == F.col("root"))
-                 .where(~F.array_contains("nodes", F.col("parent")))
+        step = mark(frontier.join(e, F.col("top") == F.col("root")), "parent", "_new_loop")
+        grown = (step.where(~(F.col("_new_loop") & F.array_contains("_cyclic", F.col("parent"))))
                  .select(F.col("parent").alias("top"), "bottom", F.lit(level).alias("length"),
-                         F.concat(F.array("parent"), "nodes").alias("nodes")))
+                         F.when(F.col("_new_loop"), F.concat(F.array("parent"), "_cyclic"))
+                          .otherwise(F.col("_cyclic")).alias("_cyclic"))
+                 .distinct())
         frontier = _keep(grown)
         if frontier.isEmpty():
             break

@@ -112,3 +112,22 @@ def test_cycles_and_two_parents(spark):
     assert_same_rows(spark_rows(graph.subtree_sizes(roots, letters)), expected_subtrees(root_rows, letter_rows))
     got = {r["root"]: (r["reason"], r["dead_ends"]) for r in graph.unreachable(roots, letters).collect()}
     assert got == {"x": ("cycle", []), "y": ("cycle", []), "q": ("broken", ["missing"]), "n": ("broken", ["n"])}
+
+
+def test_many_routes_and_a_reachable_cycle(spark):
+    # Made-up ladder: every rung has two nodes that both parent both nodes of the next
+    # rung, so routes double per rung; a cycle hangs off the ladder and is reachable.
+    rungs = 12
+    rows = [("a0", "א"), ("b0", "א")]
+    for i in range(1, rungs):
+        for child in (f"a{i}", f"b{i}"):
+            rows += [(child, f"a{i - 1}"), (child, f"b{i - 1}")]
+    rows += [("x", f"a{rungs - 1}"), ("y", "x"), ("x", "y"), ("z", "y"), ("w", "z"), ("y", "w")]
+    letters = spark.createDataFrame([("א", "g", "n", "m", "r")], LETTERS)
+    roots = spark.createDataFrame([(r, p, None, None, None, None) for r, p in rows], ROOTS)
+    root_rows = [dict(zip(ROOTS.fieldNames(), (r, p, None, None, None, None))) for r, p in rows]
+    letter_rows = [{"letter": "א"}]
+    paths = graph.simple_paths(roots)
+    assert paths.count() <= 4 * len(rows) * (rungs + 6)
+    assert_same_rows(spark_rows(graph.subtree_sizes(roots, letters)), expected_subtrees(root_rows, letter_rows))
+    assert_same_rows(spark_rows(graph.depths(roots, letters)), expected_depths(root_rows, letter_rows))
