@@ -39,6 +39,8 @@ COMPARE = 8
 BUCKET = 1 << 19
 #: Group members that all others are compared with first.
 PIVOTS = 3
+#: Places in the bit map of wanted sets.
+ASKED = 1 << 22
 
 CLASS_BITS = ~np.uint64(7)
 
@@ -161,19 +163,58 @@ def meet(packed: DataFrame) -> DataFrame:
         shared = np.repeat(sizes > 1, sizes)
         shingles, nodes, sizes = shingles[shared], nodes[shared], sizes[sizes > 1]
         out = {"shingle": shingles.view(np.int64), "node": nodes.view(np.int64)}
+        # A copy with few changes of its own meets the most others, so it makes the best pivot.
+        _, of = np.unique(nodes, return_inverse=True)
+        met = np.bincount(of, np.repeat(sizes, sizes))[of].astype(np.uint64) if len(nodes) else nodes
         for k in range(PIVOTS):
-            # The member whose number comes first in an order of its own; one group's shingles mostly agree on it.
-            rank = mix(nodes + np.uint64(k))
-            lowest = np.minimum.reduceat(rank, np.cumsum(sizes) - sizes) if len(sizes) else rank
-            at = np.flatnonzero(rank == np.repeat(lowest, sizes))
-            out[f"pivot{k}"] = np.repeat(nodes[at], sizes).view(np.int64)
+            tie = mix(nodes + np.uint64(k))
+            rank = (np.minimum(met, np.uint64(2**31)) << np.uint64(32)) | (tie >> np.uint64(32))
+            rank[tie % np.uint64(PIVOTS) != 0] >>= np.uint64(8)  # other members first for each pivot
+            order = np.lexsort((nodes, rank, np.repeat(np.arange(len(sizes)), sizes)))
+            out[f"pivot{k}"] = np.repeat(nodes[order[np.cumsum(sizes) - 1]], sizes).view(np.int64)
         return pd.DataFrame(out)
 
     pivots = ", ".join(f"pivot{k} long" for k in range(PIVOTS))
     return packed.groupBy("bucket").applyInPandas(match, f"shingle long, node long, {pivots}")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def enough_shared(pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b, count) that share as many prefix shingles as either side asks for."""
+    needs = F.array(*[F.lit(int(n)) for n in NEEDS])
+    return pairs.where(F.col("count") >= F.least(F.get(needs, F.expr("int(a & 7)")), F.get(needs, F.expr("int(b & 7)"))))
+
+
+def read_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingle sets of all nodes in ``pairs``: signature, n and shingles.
+
+    The texts are read again where they lie. A bit map of fixed size tells most of the sets that
+    nobody asks for, so that few are moved; the join then leaves exactly the right ones.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.expr("node & -8").alias("signature")).distinct()
+    places = wanted.select(F.expr(f"pmod(shiftright(signature, 3), {ASKED})").cast("int").alias("place")).distinct().toPandas()
+    asked = np.zeros(ASKED, bool)
+    asked[places["place"].to_numpy()] = True
+    asked = docs.sparkSession.sparkContext.broadcast(np.packbits(asked))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, sent = np.unpackbits(asked.value).astype(bool), set()
+        for part in text_slices(batches):
+            hashes, counts = shingle_sets(part.column("text"))
+            signatures = set_signatures(hashes, counts).view(np.int64)
+            ends = np.cumsum(counts)
+            chosen = {int(signatures[i]): i for i in np.flatnonzero(bits[(signatures >> 3) % ASKED] & (counts > 0))}
+            chosen = {k: i for k, i in chosen.items() if k not in sent}
+            sent.update(chosen)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(chosen), pa.int64()), pa.array([int(counts[i]) for i in chosen.values()], pa.int64()),
+                 pa.array([hashes[ends[i] - counts[i]:ends[i]].tobytes() for i in chosen.values()], pa.binary())],
+                ["signature", "n", "shingles"])
+
+    found = docs.select("text").mapInArrow(read, "signature long, n long, shingles binary")
+    return found.join(wanted, "signature", "left_semi").dropDuplicates(["signature"])
+
+
+def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar."""
 
     @F.pandas_udf("boolean")
@@ -181,16 +222,25 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         out = []
         for a, b in zip(left, right):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= SIMILAR * max(len(a), len(b)) else 0
+            both = len(np.intersect1d(a, b, assume_unique=True))
             out.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
         return pd.Series(out, dtype=bool)
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"), F.col("n").alias("n_left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"), F.col("n").alias("n_right"))
+    sets = stored(read_sets(docs, pairs), "sets")
+    left = sets.select(F.col("signature").alias("of_a"), F.col("shingles").alias("left"), F.col("n").alias("n_left"))
+    right = sets.select(F.col("signature").alias("of_b"), F.col("shingles").alias("right"), F.col("n").alias("n_right"))
+    pairs = pairs.select("a", "b", F.expr("a & -8").alias("of_a"), F.expr("b & -8").alias("of_b"))
     # Sizes alone rule out many pairs before their sets are moved.
-    sized = pairs.join(left.select("a", "n_left"), "a").join(right.select("b", "n_right"), "b").where(
-        f"100 * least(n_left, n_right) >= {SIMILAR} * greatest(n_left, n_right)").select("a", "b")
-    return sized.join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b")
+    sized = pairs.join(left.drop("left"), "of_a").join(right.drop("right"), "of_b").where(
+        f"100 * least(n_left, n_right) >= {SIMILAR} * greatest(n_left, n_right)").select("a", "b", "of_a", "of_b")
+    return sized.join(left, "of_a").join(right, "of_b").where(alike("left", "right")).select("a", "b")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -203,37 +253,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
     summary = stored(summarise(docs), "summary")
     sketch = add_up(summary)
     rows = summary.where("part IS NULL").select("doc_id", "n", "signature")
     total = int(sketch.sum())
     shared = stored(meet(exchange(docs, spark.sparkContext.broadcast(sketch), max(1, total // 3 // BUCKET + 1))), "shared")
-    nodes = shared.select("node").distinct()
-
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            hashes, counts = shingle_sets(part.column("text"))
-            cuts = np.concatenate([[0], np.cumsum(counts)]).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [part.column("node"), pa.array(counts), pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                ["node", "n", "shingles"])
-
-    # One document stands for all that have its set.
-    members = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-    chosen = nodes.join(members, F.expr("node & -8") == members["signature"]).select("node", "doc_id")
-    sets = stored(docs.join(chosen, "doc_id").dropDuplicates(["node"]).select("node", "text").mapInArrow(
-        read_sets, "node long, n long, shingles binary"), "sets")
-
-    stars = [shared.where(f"node <> pivot{k}").groupBy(F.col("node").alias("a"), F.col(f"pivot{k}").alias("b")).count()
+    stars = [enough_shared(shared.where(f"node <> pivot{k}").groupBy(F.col("node").alias("a"), F.col(f"pivot{k}").alias("b")).count())
              .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) for k in range(PIVOTS)]
-    first = stars[0].unionByName(stars[1]).unionByName(stars[2]).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(similar(first, sets), "links")
+    first = stored(stars[0].unionByName(stars[1]).unionByName(stars[2]).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "stars")
+    links = stored(similar(first, docs), "links")
     known = connected_components(links)
 
     placed = shared.join(known, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
@@ -242,13 +271,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = open_.select("shingle", "component").distinct()
     crossing = groups.withColumnRenamed("component", "left").join(
         groups.withColumnRenamed("component", "right"), "shingle").where("left < right")
-    needs = F.array(*[F.lit(int(n)) for n in NEEDS])
-    pairs = (
+    pairs = enough_shared(
         crossing.join(open_.select("shingle", F.col("component").alias("left"), F.col("node").alias("a")), ["shingle", "left"])
         .join(open_.select("shingle", F.col("component").alias("right"), F.col("node").alias("b")), ["shingle", "right"])
-        .groupBy("a", "b").count()
-        .where(F.col("count") >= F.least(F.get(needs, F.expr("int(a & 7)")), F.get(needs, F.expr("int(b & 7)")))).select("a", "b"))
-    links = links.unionByName(stored(similar(pairs.join(first, ["a", "b"], "left_anti"), sets), "more-links"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a", "b").count())
+    pairs = stored(pairs.select("a", "b").join(first, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(stored(similar(pairs, docs), "more-links"))
 
     component = connected_components(links).select(F.expr("node & -8").alias("signature"), "component")
     joined = rows.join(component, "signature", "left").withColumn(
