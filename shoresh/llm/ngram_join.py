@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from shoresh.llm.components import connected_components
 from shoresh.llm.shingles import mix, shingle_sets
+from shoresh.llm.tables import stored
 from shoresh.llm.text_arrays import ragged_index, text_slices
-from shoresh.session import scratch_path
 from shoresh.sources.tables import read_table
 
 #: Two sets link when 100 * intersection >= SIMILAR * union.
@@ -236,13 +236,6 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return sized.join(left, "of_a").join(right, "of_b").where(alike("left", "right")).select("a", "b")
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the shared folder and read back."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -286,6 +279,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group, the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays. Rows without a doc_id stay.
+    """
+    groups = stored(similar_groups(docs), "groups")
+    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's shingle set, and the group of near copies it belongs to."""
     return similar_groups(read_table(spark, folder, "documents"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoresh.llm.tables import free_name
 from shoresh.sources.tables import read_table
 
 #: Labelled documents that the rules are learned from: those whose ids come first by hash.
@@ -38,14 +39,6 @@ class Condition:
         return row[self.measure] > self.cut if self.above else row[self.measure] <= self.cut
 
 
-def free_name(frame: DataFrame, name: str) -> str:
-    """``name``, with underscores added until no column of ``frame`` is called that in any case."""
-    taken = {c.lower() for c in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_statistics(docs: DataFrame, name: str) -> DataFrame:
     """Add a struct column ``name`` with the ``STATISTICS`` of ``text``; a null text has no words.
 

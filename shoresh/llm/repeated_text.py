@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoresh.llm.shingles import BYTE_VALUES, mix, powers
+from shoresh.llm.tables import free_name, stored
 from shoresh.llm.text_arrays import text_slices, utf8
-from shoresh.session import scratch_path
 from shoresh.sources.tables import read_table
 
 #: Length of the strings that may not repeat.
@@ -236,13 +236,6 @@ def covered(places: list[bytes], repeated: list[bytes]) -> list[tuple[int, int]]
     return list(zip(starts[np.append(0, gap + 1)].tolist(), (starts[np.append(gap, len(starts) - 1)] + LENGTH).tolist()))
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the shared folder and read back."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """For the rows of ``docs`` (key, text) with repeated strings: key and the runs they cover.
 
@@ -267,24 +260,22 @@ def with_key(docs: DataFrame, name: str) -> DataFrame:
     return docs.withColumn(name, F.xxhash64("doc_id", "text"))
 
 
-def without_repeats(docs: DataFrame, name: str = "spans") -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` cut down to the bytes that no repeated string covers.
 
-    What is left of characters that were cut in two is dropped. Null texts stay null. The column
-    ``name`` lists the removed runs in bytes, and is null where there are none.
+    What is left of characters that were cut in two is dropped. Null texts stay null.
     """
-    key = f"{name}_key"
+    key, removed = free_name(docs, "row_key"), free_name(docs, "removed")
     keyed = with_key(docs, key)
     spans = repeated_spans(keyed.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text")))
 
     @F.pandas_udf("string")
-    def keep(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None else kept_bytes(t.encode(), r).decode("utf-8", "ignore") for t, r in zip(texts, removed)],
+    def keep(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else kept_bytes(t.encode(), r).decode("utf-8", "ignore") for t, r in zip(texts, runs)],
                          dtype=object)
 
-    joined = keyed.join(spans.select(F.col("key").alias(key), F.col("spans").alias(name)), key, "left")
-    return joined.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(keep("text", name))).select(
-        *docs.columns, name)
+    return keyed.join(spans.select(F.col("key").alias(key), F.col("spans").alias(removed)), key, "left").withColumn(
+        "text", keep("text", removed)).select(*docs.columns)
 
 
 def kept_bytes(content: bytes, removed) -> bytes:

@@ -18,11 +18,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from shoresh.llm.bpe import Merges
-from shoresh.llm.text_arrays import strings, text_slices, utf8
+from shoresh.llm.text_arrays import ragged_index, strings, text_slices, utf8
 from shoresh.sources.tables import read_table
 
-#: Pre-tokens of the vocabulary's tokenizer; a carriage return separates words here.
-PRE_TOKENS = regex.compile(r"\r|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Pre-tokens of the vocabulary's tokenizer. Here a carriage return separates words, and code
+#: points that no text holds stand for special tokens.
+PRE_TOKENS = regex.compile(r"[\r\uDC00-\uDCFF]|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}\uDC00-\uDCFF]+")
 LONGEST = 2048
 #: Text counted at once; words that repeat within it are merged once.
 COUNTED_BYTES = 1 << 22
@@ -36,14 +37,16 @@ def normalise(text: str) -> str:
     return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
 
 
-def count_words(merges: Merges, words: list[str]) -> np.ndarray:
-    """Tokens of each word. Words hold no blank, line feed or carriage return."""
-    counts = np.zeros(len(words), np.int64)
-    for special in merges.special:
-        if any(special in w for w in words):
-            counts += [w.count(special) for w in words]
-            words = [w.replace(special, " ") for w in words]
-    tokens = PRE_TOKENS.findall(normalise("\r".join(words)))
+def encode_words(merges: Merges, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words and each word's number of them. Words hold no blank, line feed or carriage return."""
+    text = "\r".join(words)
+    marks = {chr(0xDC00 + k): s for k, s in enumerate(merges.special) if s in text}
+    for mark, special in marks.items():
+        text = text.replace(special, mark)
+    tokens = PRE_TOKENS.findall(normalise(text))
+    special = {i: merges.special[marks[t]] for i, t in enumerate(tokens) if t in marks} if marks else {}
+    for i in special:
+        tokens[i] = "0"
     data = np.frombuffer("\n".join([*tokens, ""]).encode(), np.uint8)
     ends = np.flatnonzero(data == 10)
     starts = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
@@ -52,15 +55,33 @@ def count_words(merges: Merges, words: list[str]) -> np.ndarray:
     inside = np.ones(len(data), bool)
     inside[ends] = False
     inside[starts[breaks]] = False
-    _, sizes = merges.encode(data[inside], (ends - starts)[~breaks])
-    return counts + np.bincount(word, sizes, minlength=len(words)).astype(np.int64)
+    ids, sizes = merges.encode(data[inside], (ends - starts)[~breaks])
+    if special:
+        at = np.array(list(special))
+        ids[(np.cumsum(sizes) - sizes)[at - np.cumsum(breaks)[at]]] = list(special.values())
+    return ids, np.bincount(word, sizes, minlength=len(words)).astype(np.int64)
+
+
+def split_words(text: str) -> list[str]:
+    """The text in pieces that pre-tokens never cross."""
+    return text.replace("\n", " ").replace("\r", " ").split(" ")
+
+
+def encode_texts(merges: Merges, texts: list[str]) -> list[np.ndarray]:
+    """The ids of each text."""
+    words = [split_words(text) for text in texts]
+    distinct = list(dict.fromkeys(chain.from_iterable(words)))
+    ids, sizes = encode_words(merges, distinct)
+    index, starts = dict(zip(distinct, range(len(distinct)))), np.cumsum(sizes) - sizes
+    at = [np.fromiter(map(index.__getitem__, w), np.int64, len(w)) for w in words]
+    return [ids[ragged_index(starts[a], sizes[a])] for a in at]
 
 
 def count_texts(merges: Merges, texts: list[str]) -> np.ndarray:
     """Tokens of each text."""
-    words = [text.replace("\n", " ").replace("\r", " ").split(" ") for text in texts]
+    words = [split_words(text) for text in texts]
     distinct = list(dict.fromkeys(chain.from_iterable(words)))
-    count = dict(zip(distinct, count_words(merges, distinct).tolist()))
+    count = dict(zip(distinct, encode_words(merges, distinct)[1].tolist()))
     return np.array([sum(map(count.__getitem__, w)) for w in words], np.int64)
 
 
