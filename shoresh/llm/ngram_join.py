@@ -33,8 +33,9 @@ SIMILAR = 75
 COUNTERS, PARTS = 1 << 20, 64
 #: Numbers of shared prefix shingles that a document can ask for.
 NEEDS = np.array([1, 2, 4, 8, 16, 32, 64, 96])
-#: Cost of comparing two sets in full, in shingles moved.
-COMPARE = 8
+#: Cost of comparing two sets in full, in shingles moved, and the other documents that even an
+#: uncommon shingle meets on average.
+COMPARE, CHANCE = 8, 0.25
 #: Prefix shingles in a bucket, and in what a task sends at once.
 BUCKET = 1 << 19
 #: Group members that all others are compared with first.
@@ -100,7 +101,7 @@ def prefixes(hashes: np.ndarray, counts: np.ndarray, sketch: np.ndarray) -> tupl
     order = np.lexsort((hashes, group, of))
     hashes, common = hashes[order], common[order]
     # A set that meets m shingles of others in its prefix shares k of them with at most m / k.
-    met = np.concatenate([[0], np.cumsum(common)])
+    met = np.concatenate([[0], np.cumsum(common + CHANCE)])
     starts, least = np.cumsum(counts) - counts, least_overlap(counts)
     cost = np.full((len(NEEDS), len(counts)), np.inf)
     for row, need in enumerate(NEEDS):
