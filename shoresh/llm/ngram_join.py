@@ -30,7 +30,7 @@ from shoresh.sources.tables import read_table
 #: Two sets link when 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
 #: Counters of the frequency sketch, and the parts in which it is added up.
-COUNTERS, PARTS = 1 << 20, 64
+COUNTERS, PARTS = 1 << 22, 256
 #: Numbers of shared prefix shingles that a document can ask for.
 NEEDS = np.array([1, 2, 4, 8, 16, 32, 64, 96])
 #: Cost of comparing two sets in full, in shingles moved, and the other documents that even an
@@ -71,7 +71,7 @@ def summarise(docs: DataFrame) -> DataFrame:
                  pa.nulls(len(counts), pa.int32()), pa.nulls(len(counts), pa.binary())], names)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(PARTS, pa.int64())] * 3 + [pa.array(range(PARTS), pa.int32()),
-                                                 pa.array([p.tobytes() for p in np.split(seen, PARTS)], pa.binary())], names)
+                                                 pa.array([p.tobytes() for p in np.split(np.minimum(seen, 65535).astype(np.uint16), PARTS)], pa.binary())], names)
 
     names = ["doc_id", "n", "signature", "part", "seen"]
     return docs.mapInArrow(read, "doc_id long, n long, signature long, part int, seen binary")
@@ -81,12 +81,13 @@ def add_up(summary: DataFrame) -> np.ndarray:
     """The frequency sketch of all documents: one array of fixed size."""
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(seen, np.uint32).astype(np.int64) for seen in part["seen"])
+        total = sum(np.frombuffer(seen, np.uint16).astype(np.int64) for seen in part["seen"])
+        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
         return pd.DataFrame({"part": part["part"][:1], "total": [total.tobytes()]})
 
     rows = summary.where("part IS NOT NULL").groupBy("part").applyInPandas(add, "part int, total binary").collect()
-    parts = {r["part"]: np.frombuffer(r["total"], np.int64) for r in rows}
-    return np.concatenate([parts.get(i, np.zeros(COUNTERS // PARTS, np.int64)) for i in range(PARTS)])
+    parts = {r["part"]: np.frombuffer(r["total"], np.uint32) for r in rows}
+    return np.concatenate([parts.get(i, np.zeros(COUNTERS // PARTS, np.uint32)) for i in range(PARTS)])
 
 
 def prefixes(hashes: np.ndarray, counts: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,9 +95,10 @@ def prefixes(hashes: np.ndarray, counts: np.ndarray, sketch: np.ndarray) -> tupl
 
     Returns the shingles in prefix order first.
     """
-    usual = max(1, int(sketch.mean()))
-    common = np.maximum(sketch[(hashes % np.uint64(COUNTERS)).astype(np.int64)] - 2 * usual, 0)
-    group = np.log2(1 + common / usual).astype(np.int64)
+    # A counter adds up unrelated shingles; only what stands out from that is known to be common.
+    usual = max(1.0, sketch.mean())
+    common = np.maximum(sketch[(hashes % np.uint64(COUNTERS)).astype(np.int64)] - usual - 3 * usual**0.5, 0)
+    group = np.log2(1 + common).astype(np.int64)
     of = np.repeat(np.arange(len(counts)), counts)
     order = np.lexsort((hashes, group, of))
     hashes, common = hashes[order], common[order]
@@ -250,7 +252,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     summary = stored(summarise(docs), "summary")
     sketch = add_up(summary)
     rows = summary.where("part IS NULL").select("doc_id", "n", "signature")
-    total = int(sketch.sum())
+    total = int(sketch.sum(dtype=np.int64))
     shared = stored(meet(exchange(docs, spark.sparkContext.broadcast(sketch), max(1, total // 3 // BUCKET + 1))), "shared")
     stars = [enough_shared(shared.where(f"node <> pivot{k}").groupBy(F.col("node").alias("a"), F.col(f"pivot{k}").alias("b")).count())
              .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) for k in range(PIVOTS)]
