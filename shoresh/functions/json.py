@@ -9,22 +9,36 @@ the array and close the object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Type names that ``schema_of_variant`` gives for JSON integers that fit a bigint.
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+#: From this many bytes on, valid JSON may exceed what the parser takes (a string of 20 million
+#: characters, a document of 128 MB), so a failure doesn't show that the text is no JSON.
+LARGEST_SURE = 20_000_000
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key in this session; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def strict_json(text: Column) -> Column:
-    """The VARIANT of ``text`` when it holds exactly one JSON value, else NULL."""
+    """The VARIANT of ``text`` when it holds exactly one JSON value, else NULL.
+
+    A text that may fail only because it is too large stops the job.
+    """
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object_text = F.concat(F.lit('{"v":'), text, F.lit("}"))
     elements = in_array.try_cast("array<variant>")
     single = ((F.size(elements) == 1)
               & F.try_parse_json(in_object_text).isNotNull()
               & (F.size(F.json_object_keys(in_object_text)) == 1))
-    return F.when(single, F.element_at(elements, 1))
+    too_large = F.octet_length(text) >= LARGEST_SURE
+    refused = F.raise_error(F.concat(F.lit("text is too large to be judged as JSON, bytes: "), F.octet_length(text).cast("string")))
+    return F.when(single, F.element_at(elements, 1)).when(too_large, refused)
 
 
 def json_type(value: Column) -> Column:

@@ -12,11 +12,6 @@ def code_points(text: Column) -> Column:
     return F.length(text)
 
 
-def starts_with(text: Column, prefix: Column | str) -> Column:
-    """Literal prefix test: ``%`` and ``_`` are ordinary characters, the empty prefix matches."""
-    return text.startswith(prefix)
-
-
 def node_kind(parent: Column) -> Column:
     """'letter' for a one-code-point parent, 'root' otherwise (empty included), NULL for NULL."""
     return F.when(parent.isNull(), F.lit(None).cast("string")) \

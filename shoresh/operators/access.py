@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoresh.operators.lookup import _KEY, _N, _ROW, distinct_logged, reduce_by_key
+from shoresh.operators.lookup import _KEY, _N, _ROW, distinct_logged, reduce_by_key, same_key
 
 OK, INCORRECT, NOT_FOUND = "ok", "incorrect_password", "user_not_found"
 ALLOWED, NOT_ADMIN, NOT_LOGGED_IN = "allowed", "not_admin", "not_logged_in"
@@ -34,7 +34,7 @@ def credential_status(attempts: DataFrame, accounts: DataFrame, distinct: bool =
     """
     if distinct:
         attempts = distinct_logged(attempts, "attempt_id")
-    joined = attempts.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
+    joined = attempts.join(names_index(accounts), same_key("username"), "left")
     stored = F.col(f"{_ROW}.password")
     given = F.col("password")
     status = (F.when(F.coalesce(F.col(_N), F.lit(0)) != 1, F.lit(NOT_FOUND))
@@ -60,7 +60,7 @@ def permission_decision(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     distinct = distinct_logged(requests.select("request_id", "username", "action", "target_id"),
                                "request_id")
-    joined = distinct.join(names_index(accounts), F.col("username") == F.col(_KEY), "left")
+    joined = distinct.join(names_index(accounts), same_key("username"), "left")
     logged_in = F.coalesce((F.col("username") != "") & (F.col(_N) == 1), F.lit(False))
     is_admin = logged_in & F.coalesce(F.col(f"{_ROW}.role") == ADMIN_ROLE, F.lit(False))
     action = F.col("action")

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from shoresh.session import checkpoint_dir
 
-#: Safety limit on traversal passes; chains in a lexicon are a few letters long.
-MAX_LEVELS = 10_000
-
 
 def edges(roots: DataFrame) -> DataFrame:
     """Distinct (root, parent) pairs with a non-NULL parent."""
@@ -57,8 +54,6 @@ def _breadth_first(e: DataFrame, letters: DataFrame) -> DataFrame | None:
     level = 0
     while True:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("traversal did not converge")
         step = (e.join(frontier, F.col("parent") == F.col("node"))
                 .groupBy("root").agg(F.min("top").alias("top"))
                 .select(F.col("root").alias("node"), "top"))
@@ -83,8 +78,6 @@ def upstream_of_cycles(e: DataFrame) -> DataFrame:
     level = 0
     while size:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("traversal did not converge")
         kept = (e.join(remaining.select(F.col("node").alias("root")), "root", "left_semi")
                 .join(remaining.select(F.col("node").alias("parent")), "parent", "left_semi")
                 .select(F.col("parent").alias("node")).distinct())
@@ -114,8 +107,6 @@ def on_or_between_cycles(e: DataFrame) -> DataFrame:
     level = 0
     while size:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("traversal did not converge")
         kept = (inside.join(remaining.select(F.col("node").alias("parent")), "parent", "left_semi")
                 .join(remaining.select(F.col("node").alias("root")), "root", "left_semi")
                 .select(F.col("root").alias("node")).distinct())
@@ -135,8 +126,9 @@ def simple_paths(roots: DataFrame) -> DataFrame:
     (``_cyclic``); other paths with the same top, bottom, length and remembered nodes are
     the same row. Rows are therefore bounded by (ancestor, descendant) pairs times chain
     lengths, however many routes shared children offer, and results stay exact with cycles.
+    A root that is its own parent adds no path.
     """
-    e = _keep(edges(roots))
+    e = _keep(edges(roots).where(F.col("root") != F.col("parent")))
     looped = on_or_between_cycles(e).withColumn("_in_loop", F.lit(True))
 
     def mark(df: DataFrame, column: str, flag: str) -> DataFrame:
@@ -155,8 +147,6 @@ def simple_paths(roots: DataFrame) -> DataFrame:
     level = 1
     while True:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("traversal did not converge")
         step = mark(frontier.join(e, F.col("top") == F.col("root")), "parent", "_new_loop")
         grown = (step.where(~(F.col("_new_loop") & F.array_contains("_cyclic", F.col("parent"))))
                  .select(F.col("parent").alias("top"), "bottom", F.lit(level).alias("length"),
@@ -220,8 +210,6 @@ def _climb(e: DataFrame, lost: DataFrame) -> DataFrame:
     level = 0
     while True:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("traversal did not converge")
         step = (frontier.join(e, F.col("node") == F.col("root"))
                 .select("start", F.col("parent").alias("node")).distinct()
                 .join(seen, ["start", "node"], "left_anti"))

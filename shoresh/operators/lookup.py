@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POLICIES = ("any", "unique")
@@ -24,6 +24,15 @@ def reduce_by_key(table: DataFrame, key: str, values: Sequence[str]) -> DataFram
             .agg(F.count(F.lit(1)).alias(_N), F.min(F.struct(*values)).alias(_ROW)))
 
 
+def same_key(request_key: str) -> Column:
+    """The join condition of a log and a ``reduce_by_key`` result.
+
+    The reduced side is already partitioned by its key, and Spark splits a skewed partition only
+    where both sides are shuffled for the join. Comparing the keys' hashes as well asks for that.
+    """
+    return (F.col(request_key) == F.col(_KEY)) & (F.xxhash64(request_key) == F.xxhash64(_KEY))
+
+
 def lookup(requests: DataFrame, request_key: str, table: DataFrame, key: str,
            values: Sequence[str], policy: str = "any", reduced: DataFrame | None = None) -> DataFrame:
     """Left-join ``requests`` to ``table`` by key.
@@ -35,7 +44,7 @@ def lookup(requests: DataFrame, request_key: str, table: DataFrame, key: str,
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
     side = reduced if reduced is not None else reduce_by_key(table, key, values)
-    joined = requests.join(side, F.col(request_key) == F.col(_KEY), "left").drop(_KEY)
+    joined = requests.join(side, same_key(request_key), "left").drop(_KEY)
     n = F.coalesce(F.col(_N), F.lit(0).cast("bigint"))
     found = n >= 1 if policy == "any" else n == 1
     out = joined.withColumn("n_matches", n).withColumn("found", found)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoresh.operators import access
-from shoresh.schemas import USER_COLUMNS
+from shoresh.schemas import USER_COLUMNS, USERS
+from shoresh.sources.json_table import current_table
 from shoresh.sources.tables import read_table
 
 
@@ -14,9 +15,12 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "accounts").select(*USER_COLUMNS)
 
 
-def users_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct full rows in id order, then without the password column."""
-    return (_accounts(spark, folder).distinct()
+def users_list(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Distinct full rows in id order, then without the password column.
+
+    ``location`` names a stored users table to list instead, once a job has written one.
+    """
+    return (current_table(spark, folder, "accounts", location, USERS).distinct()
             .orderBy(F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first(),
                      F.col("role").asc_nulls_first())
             .select("id", "name", "role"))

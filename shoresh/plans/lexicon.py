@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoresh.operators import hierarchy
-from shoresh.schemas import ROOT_COLUMNS
+from shoresh.schemas import ROOT_COLUMNS, ROOTS
+from shoresh.sources.json_table import current_table
 from shoresh.sources.tables import read_table
 
 #: Default node whose children a parent browse lists: the first letter, as for prefixes.
@@ -20,9 +21,12 @@ def letters_list(spark: SparkSession, folder: str, column: str | None = "letter"
 
 
 def roots_list(spark: SparkSession, folder: str, column: str | None = "root",
-               direction: str | None = "ASC") -> DataFrame:
-    """Every root with its number of direct children, sorted at run time."""
-    return hierarchy.list_roots(read_table(spark, folder, "roots"), column, direction)
+               direction: str | None = "ASC", location: str | None = None) -> DataFrame:
+    """Every root with its number of direct children, sorted at run time.
+
+    ``location`` names a stored roots table to list instead, once a job has written one.
+    """
+    return hierarchy.list_roots(current_table(spark, folder, "roots", location, ROOTS), column, direction)
 
 
 def roots_by_prefix(spark: SparkSession, folder: str, prefix: str = "א", column: str | None = "root",

@@ -147,7 +147,8 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     roots = (read_table(spark, folder, "roots").groupBy(F.col("root").alias("_key"))
              .agg(F.count(F.lit(1)).alias("_n")).withColumn("_route", F.lit(ROOT_READ)))
     keys = letters.unionByName(roots)
-    joined = requests.join(keys, (F.col("route") == F.col("_route")) & (F.col("target") == F.col("_key")), "left")
+    joined = requests.join(keys, (F.col("route") == F.col("_route")) & (F.col("target") == F.col("_key"))
+                           & (F.xxhash64("target") == F.xxhash64("_key")), "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
     missed = joined.where(F.when(F.col("route") == LETTER_READ, n == 0).otherwise(n != 1))
     per_user = missed.groupBy("route", "target", "username").agg(F.count(F.lit(1)).alias("_c"))

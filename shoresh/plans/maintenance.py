@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from shoresh.operators import keyed, quality
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
 from shoresh.session import checkpoint_dir, scratch_path
-from shoresh.sources.json_table import JsonTable
+from shoresh.sources.json_table import JsonTable, current_table
 from shoresh.sources.raw_json import parse_letters
 from shoresh.sources.tables import read_table
 
@@ -35,12 +35,12 @@ def _quarantine(spark: SparkSession, store: JsonTable, rejected: DataFrame) -> N
     JsonTable(spark, store.location + "_quarantine", rejected.schema).replace(rejected)
 
 
-def _accounts(spark, folder):
-    return read_table(spark, folder, "accounts").select(*USER_COLUMNS)
+def _accounts(spark, folder, location=None):
+    return current_table(spark, folder, "accounts", location, USERS)
 
 
-def _roots(spark, folder):
-    return read_table(spark, folder, "roots").select(*ROOT_COLUMNS)
+def _roots(spark, folder, location=None):
+    return current_table(spark, folder, "roots", location, ROOTS)
 
 
 def _account_changes(spark, folder):
@@ -67,7 +67,7 @@ def valid_root_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def users_insert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Distinct stored users plus every complete create; id -1 takes the next ids by seq."""
-    stored = _accounts(spark, folder)
+    stored = _accounts(spark, folder, location)
     creates = (_account_changes(spark, folder)
                .where((F.col("op") == keyed.CREATE) & F.col("id").isNotNull() & F.col("name").isNotNull()
                       & F.col("password").isNotNull() & F.col("role").isNotNull())
@@ -84,7 +84,7 @@ def users_upsert(spark: SparkSession, folder: str, location: str | None = None)
                .where((F.col("op") == keyed.UPDATE) & F.col("id").isNotNull() & (F.col("id") != keyed.NEW_ID)
                       & F.col("name").isNotNull() & F.col("password").isNotNull() & F.col("role").isNotNull()))
     latest = keyed.latest_per_key(updates, "id", USER_COLUMNS)
-    result = keyed.upsert(_accounts(spark, folder), latest, "id", USER_COLUMNS)
+    result = keyed.upsert(_accounts(spark, folder, location), latest, "id", USER_COLUMNS)
     return table(spark, location, "users", USERS).replace(result)
 
 
@@ -95,7 +95,7 @@ def _deleted_ids(spark, folder):
 
 def users_delete(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every row of each deleted id removed; NULL ids and duplicates of other rows stay."""
-    result = keyed.delete_keys(_accounts(spark, folder), _deleted_ids(spark, folder), "id")
+    result = keyed.delete_keys(_accounts(spark, folder, location), _deleted_ids(spark, folder), "id")
     return table(spark, location, "users", USERS).replace(result)
 
 
@@ -106,7 +106,7 @@ def users_delete_legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_account_changes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The whole user change log applied in seq order, written in one write."""
-    stored = _accounts(spark, folder)
+    stored = _accounts(spark, folder, location)
     valid, rejected = valid_account_changes(_account_changes(spark, folder))
     explicit, generated = keyed.split_new_ids(valid.select("seq", "op", *USER_COLUMNS), stored)
     store = table(spark, location, "users", USERS)
@@ -128,8 +128,8 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
     changes = _account_changes(spark, folder)
     valid, _ = valid_account_changes(changes)
     commit = store.latest()
-    if commit is None:
-        stored = _accounts(spark, folder)
+    if commit is None or "first_id" not in commit["meta"]:
+        stored = _accounts(spark, folder, location)
         start_id = keyed.next_id_value(stored, valid)
         first = spark.range(1).select(start_id.alias("s")).first()["s"]
         last_seq, distinct_first, current = None, True, stored
@@ -145,7 +145,7 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
     bounds_row = pending.agg(F.max("seq").alias("top"),
                              F.percentile_approx("seq", fractions, 10000).alias("cuts")).first()
     if bounds_row["top"] is None:
-        return store.read()
+        return store.replace(current.distinct()) if distinct_first else store.read()
     cuts = sorted({c for c in (bounds_row["cuts"] or []) if c < bounds_row["top"]}) + [bounds_row["top"]]
     low = last_seq
     for n, high in enumerate(cuts):
@@ -165,7 +165,7 @@ def users_dedupe_rewrite(spark: SparkSession, folder: str, location: str | None
     """Store the distinct full user rows; running it again changes nothing."""
     store = table(spark, location, "users", USERS)
     if store.latest() is None:
-        store.replace(_accounts(spark, folder))
+        store.replace(_accounts(spark, folder, location))
     return store.replace(store.read().distinct())
 
 
@@ -232,21 +232,21 @@ def letters_insert(spark: SparkSession, folder: str, location: str | None = None
 def roots_insert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every roots row plus every create; keys, parents and spelling are not checked."""
     new = _root_changes(spark, folder).where(F.col("op") == keyed.CREATE).select(*ROOT_COLUMNS)
-    return table(spark, location, "roots", ROOTS).replace(_roots(spark, folder).unionByName(new))
+    return table(spark, location, "roots", ROOTS).replace(_roots(spark, folder, location).unionByName(new))
 
 
 def roots_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each updated key replaced by its latest update, inserted when not stored."""
     updates = _root_changes(spark, folder).where(F.col("op") == keyed.UPDATE)
     latest = keyed.latest_per_key(updates, "root", ROOT_COLUMNS)
-    result = keyed.upsert(_roots(spark, folder), latest, "root", ROOT_COLUMNS)
+    result = keyed.upsert(_roots(spark, folder, location), latest, "root", ROOT_COLUMNS)
     return table(spark, location, "roots", ROOTS).replace(result)
 
 
 def roots_delete(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Roots removed by key; their children stay and become orphans."""
     keys = _root_changes(spark, folder).where(F.col("op") == keyed.DELETE).select("root")
-    result = keyed.delete_keys(_roots(spark, folder), keys, "root")
+    result = keyed.delete_keys(_roots(spark, folder, location), keys, "root")
     return table(spark, location, "roots", ROOTS).replace(result)
 
 
@@ -256,7 +256,7 @@ def apply_root_changes(spark: SparkSession, folder: str, location: str | None =
     store = table(spark, location, "roots", ROOTS)
     _quarantine(spark, store, rejected)
     changes = valid.select("seq", "op", *ROOT_COLUMNS)
-    return store.replace(keyed.apply_changes(_roots(spark, folder), changes, "root", ROOT_COLUMNS))
+    return store.replace(keyed.apply_changes(_roots(spark, folder, location), changes, "root", ROOT_COLUMNS))
 
 
 # Oracle SQL (DuckDB dialect) stating what the jobs above return.

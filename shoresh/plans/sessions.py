@@ -22,7 +22,7 @@ VIEWS = {"letters": "letters", "roots": "roots", "users": "accounts"}
 #: Letters with the number of roots directly under them.
 DEFAULT_QUERY = """
 SELECT l.letter, l.name, count(r.root) AS root_count
-FROM letters l LEFT JOIN roots r ON r.parent = l.letter
+FROM (SELECT DISTINCT * FROM letters) l LEFT JOIN roots r ON r.parent = l.letter
 GROUP BY l.letter, l.name
 """
 

@@ -17,7 +17,7 @@ from shoresh.session import scratch_path
 from shoresh.sources.json_table import JsonTable
 from shoresh.sources.tables import read_table
 from shoresh.streaming import audits, changes, ingest, windows
-from shoresh.streaming.runner import log_stream, open_windows, run, to_files
+from shoresh.streaming.runner import log_stream, run, to_files
 
 
 def _paths(spark: SparkSession, location: str | None, name: str) -> tuple[str, str]:
@@ -65,31 +65,19 @@ def login_attempts_dedup_ingest_stream(spark: SparkSession, folder: str, locatio
     return _land(spark, ingest.login_attempts_deduplicated(stream), location, "login_attempts")
 
 
-def _windowed(spark: SparkSession, rows: DataFrame, location: str | None, name: str) -> DataFrame:
-    """Emitted windows plus, the input being drained, the windows still open in state."""
-    output, checkpoint = _paths(spark, location, name)
-    run(to_files(rows, output, checkpoint))
-    emitted = spark.read.schema(rows.schema).parquet(output)
-    still_open = open_windows(spark, checkpoint)
-    if still_open is None:
-        return emitted
-    return emitted.unionByName(still_open.select(*emitted.columns))
-
-
 def failed_logins_windowed_stream(spark: SparkSession, folder: str, location: str | None = None,
                                   files_per_trigger: int | None = None) -> DataFrame:
     """Failed logins per user name in ten-minute windows; late rows dropped."""
     stream = log_stream(spark, folder, "login_attempts", files_per_trigger)
-    rows = windows.failed_login_windows(stream, _accounts(spark, folder))
-    return windows.failed_login_table(_windowed(spark, rows, location, "failed_logins"))
+    rows = windows.failed_login_rows(stream, _accounts(spark, folder))
+    return windows.failed_login_table(_land(spark, rows, location, "failed_logins"))
 
 
 def browse_traffic_windowed_stream(spark: SparkSession, folder: str, location: str | None = None,
                                    files_per_trigger: int | None = None) -> DataFrame:
     """Page requests per route and hour, with readers and anonymous requests; late rows dropped."""
     stream = log_stream(spark, folder, "browse_requests", files_per_trigger)
-    rows = windows.traffic_windows(stream)
-    return windows.traffic_table(_windowed(spark, rows, location, "browse_traffic"))
+    return windows.traffic_table(_land(spark, windows.traffic_rows(stream), location, "browse_traffic"))
 
 
 def account_changes_stream_apply(spark: SparkSession, folder: str, location: str | None = None,

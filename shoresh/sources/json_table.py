@@ -5,8 +5,9 @@ Layout under ``location``::
     _versions/<n>-<attempt>/part-*.json   rows written by one attempt at version n
     _commits/<n>.json                     commit marker of version n: its folder and metadata
 
-A replacement first writes every row of the new version, then creates its commit marker
-with a create-only call, so two writers cannot both commit version n. Readers take the
+A replacement first writes every row of the new version, then its commit marker under another name,
+and renames it into place unless that name is taken, so a marker appears whole or not at
+all and two writers cannot both commit version n. Readers take the
 highest committed version. A job may therefore read the table it replaces: its plan reads
 version n while version n + 1 is written. A failed or interrupted write leaves only an
 uncommitted folder behind and the old version stays the readable table; a retry writes a
@@ -18,9 +19,16 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoresh.sources.tables import read_table
+
+
+#: Times keep their microseconds.
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed the version this writer was about to commit."""
@@ -72,7 +80,7 @@ class JsonTable:
         commit = self.latest()
         if commit is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).json(commit["path"])
+        return self.spark.read.schema(self.schema).options(**TIMES).json(commit["path"])
 
     def replace(self, df: DataFrame, meta: dict | None = None,
                 expected_version: int | None = None) -> DataFrame:
@@ -88,20 +96,41 @@ class JsonTable:
         version = current + 1
         path = self.version_path(version, uuid.uuid4().hex)
         (df.select(*self.schema.fieldNames())
-           .write.mode("errorifexists").option("ignoreNullFields", "true")
+           .write.mode("errorifexists").option("ignoreNullFields", "true").options(**TIMES)
            .json(path))
         marker = {"version": version, "path": path, "meta": meta or {}}
-        fs = self._fs()
-        try:
-            stream = fs.create(self._path(f"_commits/{version:08d}.json"), False)
-        except Exception as exc:  # the marker exists: a concurrent writer won
-            raise CommitConflict(f"{self.location}: version {version} already committed") from exc
+        draft = self._path(f"_commits/draft-{uuid.uuid4().hex}")
+        stream = self._fs().create(draft, False)
         try:
             stream.write(bytearray(json.dumps(marker).encode("utf-8")))
         finally:
             stream.close()
+        self._publish(draft, version)
         return self.read()
 
+    def _publish(self, draft, version: int) -> None:
+        """Rename a finished marker into place; refuses to replace another writer's."""
+        jvm = self.spark._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.getFileSystem(
+            self.spark._jsc.hadoopConfiguration()).getUri(), self.spark._jsc.hadoopConfiguration())
+        rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        plain = self.spark.sparkContext._gateway.new_array(rename, 1)
+        plain[0] = rename.NONE
+        try:
+            files.rename(draft, self._path(f"_commits/{version:08d}.json"), plain)
+        except Py4JJavaError as exc:
+            if exc.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            raise CommitConflict(f"{self.location}: version {version} already committed") from exc
+
     def version(self) -> int:
         commit = self.latest()
         return commit["version"] if commit else 0
+
+
+def current_table(spark: SparkSession, folder: str, name: str, location: str | None, schema: StructType) -> DataFrame:
+    """The version stored at ``location`` if there is one, else table ``name`` in ``folder``."""
+    stored = JsonTable(spark, location, schema) if location else None
+    if stored is not None and stored.latest() is not None:
+        return stored.read()
+    return read_table(spark, folder, name).select(*schema.fieldNames())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.functions.json import (INTEGER_TYPES, field, is_array, is_object, json_type,
-                                    long_field, object_elements, strict_json, string_field)
+                                    long_field, accept_repeated_keys, object_elements, strict_json, string_field)
 from shoresh.schemas import LETTER_COLUMNS, ROOT_COLUMNS
 
 USER_KEYS = ("id", "name", "password", "role")
@@ -27,6 +27,7 @@ def _blank(text: Column) -> Column:
 
 
 def _parsed_lines(lines: DataFrame, text: str) -> DataFrame:
+    accept_repeated_keys(lines.sparkSession)
     return lines.withColumn("_doc", strict_json(F.col(text))).withColumn("_blank", _blank(F.col(text)))
 
 
@@ -51,15 +52,6 @@ def split_user_lines(classified: DataFrame, text: str = "line") -> tuple[DataFra
     return records, quarantine
 
 
-def parse_user_lines(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Split raw user lines into records (one per JSON object line) and a quarantine.
-
-    Blank lines are skipped; a line that is not one JSON object goes to the quarantine with
-    its other columns (file name and line number). Lines written twice stay twice.
-    """
-    return split_user_lines(classify_user_lines(lines, text), text)
-
-
 def user_line_reasons(lines: DataFrame, text: str = "line") -> DataFrame:
     """Every line that is not a clean user record, with the sorted reasons that apply."""
     # Keys and member types are computed once per line into columns, then only referenced.
@@ -102,6 +94,7 @@ def parse_documents(files: DataFrame, fields: Sequence[str], body: str = "body",
 
     A body that is not exactly one JSON array or object is quarantined whole.
     """
+    accept_repeated_keys(files.sparkSession)
     parsed = files.withColumn("_doc", strict_json(F.col(body)))
     doc = F.col("_doc")
     accepted = F.coalesce(is_object(doc) | is_array(doc), F.lit(False))

@@ -11,16 +11,17 @@ def log_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: i
                schema=None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` as they arrive.
 
-    The table is ``<name>.parquet`` plus any ``<name>-<part>.parquet`` files that land
-    later. The schema is fixed from the files present at start unless given.
+    The table is ``<name>.parquet``, a file or a folder of part files, plus any
+    ``<name>-<part>.parquet`` that land later. The schema is fixed from what is present at
+    start unless given.
     """
-    glob = f"{{{name}.parquet,{name}-*.parquet}}"
+    paths = f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+        schema = spark.read.parquet(paths).schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def to_files(df: DataFrame, output: str, checkpoint: str, mode: str = "append",
@@ -52,20 +53,3 @@ def event_time(column: str) -> F.Column:
 def wall_clock(instant: F.Column) -> F.Column:
     """The UTC wall clock of a zoned timestamp, as ``timestamp_ntz``."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Groups still held in the aggregation state of a windowed query, as key and value columns.
-
-    After a bounded replay has read its whole input, these windows can no longer change,
-    even though the watermark never passed them.
-    """
-    try:
-        meta = (spark.read.format("state-metadata").load(checkpoint)
-                .where(F.col("operatorName") == "stateStoreSave").select("operatorId").collect())
-    except Exception:
-        return None
-    if not meta:
-        return None
-    state = spark.read.format("statestore").option("operatorId", meta[0]["operatorId"]).load(checkpoint)
-    return state.select("key.*", "value.*")

@@ -1,10 +1,9 @@
 """Event-time windows over the logs, with late rows dropped by an exact per-row rule.
 
-A row counts only when it was logged at most ``lateness`` after its window's end. That rule
-is applied as a filter. The watermark sits on event time ``ts`` with a delay of lateness
-plus one window length: while a row can still count, its window is open and its ``ts`` is
-above the watermark, so Spark never drops a row the rule keeps. A window is emitted once
-the watermark passes its end, and by then every later-logged row is too late to count.
+A row counts only when it was logged at most ``lateness`` after its window's end. The rule
+looks at the row alone, so the streams keep no state: they land the rows that count, each with
+its window, and the counts are taken when the landed table is read. The result is the same in
+whatever order and however many at a time the log files arrive.
 """
 
 from __future__ import annotations
@@ -16,37 +15,23 @@ from shoresh.operators import access
 from shoresh.streaming.runner import event_time, wall_clock
 
 
-def _windowed(df: DataFrame, size_minutes: int, lateness_minutes: int) -> DataFrame:
-    delay = f"{size_minutes + lateness_minutes} minutes"
-    ev = df.withColumn("_ev", event_time("ts")).withWatermark("_ev", delay)
-    return ev
+def _counted(log: DataFrame, size_minutes: int, lateness_minutes: int) -> DataFrame:
+    """The rows that count, with their ``window``."""
+    window = F.window(event_time("ts"), f"{size_minutes} minutes")
+    in_time = event_time("logged_at") <= F.col("window.end") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")
+    return log.withColumn("window", window).where(in_time)
 
 
-def _counted_in_time(window: Column, lateness_minutes: int) -> Column:
-    return event_time("logged_at") <= window.getField("end") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")
+def failed_login_rows(attempts: DataFrame, accounts: DataFrame, size_minutes: int = 10,
+                      lateness_minutes: int = 60) -> DataFrame:
+    """Failed logins with their tumbling window; an attempt logged twice is still there twice."""
+    labelled = access.credential_status(_counted(attempts, size_minutes, lateness_minutes), accounts, distinct=False)
+    return labelled.where(F.col("status") != access.OK).select("attempt_id", "username", "window")
 
 
-def failed_login_windows(attempts: DataFrame, accounts: DataFrame, size_minutes: int = 10,
-                         lateness_minutes: int = 60) -> DataFrame:
-    """Failed logins per user name (NULL one group) and tumbling window, each attempt once."""
-    ev = _windowed(attempts, size_minutes, lateness_minutes).dropDuplicates(["attempt_id", "_ev"])
-    labelled = access.credential_status(ev, accounts, distinct=False)
-    window = F.window("_ev", f"{size_minutes} minutes")
-    failed = (labelled.where(F.col("status") != access.OK).withColumn("window", window)
-              .where(_counted_in_time(F.col("window"), lateness_minutes)))
-    return failed.groupBy("username", "window").agg(F.count(F.lit(1)).alias("count"))
-
-
-def traffic_windows(requests: DataFrame, size_minutes: int = 60, lateness_minutes: int = 60) -> DataFrame:
-    """Page requests per route, window and user name; rolled up per route and window later.
-
-    Keeping the user name in the streaming key lets the roll-up count distinct readers
-    exactly without a distinct aggregate in the stream.
-    """
-    ev = _windowed(requests, size_minutes, lateness_minutes)
-    window = F.window("_ev", f"{size_minutes} minutes")
-    counted = ev.withColumn("window", window).where(_counted_in_time(F.col("window"), lateness_minutes))
-    return counted.groupBy("route", "window", "username").agg(F.count(F.lit(1)).alias("count"))
+def traffic_rows(requests: DataFrame, size_minutes: int = 60, lateness_minutes: int = 60) -> DataFrame:
+    """Page requests with their window."""
+    return _counted(requests, size_minutes, lateness_minutes).select("route", "username", "window")
 
 
 def window_columns(df: DataFrame) -> list[Column]:
@@ -56,13 +41,15 @@ def window_columns(df: DataFrame) -> list[Column]:
 
 
 def failed_login_table(rows: DataFrame) -> DataFrame:
-    """Output columns of the failed-login windows."""
-    return rows.select("username", *window_columns(rows), F.col("count").alias("n_failed"))
+    """Failed logins per user name (NULL one group) and window, each attempt once."""
+    counts = rows.distinct().groupBy("username", "window").agg(F.count(F.lit(1)).alias("n_failed"))
+    return counts.select("username", *window_columns(counts), "n_failed")
 
 
 def traffic_table(rows: DataFrame) -> DataFrame:
-    """Roll per-user window counts up to route and window."""
-    rolled = rows.groupBy("route", "window").agg(
+    """Requests, distinct readers and anonymous requests per route and window."""
+    per_reader = rows.groupBy("route", "window", "username").agg(F.count(F.lit(1)).alias("count"))
+    rolled = per_reader.groupBy("route", "window").agg(
         F.sum("count").alias("n_requests"),
         F.count("username").alias("n_readers"),
         F.coalesce(F.sum(F.when(F.col("username").isNull(), F.col("count"))), F.lit(0)).alias("n_anonymous"))
