@@ -85,7 +85,7 @@ def packed_matrices(docs: DataFrame, tokenizer: str, capacity: int = LENGTH) ->
         merges = Merges(tokenizer)
         for part in text_slices(batches, limit=BUFFER_BYTES):
             pieces = []
-            for piece in text_slices(iter([part]), limit=BUFFER_BYTES // 8):
+            for piece in text_slices(iter([part]), limit=BUFFER_BYTES // 4):
                 for doc, ids in zip(piece.column("doc_id").to_pylist(), encode_texts(merges, strings(piece.column("text")))):
                     ids = np.append(ids, END).astype("<u4")
                     pieces += [(doc, at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
