@@ -7,8 +7,8 @@ shared shingles; each document's choice is the one with the least estimated cost
 share enough are compared in full.
 
 Equal sets are one node throughout. Large groups of near copies are linked to a few members
-first; after that, only pairs between different components are looked at, so a group never
-turns into all of its pairs.
+first, then to others in further rounds for as long as that joins components. After that, only
+pairs between different components are looked at, so a group never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoresh.llm.components import connected_components
@@ -40,9 +40,14 @@ COMPARE, CHANCE = 8, 0.25
 BUCKET = 1 << 19
 #: Group members that all others are compared with first.
 PIVOTS = 3
+#: Members that those still outside are compared with in each further round.
+DRAWN = 8
 #: Places in the bit map of wanted sets.
 ASKED = 1 << 22
 
+#: Columns that describe a node in the search between components.
+MEMBER = ("node", "n", "rest", "own", "all_rare", "component")
+
 CLASS_BITS = ~np.uint64(7)
 
 
@@ -90,15 +95,25 @@ def add_up(summary: DataFrame) -> np.ndarray:
     return np.concatenate([parts.get(i, np.zeros(COUNTERS // PARTS, np.uint32)) for i in range(PARTS)])
 
 
+def commonness(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """How many sets have each shingle, as far as that stands out in ``sketch``; 0 for uncommon ones."""
+    # A counter adds up unrelated shingles; only what stands out from that is known to be common.
+    usual = max(1.0, sketch.mean())
+    return np.maximum(sketch[(hashes % np.uint64(COUNTERS)).astype(np.int64)] - usual - 3 * usual**0.5, 0)
+
+
+def order_groups(common: np.ndarray) -> np.ndarray:
+    """First part of the order of shingles; uncommon ones are in group 0."""
+    return np.log2(1 + common).astype(np.int64)
+
+
 def prefixes(hashes: np.ndarray, counts: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of all prefix shingles in ``hashes`` sorted anew, their numbers, and each set's need.
 
     Returns the shingles in prefix order first.
     """
-    # A counter adds up unrelated shingles; only what stands out from that is known to be common.
-    usual = max(1.0, sketch.mean())
-    common = np.maximum(sketch[(hashes % np.uint64(COUNTERS)).astype(np.int64)] - usual - 3 * usual**0.5, 0)
-    group = np.log2(1 + common).astype(np.int64)
+    common = commonness(hashes, sketch)
+    group = order_groups(common)
     of = np.repeat(np.arange(len(counts)), counts)
     order = np.lexsort((hashes, group, of))
     hashes, common = hashes[order], common[order]
@@ -150,8 +165,12 @@ def exchange(docs: DataFrame, sketch, buckets: int) -> DataFrame:
     return docs.mapInArrow(send, "bucket long, shingles binary, nodes binary")
 
 
-def meet(packed: DataFrame) -> DataFrame:
-    """Prefix shingles that several nodes share: shingle, node and the group's ``PIVOTS`` pivots."""
+def meet(packed: DataFrame, sketch) -> DataFrame:
+    """Prefix shingles that several nodes share: shingle, node and the group's ``PIVOTS`` pivots.
+
+    ``common`` tells whether the shingle is a common one. One of a node's rows in a bucket has the
+    number of its uncommon prefix shingles there that no other node's prefix has, as ``own``.
+    """
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["shingles"]])
@@ -164,8 +183,13 @@ def meet(packed: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
         sizes = np.diff(np.append(starts, len(shingles)))
         shared = np.repeat(sizes > 1, sizes)
+        single = nodes[~shared][order_groups(commonness(shingles[~shared], sketch.value)) == 0]
         shingles, nodes, sizes = shingles[shared], nodes[shared], sizes[sizes > 1]
-        out = {"shingle": shingles.view(np.int64), "node": nodes.view(np.int64)}
+        out = {"shingle": shingles.view(np.int64), "node": nodes.view(np.int64),
+               "common": order_groups(commonness(shingles, sketch.value)) > 0, "own": np.zeros(len(nodes), np.int64)}
+        present, at = np.unique(nodes, return_index=True)
+        single = np.sort(single)
+        out["own"][at] = np.searchsorted(single, present, "right") - np.searchsorted(single, present)
         # A copy with few changes of its own meets the most others, so it makes the best pivot.
         _, of = np.unique(nodes, return_inverse=True)
         met = np.bincount(of, np.repeat(sizes, sizes))[of].astype(np.uint64) if len(nodes) else nodes
@@ -178,7 +202,7 @@ def meet(packed: DataFrame) -> DataFrame:
         return pd.DataFrame(out)
 
     pivots = ", ".join(f"pivot{k} long" for k in range(PIVOTS))
-    return packed.groupBy("bucket").applyInPandas(match, f"shingle long, node long, {pivots}")
+    return packed.groupBy("bucket").applyInPandas(match, f"shingle long, node long, common boolean, own long, {pivots}")
 
 
 def enough_shared(pairs: DataFrame) -> DataFrame:
@@ -187,13 +211,18 @@ def enough_shared(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("count") >= F.least(F.get(needs, F.expr("int(a & 7)")), F.get(needs, F.expr("int(b & 7)"))))
 
 
-def read_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The shingle sets of all nodes in ``pairs``: signature, n and shingles.
+def read_sets(docs: DataFrame, pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+    """``sets`` with those of all nodes in ``pairs`` added: signature, n and shingles.
 
-    The texts are read again where they lie. A bit map of fixed size tells most of the sets that
-    nobody asks for, so that few are moved; the join then leaves exactly the right ones.
+    The texts are read again where they lie, unless ``sets`` has all. A bit map of fixed size tells
+    most of the sets that nobody asks for, so that few are moved; the join then leaves exactly the
+    right ones.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.expr("node & -8").alias("signature")).distinct()
+    if sets is not None:
+        wanted = stored(wanted.join(sets, "signature", "left_anti"), "wanted")
+        if wanted.isEmpty():
+            return sets
     places = wanted.select(F.expr(f"pmod(shiftright(signature, 3), {ASKED})").cast("int").alias("place")).distinct().toPandas()
     asked = np.zeros(ASKED, bool)
     asked[places["place"].to_numpy()] = True
@@ -214,11 +243,12 @@ def read_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 ["signature", "n", "shingles"])
 
     found = docs.select("text").mapInArrow(read, "signature long, n long, shingles binary")
-    return found.join(wanted, "signature", "left_semi").dropDuplicates(["signature"])
+    found = stored(found.join(wanted, "signature", "left_semi").dropDuplicates(["signature"]), "sets")
+    return found if sets is None else sets.unionByName(found)
 
 
-def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar."""
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``sets`` are similar."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -229,7 +259,6 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             out.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
         return pd.Series(out, dtype=bool)
 
-    sets = stored(read_sets(docs, pairs), "sets")
     left = sets.select(F.col("signature").alias("of_a"), F.col("shingles").alias("left"), F.col("n").alias("n_left"))
     right = sets.select(F.col("signature").alias("of_b"), F.col("shingles").alias("right"), F.col("n").alias("n_right"))
     pairs = pairs.select("a", "b", F.expr("a & -8").alias("of_a"), F.expr("b & -8").alias("of_b"))
@@ -239,6 +268,59 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return sized.join(left, "of_a").join(right, "of_b").where(alike("left", "right")).select("a", "b")
 
 
+def members_of(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each node of ``shared``: n, rest, own and all_rare.
+
+    ``rest`` counts the shingles behind the prefix, ``own`` the uncommon ones that no other prefix
+    has. With ``all_rare``, the prefix reaches common shingles, so it has all uncommon ones of the set.
+    """
+    needs = F.array(*[F.lit(int(n)) for n in NEEDS])
+    rest = F.greatest(F.ceil(F.col("n") * SIMILAR / 100) - F.get(needs, F.expr("int(node & 7)")), F.lit(0))
+    return shared.groupBy("node").agg(F.sum("own").alias("own"), F.max("common").alias("all_rare")).withColumn(
+        "signature", F.expr("node & -8")).join(sizes, "signature").select("node", "n", rest.alias("rest"), "own", "all_rare")
+
+
+def same_shingle() -> Column:
+    """Joins on ``shingle`` and ``same``; the hash keeps the join's own shuffle, which Spark can split."""
+    return (F.col("shingle") == F.col("same")) & (F.hash("shingle") == F.hash("same"))
+
+
+def between_components(shared: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """Shingles of ``shared`` (shingle, node) that lie in several components.
+
+    Adds what ``members`` has, the node's component and the one that most of the shingle's nodes are in.
+    """
+    placed = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = shared.select("shingle", "node").join(placed, "node")
+    main = placed.groupBy("shingle", "component").count().groupBy(F.col("shingle").alias("same")).agg(
+        F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
+    return placed.join(main, same_shingle()).drop("same", "components")
+
+
+def possible_pairs(nodes: DataFrame, others: DataFrame, either_way: Column) -> DataFrame:
+    """Pairs (a, b) of different components that share enough prefix shingles to be similar.
+
+    Where a set has all its uncommon shingles in its prefix, it lacks the other's own ones. Similar
+    sets have few such differences, so many pairs end in the join.
+    """
+    others = others.select(F.col("shingle").alias("same"), *[F.col(c).alias(f"other_{c}") for c in MEMBER])
+    both = F.col("n") + F.col("other_n")
+    differences = F.when(F.col("other_all_rare"), F.col("own")).otherwise(0) + F.when(F.col("all_rare"), F.col("other_own")).otherwise(0)
+    met = nodes.join(others, same_shingle() & (F.col("component") != F.col("other_component")) & either_way & (
+        differences * (100 + SIMILAR) <= both * (100 - SIMILAR)))
+    # All that two sets share is in both prefixes, or behind the one that ends first.
+    counted = met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), both.alias("both"),
+                         F.greatest("rest", "other_rest").alias("rest")).groupBy("a", "b", "both", "rest").count()
+    return enough_shared(counted).where((F.col("count") + F.col("rest")) * (100 + SIMILAR) >= F.col("both") * SIMILAR).select("a", "b")
+
+
+def draw_pivots(open_: DataFrame, turn: int) -> DataFrame:
+    """For each shingle some of its nodes with the fewest shingles of their own: they are similar to the most others."""
+    best = F.struct(F.col("own") / F.col("n"), "node")
+    return open_.groupBy("shingle", F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(DRAWN)).alias("draw")).agg(
+        *[F.min_by(c, best).alias(c) for c in MEMBER])
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -253,26 +335,30 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sketch = add_up(summary)
     rows = summary.where("part IS NULL").select("doc_id", "n", "signature")
     total = int(sketch.sum(dtype=np.int64))
-    shared = stored(meet(exchange(docs, spark.sparkContext.broadcast(sketch), max(1, total // 3 // BUCKET + 1))), "shared")
+    counted = spark.sparkContext.broadcast(sketch)
+    shared = stored(meet(exchange(docs, counted, max(1, total // 3 // BUCKET + 1)), counted), "shared")
     stars = [enough_shared(shared.where(f"node <> pivot{k}").groupBy(F.col("node").alias("a"), F.col(f"pivot{k}").alias("b")).count())
              .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) for k in range(PIVOTS)]
     first = stored(stars[0].unionByName(stars[1]).unionByName(stars[2]).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "stars")
-    links = stored(similar(first, docs), "links")
-    known = connected_components(links)
-
-    placed = shared.join(known, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(placed.join(mixed.select("shingle"), "shingle"), "open")
-    groups = open_.select("shingle", "component").distinct()
-    crossing = groups.withColumnRenamed("component", "left").join(
-        groups.withColumnRenamed("component", "right"), "shingle").where("left < right")
-    pairs = enough_shared(
-        crossing.join(open_.select("shingle", F.col("component").alias("left"), F.col("node").alias("a")), ["shingle", "left"])
-        .join(open_.select("shingle", F.col("component").alias("right"), F.col("node").alias("b")), ["shingle", "right"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a", "b").count())
-    pairs = stored(pairs.select("a", "b").join(first, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(stored(similar(pairs, docs), "more-links"))
+    sets = read_sets(docs, first)
+    tried, links = first, stored(similar(first, sets), "links")
+    members = stored(members_of(shared, rows.select("signature", "n").distinct()), "members")
+    open_, turn = stored(between_components(shared, members, links), "open"), 0
+    outside, before = open_.where("component <> main"), float("inf")
+    # Further rounds pay while they bring many nodes into the main components.
+    while (left := outside.count()) < 0.8 * before:
+        before, turn = left, turn + 1
+        pairs = stored(possible_pairs(outside, draw_pivots(open_, turn), F.lit(True)).join(tried, ["a", "b"], "left_anti"), "pairs")
+        sets, tried = read_sets(docs, pairs, sets), tried.unionByName(pairs)
+        links = links.unionByName(stored(similar(pairs, sets), "links"))
+        open_ = stored(between_components(open_, members, links), "open")
+        outside = open_.where("component <> main")
+
+    # Of two nodes outside, one looks for the other.
+    once = (F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other_node"))
+    pairs = stored(possible_pairs(outside, open_, once).join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(stored(similar(pairs, read_sets(docs, pairs, sets)), "links"))
 
     component = connected_components(links).select(F.expr("node & -8").alias("signature"), "component")
     joined = rows.join(component, "signature", "left").withColumn(
