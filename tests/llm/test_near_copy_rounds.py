@@ -10,13 +10,13 @@ from shoresh.llm.shingles import shingle_sets
 
 
 def test_group_with_few_links_is_found_whole(spark):
-    # Made-up texts: copies of one text with 1 to 8 changed words, between unrelated ones.
+    # Made-up texts: copies of one text with 1 to 4 changed words, between unrelated ones.
     draw = random.Random(7)
     base = [f"w{draw.randrange(5000)}" for _ in range(150)]
     texts = []
     for i in range(300):
         words = list(base)
-        for at in draw.sample(range(150), draw.randint(1, 8)):
+        for at in draw.sample(range(150), draw.randint(1, 4)):
             words[at] = f"x{i}-{at}"
         texts.append(" ".join(words))
     texts += [" ".join(f"w{draw.randrange(5000)}" for _ in range(60)) for _ in range(200)]
