@@ -37,7 +37,7 @@ NEEDS = np.array([1, 2, 4, 8, 16, 32, 64, 96])
 #: uncommon shingle meets on average.
 COMPARE, CHANCE = 8, 0.25
 #: Prefix shingles in a bucket, and in what a task sends at once.
-BUCKET = 1 << 19
+BUCKET, SENT = 1 << 17, 1 << 19
 #: Group members that all others are compared with first.
 PIVOTS = 3
 #: Members that those still outside are compared with in each further round.
@@ -157,7 +157,7 @@ def exchange(docs: DataFrame, sketch, buckets: int) -> DataFrame:
             first = first[counts[first] > 0]
             starts = np.cumsum(counts) - counts
             held.append((ordered[ragged_index(starts[first], lengths[first])], np.repeat(nodes[first], lengths[first])))
-            if sum(len(s) for s, _ in held) > 2 * BUCKET:
+            if sum(len(s) for s, _ in held) > SENT:
                 yield packed()
         if held:
             yield packed()
