@@ -38,6 +38,8 @@ NEEDS = np.array([1, 2, 4, 8, 16, 32, 64, 96])
 COMPARE, CHANCE = 8, 0.25
 #: Prefix shingles in a bucket, and in what a task sends at once.
 BUCKET, SENT = 1 << 17, 1 << 19
+#: Bytes of text whose shingles are in a task's memory at once.
+SLICE = 1 << 18
 #: Group members that all others are compared with first.
 PIVOTS = 3
 #: Members that those still outside are compared with in each further round.
@@ -68,9 +70,9 @@ def summarise(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.uint32)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE):
             hashes, counts = shingle_sets(part.column("text"))
-            seen += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+            np.add.at(seen, (hashes % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts), pa.array(set_signatures(hashes, counts).view(np.int64)),
                  pa.nulls(len(counts), pa.int32()), pa.nulls(len(counts), pa.binary())], names)
@@ -148,7 +150,7 @@ def exchange(docs: DataFrame, sketch, buckets: int) -> DataFrame:
                                                  for x in (shingles, nodes)], ["bucket", "shingles", "nodes"])
 
         counted = sketch.value
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE):
             hashes, counts = shingle_sets(part.column("text"))
             ordered, lengths, choice = prefixes(hashes, counts, counted)
             nodes = set_signatures(hashes, counts) | choice.astype(np.uint64)
@@ -230,7 +232,7 @@ def read_sets(docs: DataFrame, pairs: DataFrame, sets: DataFrame | None = None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, sent = np.unpackbits(asked.value).astype(bool), set()
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE):
             hashes, counts = shingle_sets(part.column("text"))
             signatures = set_signatures(hashes, counts).view(np.int64)
             ends = np.cumsum(counts)
@@ -239,10 +241,10 @@ def read_sets(docs: DataFrame, pairs: DataFrame, sets: DataFrame | None = None)
             sent.update(chosen)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(chosen), pa.int64()), pa.array([int(counts[i]) for i in chosen.values()], pa.int64()),
-                 pa.array([hashes[ends[i] - counts[i]:ends[i]].tobytes() for i in chosen.values()], pa.binary())],
+                 pa.array([hashes[ends[i] - counts[i]:ends[i]].view(np.int64) for i in chosen.values()], pa.list_(pa.int64()))],
                 ["signature", "n", "shingles"])
 
-    found = docs.select("text").mapInArrow(read, "signature long, n long, shingles binary")
+    found = docs.select("text").mapInArrow(read, "signature long, n long, shingles array<long>")
     found = stored(found.join(wanted, "signature", "left_semi").dropDuplicates(["signature"]), "sets")
     return found if sets is None else sets.unionByName(found)
 
@@ -250,22 +252,15 @@ def read_sets(docs: DataFrame, pairs: DataFrame, sets: DataFrame | None = None)
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose ``sets`` are similar."""
 
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
-
     left = sets.select(F.col("signature").alias("of_a"), F.col("shingles").alias("left"), F.col("n").alias("n_left"))
     right = sets.select(F.col("signature").alias("of_b"), F.col("shingles").alias("right"), F.col("n").alias("n_right"))
     pairs = pairs.select("a", "b", F.expr("a & -8").alias("of_a"), F.expr("b & -8").alias("of_b"))
     # Sizes alone rule out many pairs before their sets are moved.
     sized = pairs.join(left.drop("left"), "of_a").join(right.drop("right"), "of_b").where(
         f"100 * least(n_left, n_right) >= {SIMILAR} * greatest(n_left, n_right)").select("a", "b", "of_a", "of_b")
-    return sized.join(left, "of_a").join(right, "of_b").where(alike("left", "right")).select("a", "b")
+    both = F.size(F.array_intersect("left", "right"))
+    return sized.join(left, "of_a").join(right, "of_b").where(
+        (100 + SIMILAR) * both >= SIMILAR * (F.col("n_left") + F.col("n_right"))).select("a", "b")
 
 
 def members_of(shared: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of at most ``limit`` bytes of text, or of one row."""
     for batch in batches:
-        _, offsets = utf8(batch.column(column))
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         for first, last in slices(offsets, limit):
             yield batch.slice(first, last - first)
 
