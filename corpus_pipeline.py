@@ -36,8 +36,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once."""
-    return with_length(without_repeats(docs))
+    """Cut passages of more than 50 words, or of 400 bytes or more, that occur more than once."""
+    return with_length(without_repeats(docs, words=51))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Find and remove long passages that occur more than once, to the byte.
 
-A byte goes if a string of 400 bytes that covers it also starts anywhere else. Every such string
-holds an anchor, chosen by the string's own bytes alone, so equal strings have equal anchors at
+A byte goes if a string of 400 bytes that covers it also starts anywhere else. Passages can also be
+measured in words: each word then becomes a code of fixed size, and strings of codes are looked for
+in the same way. Every string holds an anchor, chosen by the string's own bytes alone, so equal strings have equal anchors at
 equal distances. Texts are cut into segments around those anchors whose surroundings occur
 again, and segments with the same surroundings meet in one task, lined up at their anchors.
 
 There the column-wise construction sorts them: from the last column to the first, each round
 puts one more byte in front of every segment, which reorders the column of the collection's
 Burrows-Wheeler transform stably and updates the common prefix of neighbours. A string is
-repeated if a neighbour shares 400 bytes with it. Columns lie in an external file that is
+repeated if a neighbour shares all its bytes. Columns lie in an external file that is
 written and read in sequence, so memory holds two small numbers a segment.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,24 +27,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoresh.llm.shingles import BYTE_VALUES, mix, powers
+from shoresh.llm.shingles import BYTE_VALUES, mix, powers, word_hashes
 from shoresh.llm.tables import free_name, stored
-from shoresh.llm.text_arrays import text_slices, utf8
+from shoresh.llm.text_arrays import ragged_index, text_slices, utf8
 from shoresh.sources.tables import read_table
 
 #: Length of the strings that may not repeat.
 LENGTH = 400
-#: An anchor lies in the first ``WINDOW`` bytes of its string; what follows it decides who meets.
-WINDOW, GRAM = 304, 24
-CONTEXT = LENGTH - WINDOW
-#: Columns of a segment: those before its anchor, and the rest.
-COLUMNS = WINDOW - 1 + LENGTH
-#: No UTF-8 text holds this byte; it fills up short segments.
+#: An anchor lies in the first bytes of its string; the ``CONTEXT`` bytes from it on decide who meets.
+CONTEXT, GRAM = 96, 24
+#: Bytes of a word's code.
+CODE = 6
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: No UTF-8 text and no code holds this byte; it fills up short segments.
 FILL = 255
 #: Anchors and segments that meet in one task, as a rule, and rows of a block of the external file.
 ANCHORS, SEGMENTS, BLOCK = 1 << 19, 1 << 14, 1 << 13
 
 
+def word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words, and the offsets between the texts. White space doesn't count."""
+    hashes, counts = word_hashes(*utf8(column), np.arange(256))
+    codes = np.minimum(hashes.view(np.uint8).reshape(-1, 8)[:, :CODE], FILL - 1)
+    return codes.ravel(), np.concatenate([[0], np.cumsum(counts)]) * CODE
+
+
+class Strings(NamedTuple):
+    """Which strings may not repeat: their bytes, how texts are read, and the bytes from one start to the next."""
+
+    length: int = LENGTH
+    read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = utf8
+    step: int = 1
+
+    @property
+    def window(self) -> int:
+        """Bytes of a string in which its anchor can lie."""
+        return self.length - CONTEXT
+
+
 class Anchors:
     """The anchors of some texts, and the strings that start before each of them.
 
@@ -49,15 +72,13 @@ class Anchors:
     string with that anchor, ``text`` the number of the text, ``context`` a hash of what follows.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        n = len(data)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, strings: Strings):
+        n, window = len(data), strings.window
         up, down = powers(n + 1)
         self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[:n], dtype=np.uint64)])
         self.down = down
         sizes = np.diff(offsets)
-        starts = np.repeat(offsets[:-1], np.maximum(sizes - LENGTH + 1, 0))
-        ends = np.cumsum(np.maximum(sizes - LENGTH + 1, 0))
-        start = starts + np.arange(len(starts)) - np.repeat(ends - np.maximum(sizes - LENGTH + 1, 0), np.maximum(sizes - LENGTH + 1, 0))
+        start = ragged_index(offsets[:-1], np.maximum(sizes - strings.length + 1, 0))
         if not len(start):
             self.at = self.first = self.last = self.text = np.zeros(0, np.int64)
             self.context = np.zeros(0, np.uint64)
@@ -65,10 +86,10 @@ class Anchors:
         place = np.arange(n - GRAM + 1)
         rank = (self.hash(place, place + GRAM) & ~np.uint64(0xFFFFFFFF)) | place.astype(np.uint64)
         width = 1
-        while width * 2 <= WINDOW:
+        while width * 2 <= window:
             rank = np.minimum(rank[:-width], rank[width:])
             width *= 2
-        rank = np.minimum(rank[start], rank[start + WINDOW - width])
+        rank = np.minimum(rank[start], rank[start + window - width])
         at = (rank & np.uint64(0xFFFFFFFF)).astype(np.int64)
         change = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         self.at, self.first = at[change], start[change]
@@ -91,14 +112,14 @@ def no_more_than_two(*keys: np.ndarray) -> np.ndarray:
     return order[new]
 
 
-def shared_contexts(docs: DataFrame) -> DataFrame:
+def shared_contexts(docs: DataFrame, strings: Strings) -> DataFrame:
     """For each row key the anchor contexts that occur again: key, contexts (packed)."""
     size = docs.select(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = size * 2 // WINDOW // ANCHORS + 1
+    buckets = size * 2 // strings.window // ANCHORS + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=1 << 22):
-            found = [(Anchors(*utf8(x.column("text"))), x.column("key").to_numpy()) for x in text_slices(iter([part]))]
+            found = [(Anchors(*strings.read(x.column("text")), strings), x.column("key").to_numpy()) for x in text_slices(iter([part]))]
             context = np.concatenate([a.context for a, _ in found])
             key = np.concatenate([k[a.text] for a, k in found])
             # Two of a kind tell a row that its context repeats within it.
@@ -130,7 +151,7 @@ def shared_contexts(docs: DataFrame) -> DataFrame:
         match, "key long, contexts binary").groupBy("key").agg(F.collect_list("contexts").alias("contexts"))
 
 
-def cut_segments(touched: DataFrame) -> DataFrame:
+def cut_segments(touched: DataFrame, strings: Strings) -> DataFrame:
     """Segments around the anchors in ``contexts``: key, segment, context, before, starts, places and bytes.
 
     ``segment`` names the bytes and how they lie around the anchor, ``places`` lists where the row
@@ -140,9 +161,9 @@ def cut_segments(touched: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, int] = {}
         for part in text_slices(batches):
-            data, offsets = utf8(part.column("text"))
+            data, offsets = strings.read(part.column("text"))
             keys, wanted = part.column("key").to_pylist(), part.column("contexts").to_pylist()
-            found = Anchors(data, offsets)
+            found = Anchors(data, offsets, strings)
             rows = []
             bounds = np.searchsorted(found.text, np.arange(len(keys) + 1))
             for i, key in enumerate(keys):
@@ -151,14 +172,14 @@ def cut_segments(touched: DataFrame) -> DataFrame:
                 if not len(mine):
                     continue
                 at, first, last = found.at[mine], found.first[mine], found.last[mine]
-                name = mix(found.hash(first, last + LENGTH) + ((at - first) * 1024 + at - last).astype(np.uint64)).view(np.int64)
+                name = mix(found.hash(first, last + strings.length) + ((at - first) * 1024 + at - last).astype(np.uint64)).view(np.int64)
                 order = np.argsort(name, kind="stable")
                 there, begin = np.unique(name[order], return_index=True)
                 for segment, places in zip(there.tolist(), np.split(order, begin[1:])):
                     k = places[0]
                     copies = min(len(places), 2 - sent.get(segment, 0))
                     sent[segment] = sent.get(segment, 0) + copies
-                    content = data[first[k]:last[k] + LENGTH].tobytes()
+                    content = data[first[k]:last[k] + strings.length].tobytes()
                     rows.append((key, segment, int(found.context[mine[k]].view(np.int64)), int(at[k] - first[k]),
                                  int(last[k] - first[k]) + 1, copies, (at[places] - offsets[i]).astype(np.int32).tobytes(),
                                  content if copies else None))
@@ -172,25 +193,26 @@ def cut_segments(touched: DataFrame) -> DataFrame:
         cut, "key long, segment long, context long, before int, starts int, copies int, places binary, bytes binary")
 
 
-def repeated_starts(contents: list[bytes], before: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which strings of ``LENGTH`` bytes repeat: a row for each segment, a column for each start.
+def repeated_starts(contents: list[bytes], before: np.ndarray, starts: np.ndarray, strings: Strings) -> np.ndarray:
+    """Which strings repeat: a row for each segment, a column for each start.
 
-    Column ``WINDOW - 1`` is a start at the anchor itself.
+    Column ``window - 1`` is a start at the anchor itself.
     """
-    n = len(contents)
+    n, length, window = len(contents), strings.length, strings.window
+    width = window - 1 + length
     with tempfile.TemporaryFile() as file:
         for first in range(0, n, BLOCK):
-            block = np.full((min(BLOCK, n - first), COLUMNS), FILL, np.uint8)
+            block = np.full((min(BLOCK, n - first), width), FILL, np.uint8)
             for row, content in enumerate(contents[first:first + BLOCK]):
-                begin = WINDOW - 1 - before[first + row]
+                begin = window - 1 - before[first + row]
                 block[row, begin:begin + len(content)] = np.frombuffer(content, np.uint8)
             block.T.tofile(file)
         file.flush()
         columns = np.memmap(file, np.uint8, "r")
-    blocks = [columns[a * COLUMNS:min(a + BLOCK, n) * COLUMNS].reshape(COLUMNS, -1) for a in range(0, n, BLOCK)]
+    blocks = [columns[a * width:min(a + BLOCK, n) * width].reshape(width, -1) for a in range(0, n, BLOCK)]
     order, common = np.arange(n), np.zeros(n + 1, np.int16)
-    repeated = np.zeros((n, WINDOW), bool)
-    for column in range(COLUMNS - 1, -1, -1):
+    repeated = np.zeros((n, window), bool)
+    for column in range(width - 1, -1, -1):
         symbol = np.concatenate([b[column] for b in blocks])[order]
         moved = np.argsort(symbol, kind="stable")
         order, symbol = order[moved], symbol[moved]
@@ -200,25 +222,25 @@ def repeated_starts(contents: list[bytes], before: np.ndarray, starts: np.ndarra
         if len(apart):
             between = np.stack([moved[apart - 1] + 1, moved[apart] + 1], axis=1).ravel()
             shared[apart] = np.minimum.reduceat(common, between)[::2]
-        shared = np.minimum(shared + 1, LENGTH)
+        shared = np.minimum(shared + 1, length)
         shared[0] = 0
         shared[1:][symbol[1:] != symbol[:-1]] = 0
         common[:n] = shared
-        if column < WINDOW:
-            full = common[:n] == LENGTH
+        if column < window:
+            full = common[:n] == length
             full[:-1] |= full[1:]
             repeated[order[full], column] = True
-    place = np.arange(WINDOW)
-    begin = (WINDOW - 1 - before)[:, None]
+    place = np.arange(window)
+    begin = (window - 1 - before)[:, None]
     return repeated & (place >= begin) & (place < begin + starts[:, None])
 
 
-def find_repeats(segments: DataFrame, count: int) -> DataFrame:
+def find_repeats(segments: DataFrame, count: int, strings: Strings) -> DataFrame:
     """The repeated starts of each segment that has any: segment, repeated (a packed bit map)."""
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.loc[rows.index.repeat(rows["copies"])]
-        found = repeated_starts(rows["bytes"].tolist(), rows["before"].to_numpy(), rows["starts"].to_numpy())
+        found = repeated_starts(rows["bytes"].tolist(), rows["before"].to_numpy(), rows["starts"].to_numpy(), strings)
         some = found.any(axis=1)
         return pd.DataFrame({"segment": rows["segment"].to_numpy()[some], "repeated": [np.packbits(r).tobytes() for r in found[some]]})
 
@@ -227,28 +249,31 @@ def find_repeats(segments: DataFrame, count: int) -> DataFrame:
     return sent.groupBy("bucket").applyInPandas(sort, "segment long, repeated binary").dropDuplicates(["segment"])
 
 
-def covered(places: list[bytes], repeated: list[bytes]) -> list[tuple[int, int]]:
+def covered(places: list[bytes], repeated: list[bytes], strings: Strings) -> list[tuple[int, int]]:
     """The runs of bytes that repeated strings cover, from anchors' places and their bit maps."""
-    starts = [(np.frombuffer(p, np.int32)[:, None] - WINDOW + 1 + np.flatnonzero(np.unpackbits(np.frombuffer(r, np.uint8)))).ravel()
+    starts = [(np.frombuffer(p, np.int32)[:, None] - strings.window + 1 + np.flatnonzero(np.unpackbits(np.frombuffer(r, np.uint8)))).ravel()
               for p, r in zip(places, repeated)]
     starts = np.unique(np.concatenate(starts))
-    gap = np.flatnonzero(np.diff(starts) > LENGTH)
-    return list(zip(starts[np.append(0, gap + 1)].tolist(), (starts[np.append(gap, len(starts) - 1)] + LENGTH).tolist()))
+    starts = starts[starts % strings.step == 0]
+    if not len(starts):
+        return []
+    gap = np.flatnonzero(np.diff(starts) > strings.length)
+    return list(zip(starts[np.append(0, gap + 1)].tolist(), (starts[np.append(gap, len(starts) - 1)] + strings.length).tolist()))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """For the rows of ``docs`` (key, text) with repeated strings: key and the runs they cover.
+def repeated_spans(docs: DataFrame, strings: Strings = Strings()) -> DataFrame:
+    """For the rows of ``docs`` (key, text) with repeated strings: key and the runs they cover, in what ``strings`` reads.
 
     ``key`` is a hash of the whole row, so rows with one key are copies of each other.
     """
-    contexts = shared_contexts(docs)
+    contexts = shared_contexts(docs, strings)
     touched = docs.join(contexts, "key")
-    segments = stored(cut_segments(touched), "segments")
-    repeats = find_repeats(segments, segments.agg(F.sum("copies")).first()[0] or 0)
+    segments = stored(cut_segments(touched, strings), "segments")
+    repeats = find_repeats(segments, segments.agg(F.sum("copies")).first()[0] or 0, strings)
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def runs(places: pd.Series, repeated: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": a, "end": b} for a, b in covered(p, r)] for p, r in zip(places, repeated)], dtype=object)
+        return pd.Series([[{"start": a, "end": b} for a, b in covered(p, r, strings)] for p, r in zip(places, repeated)], dtype=object)
 
     return segments.select("key", "segment", "places").distinct().join(repeats, "segment").groupBy("key").agg(
         F.collect_list("places").alias("places"), F.collect_list("repeated").alias("repeated")).select(
@@ -260,30 +285,46 @@ def with_key(docs: DataFrame, name: str) -> DataFrame:
     return docs.withColumn(name, F.xxhash64("doc_id", "text"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` cut down to the bytes that no repeated string covers.
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+    """``docs`` with ``text`` cut down to the bytes that no repeated string of ``length`` bytes covers.
 
-    What is left of characters that were cut in two is dropped. Null texts stay null.
+    With ``words``, passages of that many words that occur again go as well, however short the words
+    are. Both must be longer than an anchor's context: 97 bytes, 17 words. What is left of characters
+    that were cut in two is dropped. Null texts stay null.
     """
-    key, removed = free_name(docs, "row_key"), free_name(docs, "removed")
+    key, removed, passages = (free_name(docs, name) for name in ("row_key", "removed", "passages"))
     keyed = with_key(docs, key)
-    spans = repeated_spans(keyed.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text")))
+    texts = keyed.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    spans = repeated_spans(texts, Strings(length)).select(F.col("key").alias(key), F.col("spans").alias(removed))
+    if words:
+        found = repeated_spans(texts, Strings(words * CODE, word_codes, CODE))
+        spans = spans.join(found.select(F.col("key").alias(key), F.col("spans").alias(passages)), key, "full")
+    else:
+        spans = spans.withColumn(passages, F.lit(None).cast("array<struct<start:int,end:int>>"))
 
     @F.pandas_udf("string")
-    def keep(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None else kept_bytes(t.encode(), r).decode("utf-8", "ignore") for t, r in zip(texts, runs)],
-                         dtype=object)
+    def keep(texts: pd.Series, runs: pd.Series, coded: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None and c is None else kept_bytes(t.encode(), all_runs(t.encode(), r, c)).decode("utf-8", "ignore")
+                          for t, r, c in zip(texts, runs, coded)], dtype=object)
+
+    return keyed.join(spans, key, "left").withColumn("text", keep("text", removed, passages)).select(*docs.columns)
+
 
-    return keyed.join(spans.select(F.col("key").alias(key), F.col("spans").alias(removed)), key, "left").withColumn(
-        "text", keep("text", removed)).select(*docs.columns)
+def all_runs(content: bytes, removed, coded) -> list[dict]:
+    """The runs of bytes in ``removed`` and those of the words in ``coded``, by their start."""
+    runs = [] if removed is None else list(removed)
+    if coded is not None:
+        words = [m.span() for m in WORD.finditer(content)]
+        runs += [{"start": words[c["start"] // CODE][0], "end": words[c["end"] // CODE - 1][1]} for c in coded]
+    return sorted(runs, key=lambda run: run["start"])
 
 
 def kept_bytes(content: bytes, removed) -> bytes:
-    """``content`` without the runs in ``removed``."""
+    """``content`` without the runs in ``removed``, which are in order and may overlap."""
     parts, at = [], 0
     for span in removed:
         parts.append(content[at:span["start"]])
-        at = span["end"]
+        at = max(at, span["end"])
     return b"".join([*parts, content[at:]])
 
 

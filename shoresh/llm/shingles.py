@@ -31,8 +31,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and how many each text has. Words end at ASCII white space."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and how many each text has. Words end at ASCII white space.
+
+    ``letters`` says as what each byte counts.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
     inside = (data != 32) & ((data < 9) | (data > 13))
@@ -45,7 +48,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[first[1:] - 1] = inside[first[1:] - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     up, down = powers(len(data))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[LOWER[data]] * up, dtype=np.uint64)])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[letters[data]] * up, dtype=np.uint64)])
     return mix((total[end] - total[start]) * down[start]), np.diff(np.searchsorted(start, offsets))
 
 

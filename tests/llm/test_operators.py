@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoresh.llm import (components, genetic_packing, lexicon_codec, ngram_join, personal_data, quality_rules, repeated_text,
                          token_counts, vector_search)
 from shoresh.llm.span_tagger import SpanTagger
@@ -120,6 +121,26 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_text.without_repeats(docs).columns == docs.columns
 
 
+def test_short_repeated_passages_are_cut_by_words(spark):
+    # Made-up words of up to three letters, so that 51 of them have far less than 400 bytes.
+    draw = random.Random(5)
+
+    def prose(n: int) -> list[str]:
+        return ["".join(draw.choices("abcdefghij", k=draw.randint(1, 3))) for _ in range(n)]
+
+    passages = [prose(51), prose(50), prose(90)]
+    texts = [prose(30) + p + prose(30) for p in passages for _ in range(3)] + [prose(200), [], prose(3) + ["x" * 500], prose(9) + ["x" * 500]]
+    seen = Counter(tuple(t[i:i + 51]) for t in texts for i in range(len(t) - 50))
+    expected = {}
+    for n, t in enumerate(texts):
+        gone = {i + k for i in range(len(t) - 50) if seen[tuple(t[i:i + 51])] > 1 for k in range(51)}
+        expected[n] = [w for i, w in enumerate(t) if i not in gone and len(w) < 400]
+    assert [len(expected[n]) for n in (0, 3, 6)] == [60, 110, 60]
+    docs = spark.createDataFrame([(n, (" \n" if n % 2 else " ").join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    found = corpus_pipeline.repeated_passages(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"].split() for r in found} == expected
+
+
 def test_token_counts(docs, rows, empty):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     counts = [len(library.encode(r[1] or "", add_special_tokens=False).ids) for r in rows]
