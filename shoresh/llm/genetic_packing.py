@@ -130,7 +130,8 @@ def pack(items: DataFrame) -> DataFrame:
     spark = items.sparkSession
     items = stored(items.withColumn("item", F.monotonically_increasing_id()), "items")
     shards = items.count() // SHARD + 1
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)).cast("int"))
+    # The search needs lengths alone; whatever else an item has joins its place at the end.
+    sized = items.select("item", "length").withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)).cast("int"))
     tried = "shard int, island int, length long, packing binary"
 
     def search(key: tuple, mine: pd.DataFrame, elite: pd.DataFrame) -> pd.DataFrame:
@@ -139,7 +140,7 @@ def pack(items: DataFrame) -> DataFrame:
         best = evolve(lengths, packed, key[0] * 1000 + len(packed) * ISLANDS + key[1])
         return pd.DataFrame({"shard": [key[0]], "island": [key[1]], "length": [len(np.unique(best))], "packing": [best.tobytes()]})
 
-    islands = items.select("shard", "item", "length", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"))
+    islands = sized.select("shard", "item", "length", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"))
     elite = spark.createDataFrame([], tried)
     for _ in range(EPOCHS):
         found = stored(islands.groupBy("shard", "island").cogroup(elite.groupBy("shard", "island")).applyInPandas(search, tried),
@@ -152,17 +153,16 @@ def pack(items: DataFrame) -> DataFrame:
         mine = mine.sort_values(["length", "item"])
         mine["sequence_id"] = np.frombuffer(chosen["packing"].iloc[0], np.int32).astype(np.int64) + (key[0] << 32)
         mine["offset"] = mine.groupby("sequence_id")["length"].cumsum() - mine["length"]
-        return mine[names]
+        return mine[["item", "sequence_id", "offset"]]
 
-    names = [c for c in items.columns if c not in ("item", "shard")] + ["sequence_id", "offset"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in items.schema if f.name in names)
-    return items.groupBy("shard").cogroup(best.groupBy("shard")).applyInPandas(place, f"{schema}, sequence_id long, offset long")
+    placed = sized.groupBy("shard").cogroup(best.groupBy("shard")).applyInPandas(place, "item long, sequence_id long, offset long")
+    return items.join(placed, "item").drop("item")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Every document's token ids and an end mark, id 0, in pieces of at most ``CAPACITY``.
 
-    Returns doc_id, piece, start, length and the CRC-32 of the ids. A null or empty text is its
+    Returns doc_id, piece, start, length and ids. A null or empty text is its
     end mark alone.
     """
 
@@ -171,20 +171,20 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
         for part in text_slices(batches, limit=CODED_BYTES):
             rows = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), encode_texts(merges, strings(part.column("text")))):
-                ids = np.append(ids, 0).astype("<u4")
-                rows += [(doc, k, at, len(piece := ids[at:at + CAPACITY]), zlib.crc32(piece.tobytes()))
+                ids = np.append(ids, 0).astype(np.int32)
+                rows += [(doc, k, at, len(piece := ids[at:at + CAPACITY]), piece)
                          for k, at in enumerate(range(0, len(ids), CAPACITY))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.list_(pa.int32()))])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Place every piece of every row of ``docs`` (doc_id, text) in a training sequence.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. Only
+    One row per piece: doc_id, piece, start, length, ids, sequence_id and offset. Only
     documents longer than a sequence are cut. Repeated rows are packed each; other columns are
     ignored.
     """
@@ -192,6 +192,15 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents as token sequences of 2,048, with as few sequences as the search finds."""
+    """All documents as token sequences of 2,048, with as few sequences as the search finds.
+
+    Each piece has the CRC-32 of its ids, as little-endian numbers of four bytes, in their place.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, folder, "documents"), path)
+
+    @F.pandas_udf("long")
+    def checksum(pieces: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(ids.astype("<u4").tobytes()) for ids in pieces], dtype="int64")
+
+    packed = pack_documents(read_table(spark, folder, "documents"), path)
+    return packed.select(*[checksum("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])

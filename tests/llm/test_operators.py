@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -175,6 +176,22 @@ def test_packing(docs, rows, empty):
     assert genetic_packing.pack_documents(empty, vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_packed_pieces_hold_their_tokens(spark, docs, rows, tmp_path):
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    expected = Counter()
+    for doc, text, *_ in rows:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        expected.update((doc, at // 2048, at, tuple(ids[at:at + 2048])) for at in range(0, len(ids), 2048))
+    packed = genetic_packing.pack_documents(docs, vocabulary("word_bpe_49k.json")).collect()
+    assert Counter((r["doc_id"], r["piece"], r["start"], tuple(r["ids"])) for r in packed) == expected
+    assert all(r["length"] == len(r["ids"]) for r in packed)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = genetic_packing.packed_documents(spark, str(tmp_path), os.environ["TOKENIZER_DIR"])
+    assert digests.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert Counter((r["doc_id"], r["piece"], r["ids_crc32"]) for r in digests.collect()) == Counter(
+        {(doc, piece, zlib.crc32(np.array(ids, "<u4").tobytes())): n for (doc, piece, _, ids), n in expected.items()})
+
+
 def test_quality_statistics_and_rules(spark, docs, rows, empty):
     expected = Counter()
     for doc, text, *_ in rows:
