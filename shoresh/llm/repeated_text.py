@@ -11,6 +11,9 @@ puts one more byte in front of every segment, which reorders the column of the c
 Burrows-Wheeler transform stably and updates the common prefix of neighbours. A string is
 repeated if a neighbour shares all its bytes. Columns lie in an external file that is
 written and read in sequence, so memory holds two small numbers a segment.
+
+Surroundings with too many segments for one task are split by where their strings start, and by
+what all strings of such a range cover, until each string is counted by itself.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 FILL = 255
 #: Anchors and segments that meet in one task, as a rule, and rows of a block of the external file.
 ANCHORS, SEGMENTS, BLOCK = 1 << 19, 1 << 14, 1 << 13
+#: Starts in a range, from one split of a large group to the next.
+RANGES = (32, 4, 1)
 
 
 def word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -235,6 +240,65 @@ def repeated_starts(contents: list[bytes], before: np.ndarray, starts: np.ndarra
     return repeated & (place >= begin) & (place < begin + starts[:, None])
 
 
+def split_ranges(segments: DataFrame, width: int, before: int, strings: Strings) -> DataFrame:
+    """The ranges of ``width`` starts in each segment: segment, range, copies and covered.
+
+    Starts are counted back from the anchor. ``covered`` is a hash of the bytes that all strings of
+    the range have, so equal strings agree in it. Only what lies in ``ranges``, of ``before`` starts
+    each, is split.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "bytes"):
+            contents = part.column("bytes").to_pylist()
+            data = np.frombuffer(b"".join(contents), np.uint8)
+            begin = np.cumsum([0] + [len(c) for c in contents])[:-1]
+            up, down = powers(len(data) + 1)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[:-1], dtype=np.uint64)])
+            starts = part.column("starts").to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(starts)), starts)
+            anchor = (begin + part.column("before").to_numpy())[row]
+            back = anchor - ragged_index(begin, starts)
+            ranges = part.column("ranges")
+            wanted = np.repeat(np.arange(len(starts)), ranges.value_lengths().to_numpy()) * strings.length + ranges.flatten().to_numpy()
+            chosen = np.isin(row * strings.length + back // before, wanted)
+            row, anchor, place = row[chosen], anchor[chosen], back[chosen] // width
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1])
+            row, anchor, place = row[new], anchor[new], place[new]
+            # From the last start of the range to the end of the string that starts first.
+            first, end = anchor - place * width, anchor - place * width - width + 1 + strings.length
+            covered = mix((total[end] - total[first]) * down[first] + place.astype(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("segment").take(pa.array(row)), pa.array(place.astype(np.int32)), part.column("copies").take(pa.array(row)),
+                 pa.array(covered)], ["segment", "range", "copies", "covered"])
+
+    return segments.select("segment", "before", "starts", "copies", "bytes", "ranges").mapInArrow(
+        split, "segment long, range int, copies int, covered long")
+
+
+def count_strings(segments: DataFrame, strings: Strings) -> DataFrame:
+    """What ``find_repeats`` returns, for segments of which too many have the same context.
+
+    Ranges that no other segment shares drop out before they are split further.
+    """
+    before = strings.window
+    rest = segments.withColumn("ranges", F.array(F.lit(0)))
+    for width in RANGES:
+        ranges = stored(split_ranges(rest, width, before, strings), "ranges")
+        again = ranges.groupBy(F.col("covered").alias("same")).agg(F.sum("copies").alias("n")).where("n > 1")
+        # The hash keeps the join's own shuffle, which Spark can split.
+        shared = ranges.join(again, (F.col("covered") == F.col("same")) & (F.hash("covered") == F.hash("same")))
+        shared = shared.groupBy("segment").agg(F.collect_set("range").alias("ranges"))
+        rest, before = segments.join(shared, "segment"), width
+
+    @F.pandas_udf("binary")
+    def bits(ranges: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(np.isin(np.arange(strings.window)[::-1], back)).tobytes() for back in ranges], dtype=object)
+
+    return shared.select("segment", bits("ranges").alias("repeated"))
+
+
 def find_repeats(segments: DataFrame, count: int, strings: Strings) -> DataFrame:
     """The repeated starts of each segment that has any: segment, repeated (a packed bit map)."""
 
@@ -244,9 +308,14 @@ def find_repeats(segments: DataFrame, count: int, strings: Strings) -> DataFrame
         some = found.any(axis=1)
         return pd.DataFrame({"segment": rows["segment"].to_numpy()[some], "repeated": [np.packbits(r).tobytes() for r in found[some]]})
 
-    sent = segments.where("copies > 0").select(
-        F.pmod(F.xxhash64("context"), F.lit(count // SEGMENTS + 1)).alias("bucket"), "segment", "before", "starts", "copies", "bytes")
-    return sent.groupBy("bucket").applyInPandas(sort, "segment long, repeated binary").dropDuplicates(["segment"])
+    sent = segments.where("copies > 0").select("context", "segment", "before", "starts", "copies", "bytes")
+    # At most one in ``SEGMENTS`` segments brings a row, so this table is small.
+    large = stored(sent.groupBy("context").agg(F.sum("copies").alias("n")).where(F.col("n") > SEGMENTS).select("context"), "large")
+    split = not large.isEmpty()
+    usual = sent.join(F.broadcast(large), "context", "left_anti") if split else sent
+    found = usual.withColumn("bucket", F.pmod(F.xxhash64("context"), F.lit(count // SEGMENTS + 1))).drop("context").groupBy(
+        "bucket").applyInPandas(sort, "segment long, repeated binary").dropDuplicates(["segment"])
+    return found.unionByName(count_strings(sent.join(F.broadcast(large), "context", "left_semi"), strings)) if split else found
 
 
 def covered(places: list[bytes], repeated: list[bytes], strings: Strings) -> list[tuple[int, int]]:

@@ -122,6 +122,23 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_text.without_repeats(docs).columns == docs.columns
 
 
+def test_passages_in_many_documents_are_split(spark, monkeypatch):
+    # Made-up prose around one passage that all documents share, and around another with a few variants.
+    draw = random.Random(6)
+
+    def prose(n: int) -> str:
+        return "".join(draw.choices("abcdefg ", k=n))
+
+    shared, parts = prose(900), [prose(300) for _ in range(3)]
+    texts = [prose(500) + shared + prose(500) + parts[0] + draw.choice(parts[1:]) + prose(draw.randint(0, 90)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, texts[0], shared * 2])], "doc_id long, text string").repartition(3)
+    expected, sizes, sort = results(repeated_text.digest_kept(docs)), [], repeated_text.count_strings
+    monkeypatch.setattr(repeated_text, "SEGMENTS", 16)
+    monkeypatch.setattr(repeated_text, "count_strings", lambda segments, strings: sizes.append(segments.count()) or sort(segments, strings))
+    assert results(repeated_text.digest_kept(docs)) == expected
+    assert sizes and sizes[0] > 60
+
+
 def test_short_repeated_passages_are_cut_by_words(spark):
     # Made-up words of up to three letters, so that 51 of them have far less than 400 bytes.
     draw = random.Random(5)
