@@ -120,13 +120,14 @@ def prefixes(hashes: np.ndarray, counts: np.ndarray, sketch: np.ndarray) -> tupl
     order = np.lexsort((hashes, group, of))
     hashes, common = hashes[order], common[order]
     # A set that meets m shingles of others in its prefix shares k of them with at most m / k.
-    met = np.concatenate([[0], np.cumsum(common + CHANCE)])
+    # Whole sixteenths add up exactly, so equal sets choose alike whatever lies before them.
+    met = np.concatenate([[0], np.cumsum(np.rint(16 * (common + CHANCE)).astype(np.int64))])
     starts, least = np.cumsum(counts) - counts, least_overlap(counts)
     cost = np.full((len(NEEDS), len(counts)), np.inf)
     for row, need in enumerate(NEEDS):
         fits = need <= np.maximum(least, 1)
         length = np.minimum(counts - least + need, counts)
-        cost[row, fits] = (length + COMPARE * (met[starts + length] - met[starts]) / need)[fits]
+        cost[row, fits] = (length + COMPARE * (met[starts + length] - met[starts]) / 16 / need)[fits]
     choice = cost.argmin(axis=0)
     return hashes, np.minimum(counts - least + NEEDS[choice], counts), choice
 
@@ -355,7 +356,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     pairs = stored(possible_pairs(outside, open_, once).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(stored(similar(pairs, read_sets(docs, pairs, sets)), "links"))
 
-    component = connected_components(links).select(F.expr("node & -8").alias("signature"), "component")
+    # Nodes of equal sets become one here, so that each signature has one component.
+    same = links.select(F.expr("a & -8").alias("a"), F.expr("b & -8").alias("b"))
+    component = connected_components(same).withColumnRenamed("node", "signature")
     joined = rows.join(component, "signature", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "signature")))
     smallest = joined.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -99,6 +99,27 @@ def test_near_copies(docs, rows, empty):
     assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted(set(smallest.values()))
 
 
+def test_equal_sets_choose_alike():
+    draw = np.random.default_rng(7)
+    sketch = np.zeros(ngram_join.COUNTERS, np.uint32)
+    sketch[:1000] = draw.integers(10, 10**6, 1000)
+    rare, common = np.arange(5000, 5017, dtype=np.uint64), np.arange(1000, dtype=np.uint64)
+    alone = ngram_join.prefixes(rare, np.array([17]), sketch)[2][0]
+    after = {ngram_join.prefixes(np.concatenate([common[:n], rare]), np.array([n, 17]), sketch)[2][1] for n in range(1, 1000, 7)}
+    assert after == {alone}
+
+
+def test_documents_come_out_once(docs, monkeypatch):
+    expected, similar = results(ngram_join.similar_groups(docs)), ngram_join.similar
+
+    def with_second_nodes(pairs, sets):
+        links = similar(pairs, sets)
+        return links.unionByName(links.selectExpr("a ^ 1 AS a", "b"))
+
+    monkeypatch.setattr(ngram_join, "similar", with_second_nodes)
+    assert results(ngram_join.similar_groups(docs)) == expected
+
+
 def test_components(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (70, 70)], "a long, b long")
     expected = {i: 0 for i in range(41)} | {80: 80, 90: 80, 70: 70}
