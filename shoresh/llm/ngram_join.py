@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoresh.llm.components import connected_components
 from shoresh.llm.shingles import mix, shingle_sets
-from shoresh.llm.tables import stored
+from shoresh.llm.tables import free_name, stored
 from shoresh.llm.text_arrays import ragged_index, text_slices
 from shoresh.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def least_overlap(counts: np.ndarray) -> np.ndarray:
 
 
 def summarise(docs: DataFrame) -> DataFrame:
-    """For each row: doc_id, n and signature; for each task also the parts of its shingle counts."""
+    """For each row: doc_id, row, n and signature; for each task also the parts of its shingle counts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.uint32)
@@ -74,14 +74,14 @@ def summarise(docs: DataFrame) -> DataFrame:
             hashes, counts = shingle_sets(part.column("text"))
             np.add.at(seen, (hashes % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(counts), pa.array(set_signatures(hashes, counts).view(np.int64)),
+                [part.column("doc_id"), part.column("row"), pa.array(counts), pa.array(set_signatures(hashes, counts).view(np.int64)),
                  pa.nulls(len(counts), pa.int32()), pa.nulls(len(counts), pa.binary())], names)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(PARTS, pa.int64())] * 3 + [pa.array(range(PARTS), pa.int32()),
+            [pa.nulls(PARTS, pa.int64())] * 4 + [pa.array(range(PARTS), pa.int32()),
                                                  pa.array([p.tobytes() for p in np.split(np.minimum(seen, 65535).astype(np.uint16), PARTS)], pa.binary())], names)
 
-    names = ["doc_id", "n", "signature", "part", "seen"]
-    return docs.mapInArrow(read, "doc_id long, n long, signature long, part int, seen binary")
+    names = ["doc_id", "row", "n", "signature", "part", "seen"]
+    return docs.mapInArrow(read, "doc_id long, row long, n long, signature long, part int, seen binary")
 
 
 def add_up(summary: DataFrame) -> np.ndarray:
@@ -317,6 +317,11 @@ def draw_pivots(open_: DataFrame, turn: int) -> DataFrame:
         *[F.min_by(c, best).alias(c) for c in MEMBER])
 
 
+def row_hash() -> Column:
+    """The same for rows with one doc_id and one text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -324,12 +329,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     text has no shingles and no links. Repeated rows are equal documents. A row without doc_id
     counts as a link between others but names no component. Other columns are ignored.
     """
+    return grouped_rows(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """What ``similar_groups`` returns, with each row's hash as ``row`` and its group as ``component``."""
     spark = docs.sparkSession
-    docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text", row_hash().alias("row"))
 
     summary = stored(summarise(docs), "summary")
     sketch = add_up(summary)
-    rows = summary.where("part IS NULL").select("doc_id", "n", "signature")
+    rows = summary.where("part IS NULL").select("doc_id", "row", "n", "signature")
     total = int(sketch.sum(dtype=np.int64))
     counted = spark.sparkContext.broadcast(sketch)
     shared = stored(meet(exchange(docs, counted, max(1, total // 3 // BUCKET + 1)), counted), "shared")
@@ -363,20 +373,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "component", F.when(F.col("n") > 0, F.coalesce("component", "signature")))
     smallest = joined.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return joined.join(smallest, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "row", "component", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group, the one with the smallest doc_id.
 
-    Of rows that share a doc_id one stays. Rows without a doc_id stay.
+    Of rows that share doc_id and text one stays; another text under the same doc_id is a document
+    of its own. Rows without a doc_id stay.
     """
-    groups = stored(similar_groups(docs), "groups")
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    groups = stored(grouped_rows(docs).where("doc_id IS NOT NULL"), "groups")
+    first = groups.where("doc_id = component_id").groupBy(F.coalesce("component", "row")).agg(F.min("row").alias("row"))
+    key = free_name(docs, "row_key")
+    others = groups.select("row").distinct().join(first, "row", "left_anti").withColumnRenamed("row", key)
+    repeated = groups.groupBy(F.col("row").alias(key)).count().where("count > 1").select(key)
+    kept = docs.withColumn(key, row_hash()).join(others, key, "left_anti")
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,15 @@ def test_near_copies(docs, rows, empty):
     assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted(set(smallest.values()))
 
 
+def test_other_texts_under_one_id_stay(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdef", k=5)) for _ in range(100)) for _ in range(4))
+    rows = [(0, a + " end"), (1, a), (1, b), (2, c), (2, c), (2, d), (2, d + " end"), (3, None), (3, ""), (None, a)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((r["doc_id"], r["text"] and r["text"].removesuffix(" end")) for r in kept)
+    assert found == Counter([(0, a), (1, b), (2, c), (2, d), (3, None), (3, ""), (None, a)])
+
+
 def test_equal_sets_choose_alike():
     draw = np.random.default_rng(7)
     sketch = np.zeros(ngram_join.COUNTERS, np.uint32)
