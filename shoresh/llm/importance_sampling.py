@@ -98,20 +98,10 @@ def hashed_documents(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
 
 def bucket_counts(lines: DataFrame, documents: DataFrame, buckets: int) -> np.ndarray:
     """How many features of all texts fall into each bucket. The array has one number a bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets, np.int64)
-        for batch in batches:
-            lists = batch.column("features")
-            times = np.repeat(batch.column("times").to_numpy(), np.diff(lists.offsets.to_numpy()))
-            np.add.at(total, lists.flatten().to_numpy(), times)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(some, pa.int32()), "n": pa.array(total[some], pa.int64())})
-
-    features = lines.select("times", "features").union(
-        documents.where(F.size("features") > 0).select(F.lit(1).cast("long").alias("times"), "features"))
+    features = lines.select("times", "features").union(documents.select(F.lit(1).cast("long"), "features"))
+    summed = features.select("times", F.explode("features").alias("bucket")).groupBy("bucket").agg(F.sum("times").alias("n"))
     counts = np.zeros(buckets, np.int64)
-    for bucket, n in features.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in summed.collect():
         counts[bucket] = n
     return counts
 
