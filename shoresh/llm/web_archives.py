@@ -34,18 +34,17 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELD = re.compile(rb"(?m)^([^:\r\n]+):[ \t]*(.*?)[ \t]*\r?$")
 
-PIECES = "file string, split long, at long, size long, span long, text binary"
-OWNERS = "file string, split long, at long, start long, size long, span long, record long"
 RECORD = ("record_type string, record_id string, target_uri string, refers_to string, "
           "payload_bytes long, payload_digest string, payload binary")
+#: A piece that holds its whole record has the record's columns; its text is before, payload and after.
+PIECES = f"file string, split long, at long, size long, span long, before binary, after binary, {RECORD}"
+OWNERS = "file string, split long, at long, start long, size long, span long, record long"
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 of ``data`` in base 32: four characters for every five hexadecimal digits."""
-    digest = F.sha1(data)
-    fives = [F.conv(F.substring(digest, at, 5), 16, 10).cast("int") for at in range(1, 41, 5)]
-    return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(five, 15 - 5 * n).bitwiseAND(31) + 1, F.lit(1))
-                      for five in fives for n in range(4)])
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in base 32: twelve digits for every fifteen, in the alphabet that archives use."""
+    parts = [F.lpad(F.conv(F.substring(digest, at, size), 16, 32), size * 4 // 5, "0") for at, size in ((1, 15), (16, 15), (31, 10))]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def record_name(page_id: Column) -> Column:
@@ -54,10 +53,11 @@ def record_name(page_id: Column) -> Column:
 
 def archive_records(pages: DataFrame, date: str, least_bytes: int = 0) -> DataFrame:
     """One WARC record for each page, without the blank lines that end it."""
-    named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1("html"))
-    first = (named.where(F.octet_length("html") >= least_bytes).groupBy(F.col("digest").alias("same"))
-             .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-             .where("copies > 1 AND first IS NOT NULL").drop("copies"))
+    named = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
+    first = stored(named.where(F.octet_length("html") >= least_bytes).groupBy(F.col("digest").alias("same"))
+                   .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                   .where("copies > 1 AND first IS NOT NULL").drop("copies"), "repeated_payloads")
+    # Stored first, so that Spark knows its size and moves no page for a short list of repeated payloads.
     # Comparing the hashes as well lets Spark split the partition of a payload that very many pages share.
     same = (F.col("digest") == F.col("same")) & (F.xxhash64("digest") == F.xxhash64("same"))
     joined = named.join(first, same, "left")
@@ -70,7 +70,7 @@ def archive_records(pages: DataFrame, date: str, least_bytes: int = 0) -> DataFr
     header = F.concat(
         F.lit(f"{MAGIC}1\r\nWARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit("\r\nWARC-Record-ID: "), record_name(F.col("page_id")), F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url,
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), base32(F.col("digest")),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), record_name(F.col("first")),
                                  F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}"))).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
@@ -99,20 +99,45 @@ def record_length(text: bytes) -> int | None:
     """Length of the record that ``text`` starts, blank lines included, if that is a record's header."""
     end = text.find(b"\r\n\r\n")
     length = fields(text[:end]).get(b"content-length", b"") if end >= 0 else b""
-    return end + 4 + int(length) + 4 if length.isdigit() else None
+    return end + 4 + int(length) + 4 if length.isdigit() and len(length) < 18 else None
+
+
+def parse_record(text: bytes) -> tuple | None:
+    """The columns of ``RECORD``, or nothing if ``text`` ends within the record."""
+    end = text.find(b"\r\n\r\n") + 4
+    header = fields(text[:end])
+    length = int(header[b"content-length"])
+    if len(text) < end + length:
+        return None
+    payload, declared = text[end:end + length], None
+    if header.get(b"content-type", b"").startswith(b"application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        declared = fields(http).get(b"content-length")
+    kind, size = header.get(b"warc-type", b"").decode(), len(payload)
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if kind == "revisit":
+        size = int(declared) if declared and declared.isdigit() else None
+        digest = header.get(b"warc-payload-digest", b"").decode().removeprefix("sha1:") or None
+    named = [header.get(name) for name in (b"warc-record-id", b"warc-target-uri", b"warc-refers-to")]
+    return (kind, *[None if value is None else value.decode(errors="replace") for value in named], size, digest, payload)
+
+
+def arrow_rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """``rows`` under a schema of strings, longs and binaries."""
+    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(column.split() for column in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(column, kinds[kind]) for column, kind in zip(zip(*rows), types)], list(names))
 
 
 def candidates(spark: SparkSession, path: str) -> DataFrame:
     """The archives cut before each text that may start a record, with the length that record would have.
 
-    ``at`` is a piece's place in its split of the file and ``size`` its length.
+    ``at`` is a piece's place in its split of the file, ``size`` its length and ``span`` that of the record.
     """
     chunks = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("text"))
-
-    names = ["file", "split", "at", "size", "span", "text"]
-    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    no_record = (None,) * len(RECORD.split(", "))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, at = None, 0
@@ -122,14 +147,18 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
                 starts_file = here != (file, split) and split == 0
                 if here != (file, split):
                     here, at = (file, split), 0
-                if not starts_file:
-                    text = MAGIC.encode() + text
-                    rows.append((file, split, at, len(text), record_length(text), text))
+                # What comes before the first such text in a file, usually nothing, starts no record.
+                text = text if starts_file else MAGIC.encode() + text
+                span = None if starts_file else record_length(text)
+                if span and span <= len(text):
+                    record = parse_record(text)
+                    end = span - 4
+                    rows.append((file, split, at, len(text), span, text[:end - len(record[-1])], text[end:], *record))
                 elif text:
-                    rows.append((file, split, at, len(text), None, text))
+                    rows.append((file, split, at, len(text), span, text, b"", *no_record))
                 at += len(text)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+                yield arrow_rows(rows, PIECES)
 
     return chunks.mapInArrow(cut, PIECES)
 
@@ -200,26 +229,6 @@ def owners(pieces: DataFrame) -> DataFrame:
     return marked.join(carried, ["file", "split"]).withColumn("record", F.coalesce("record", "carried")).where("record IS NOT NULL")
 
 
-def parse_record(text: bytes) -> tuple | None:
-    """The columns of ``RECORD``, or nothing if the file ends within the record."""
-    end = text.find(b"\r\n\r\n") + 4
-    header = fields(text[:end])
-    length = int(header[b"content-length"])
-    if len(text) < end + length:
-        return None
-    payload, declared = text[end:end + length], None
-    if header.get(b"content-type", b"").startswith(b"application/http"):
-        http, _, payload = payload.partition(b"\r\n\r\n")
-        declared = fields(http).get(b"content-length")
-    kind, size = header.get(b"warc-type", b"").decode(), len(payload)
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    if kind == "revisit":
-        size = int(declared) if declared else None
-        digest = header.get(b"warc-payload-digest", b"").decode().removeprefix("sha1:") or None
-    named = [header.get(name) for name in (b"warc-record-id", b"warc-target-uri", b"warc-refers-to")]
-    return (kind, *[None if value is None else value.decode(errors="replace") for value in named], size, digest, payload)
-
-
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the uncompressed archives in ``path``, in no order.
 
@@ -231,25 +240,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     checkpoint_dir(spark)
     pieces = stored(candidates(spark, path), "archive_pieces")
-    places = owners(pieces).checkpoint()
-    alone = (F.col("start") == F.col("record")) & (F.col("span") <= F.col("size"))
+    places = stored(owners(pieces), "archive_places")
     place = ["file", "split", "at"]
-    texts = pieces.select(*place, "text")
-    whole = texts.join(places.where(alone).select(*place), place).select(F.array("text").alias("texts"))
+    alone = (F.col("start") == F.col("record")) & (F.col("span") <= F.col("size"))
+    whole = pieces.join(places.where(alone).select(*place), place)
     # Payloads that hold text like the start of a record are put together again.
     parts = places.where(~F.coalesce(alone, F.lit(False))).select(*place, "start", "record")
-    joined = (texts.join(parts, place).groupBy("file", "record")
+    text = F.concat("before", F.coalesce("payload", F.lit(b"")), "after").alias("text")
+    joined = (pieces.select(*place, text).join(parts, place).groupBy("file", "record")
               .agg(F.sort_array(F.collect_list(F.struct("start", "text"))).alias("parts")).select(F.col("parts.text").alias("texts")))
-    names = [column.split()[0] for column in RECORD.split(", ")]
-    types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row for texts in batch.column("texts").to_pylist() if (row := parse_record(b"".join(texts)))]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+                yield arrow_rows(rows, RECORD)
 
-    return whole.union(joined).mapInArrow(parse, RECORD)
+    return whole.select(*[column.split()[0] for column in RECORD.split(", ")]).union(joined.mapInArrow(parse, RECORD))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
