@@ -20,6 +20,13 @@ LOGIN_ACTIONS = ("list",)
 ADMIN_ROLE = "admin"
 
 
+def list_users(accounts: DataFrame) -> DataFrame:
+    """Distinct full rows in id order, then without the password column."""
+    return (accounts.distinct()
+            .orderBy(F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first(), F.col("role").asc_nulls_first())
+            .select("id", "name", "role"))
+
+
 def names_index(accounts: DataFrame) -> DataFrame:
     """One row per stored name: how many rows hold it and the smallest such row."""
     return reduce_by_key(accounts, "name", ["id", "password", "role"])

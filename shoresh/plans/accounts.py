@@ -20,10 +20,7 @@ def users_list(spark: SparkSession, folder: str, location: str | None = None) ->
 
     ``location`` names a stored users table to list instead, once a job has written one.
     """
-    return (current_table(spark, folder, "accounts", location, USERS).distinct()
-            .orderBy(F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first(),
-                     F.col("role").asc_nulls_first())
-            .select("id", "name", "role"))
+    return access.list_users(current_table(spark, folder, "accounts", location, USERS))
 
 
 def admin_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoresh.plans.maintenance import checkpointed, table
+from shoresh.plans.maintenance import change_roots, checkpointed, table
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
 from shoresh.sources import raw_json
 from shoresh.sources.json_table import JsonTable
@@ -38,12 +38,12 @@ def lexicon_files_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_import_roots(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Records of the roots import files; bad files quarantined; records appended to roots."""
+    """Records of the roots import files; bad files quarantined; records appended to the current roots table."""
     records, quarantine = raw_json.parse_roots(read_table(spark, folder, "lexicon_files"))
     store = table(spark, location, "roots", ROOTS)
     JsonTable(spark, store.location + "_quarantine", quarantine.schema).replace(quarantine)
-    stored = read_table(spark, folder, "roots").select(*ROOT_COLUMNS)
-    store.replace(stored.unionByName(records.select(*ROOT_COLUMNS)))
+    records = checkpointed(records)
+    change_roots(spark, folder, store.location, lambda stored: stored.unionByName(records.select(*ROOT_COLUMNS)))
     return records.select("file_name", *ROOT_COLUMNS)
 
 

@@ -1,22 +1,26 @@
 """Jobs that change the stored tables: one write per batch, through the versioned store.
 
 Each job reads the current table, computes the whole new table lazily and writes it once
-with ``JsonTable.replace``; the old version stays readable until the new one is committed.
+with ``JsonTable.replace``; the old version stays readable until the new one is committed, and a
+job is refused if another one committed a version since it read the table.
 ``location`` names the table's folder (a fresh folder under the checkpoint folder when
 omitted); rejected changes go to ``<location>_quarantine`` with their reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoresh.operators import keyed, quality
+from shoresh.operators.access import list_users
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
 from shoresh.session import checkpoint_dir, scratch_path
-from shoresh.sources.json_table import JsonTable, current_table
-from shoresh.sources.raw_json import parse_letters
+from shoresh.sources.json_table import JsonTable, change_table
+from shoresh.sources.raw_json import classify_user_lines, parse_letters, split_user_lines
 from shoresh.sources.tables import read_table
 
 
@@ -35,12 +39,12 @@ def _quarantine(spark: SparkSession, store: JsonTable, rejected: DataFrame) -> N
     JsonTable(spark, store.location + "_quarantine", rejected.schema).replace(rejected)
 
 
-def _accounts(spark, folder, location=None):
-    return current_table(spark, folder, "accounts", location, USERS)
+def _accounts(spark, folder):
+    return read_table(spark, folder, "accounts").select(*USER_COLUMNS)
 
 
-def _roots(spark, folder, location=None):
-    return current_table(spark, folder, "roots", location, ROOTS)
+def _roots(spark, folder):
+    return read_table(spark, folder, "roots").select(*ROOT_COLUMNS)
 
 
 def _account_changes(spark, folder):
@@ -65,53 +69,106 @@ def valid_root_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # Users -----------------------------------------------------------------------------------
 
-def users_insert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Distinct stored users plus every complete create; id -1 takes the next ids by seq."""
-    stored = _accounts(spark, folder, location)
-    creates = (_account_changes(spark, folder)
-               .where((F.col("op") == keyed.CREATE) & F.col("id").isNotNull() & F.col("name").isNotNull()
-                      & F.col("password").isNotNull() & F.col("role").isNotNull())
+def change_users(spark: SparkSession, folder: str, location: str | None,
+                 change: Callable[[DataFrame], DataFrame], meta: dict | None = None) -> DataFrame:
+    """Store what ``change`` makes of the current users table."""
+    return change_table(table(spark, location, "users", USERS), read_table(spark, folder, "accounts"), change, meta)
+
+
+def change_roots(spark: SparkSession, folder: str, location: str | None,
+                 change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``change`` makes of the current roots table."""
+    return change_table(table(spark, location, "roots", ROOTS), read_table(spark, folder, "roots"), change)
+
+
+def with_new_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Distinct ``stored`` users plus every complete create; id -1 takes the next ids by seq."""
+    creates = (changes.where((F.col("op") == keyed.CREATE) & F.col("id").isNotNull() & F.col("name").isNotNull()
+                             & F.col("password").isNotNull() & F.col("role").isNotNull())
                .select("seq", "op", *USER_COLUMNS))
     explicit, generated = keyed.split_new_ids(creates, stored)
-    result = (stored.distinct().unionByName(explicit.select(*USER_COLUMNS))
-              .unionByName(generated.select(*USER_COLUMNS)))
-    return table(spark, location, "users", USERS).replace(result)
+    return (stored.distinct().unionByName(explicit.select(*USER_COLUMNS))
+            .unionByName(generated.select(*USER_COLUMNS)))
 
 
-def users_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def with_updated_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Each updated id replaced by its latest complete update, inserted when not stored."""
-    updates = (_account_changes(spark, folder)
-               .where((F.col("op") == keyed.UPDATE) & F.col("id").isNotNull() & (F.col("id") != keyed.NEW_ID)
-                      & F.col("name").isNotNull() & F.col("password").isNotNull() & F.col("role").isNotNull()))
-    latest = keyed.latest_per_key(updates, "id", USER_COLUMNS)
-    result = keyed.upsert(_accounts(spark, folder, location), latest, "id", USER_COLUMNS)
-    return table(spark, location, "users", USERS).replace(result)
+    updates = changes.where((F.col("op") == keyed.UPDATE) & F.col("id").isNotNull() & (F.col("id") != keyed.NEW_ID)
+                            & F.col("name").isNotNull() & F.col("password").isNotNull() & F.col("role").isNotNull())
+    return keyed.upsert(stored, keyed.latest_per_key(updates, "id", USER_COLUMNS), "id", USER_COLUMNS)
+
+
+def without_deleted_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every row of each deleted id removed; NULL ids and duplicates of other rows stay."""
+    return keyed.delete_keys(stored, _deleted_ids(changes), "id")
+
+
+def _deleted_ids(changes):
+    return changes.where((F.col("op") == keyed.DELETE) & F.col("id").isNotNull()).select("id")
+
+
+def users_insert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Distinct stored users plus every complete create; id -1 takes the next ids by seq."""
+    changes = _account_changes(spark, folder)
+    return change_users(spark, folder, location, lambda stored: with_new_users(stored, changes))
 
 
-def _deleted_ids(spark, folder):
-    return (_account_changes(spark, folder)
-            .where((F.col("op") == keyed.DELETE) & F.col("id").isNotNull()).select("id"))
+def users_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Each updated id replaced by its latest complete update, inserted when not stored."""
+    changes = _account_changes(spark, folder)
+    return change_users(spark, folder, location, lambda stored: with_updated_users(stored, changes))
 
 
 def users_delete(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Every row of each deleted id removed; NULL ids and duplicates of other rows stay."""
-    result = keyed.delete_keys(_accounts(spark, folder, location), _deleted_ids(spark, folder), "id")
-    return table(spark, location, "users", USERS).replace(result)
+    """Every row of each deleted user id removed; NULL ids and duplicates of other rows stay."""
+    changes = _account_changes(spark, folder)
+    return change_users(spark, folder, location, lambda stored: without_deleted_users(stored, changes))
+
+
+def users_lifecycle(spark: SparkSession, folder: str, location: str | None = None, stop_after: int | None = None) -> DataFrame:
+    """Load, sign up, update and delete users in turn on one stored table, then list it without passwords.
+
+    Each step starts from what the one before it stored, and its commit names the step. A run that
+    stopped half-way leaves the last finished step readable, and the next run at the same
+    ``location`` goes on after it; once all are done, a run only lists the table. ``stop_after``
+    ends the run after that many steps in all, as an interruption would. Unparseable user lines go
+    to ``<location>_quarantine``.
+    """
+    store = table(spark, location, "users", USERS)
+    changes = _account_changes(spark, folder)
+
+    def loaded(stored: DataFrame) -> DataFrame:
+        lines = checkpointed(classify_user_lines(read_table(spark, folder, "account_lines")))
+        records, rejected = split_user_lines(lines)
+        _quarantine(spark, store, rejected)
+        return stored.unionByName(records.select(*USER_COLUMNS))
+
+    steps = [loaded, lambda stored: with_new_users(stored, changes), lambda stored: with_updated_users(stored, changes),
+             lambda stored: without_deleted_users(stored, changes)]
+    commit = store.latest()
+    done = commit["meta"].get("lifecycle_step", 0) if commit else 0
+    for number, step in enumerate(steps[:stop_after], 1):
+        if number > done:
+            change_users(spark, folder, store.location, step, {"lifecycle_step": number})
+    return list_users(store.read())
 
 
 def users_delete_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """The ``id NOT IN keys`` delete, which also drops rows whose id is NULL."""
-    return keyed.delete_not_in(_accounts(spark, folder), _deleted_ids(spark, folder), "id")
+    return keyed.delete_not_in(_accounts(spark, folder), _deleted_ids(_account_changes(spark, folder)), "id")
 
 
 def apply_account_changes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The whole user change log applied in seq order, written in one write."""
-    stored = _accounts(spark, folder, location)
     valid, rejected = valid_account_changes(_account_changes(spark, folder))
-    explicit, generated = keyed.split_new_ids(valid.select("seq", "op", *USER_COLUMNS), stored)
     store = table(spark, location, "users", USERS)
     _quarantine(spark, store, rejected)
-    return store.replace(keyed.apply_changes(stored, explicit, "id", USER_COLUMNS, generated=generated))
+
+    def applied(stored: DataFrame) -> DataFrame:
+        explicit, generated = keyed.split_new_ids(valid.select("seq", "op", *USER_COLUMNS), stored)
+        return keyed.apply_changes(stored, explicit, "id", USER_COLUMNS, generated=generated)
+
+    return change_users(spark, folder, store.location, applied)
 
 
 def apply_account_changes_resumable(spark: SparkSession, folder: str, location: str | None = None,
@@ -128,14 +185,15 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
     changes = _account_changes(spark, folder)
     valid, _ = valid_account_changes(changes)
     commit = store.latest()
+    version = commit["version"] if commit else 0
     if commit is None or "first_id" not in commit["meta"]:
-        stored = _accounts(spark, folder, location)
+        stored = store.read(commit) if commit else _accounts(spark, folder)
         start_id = keyed.next_id_value(stored, valid)
         first = spark.range(1).select(start_id.alias("s")).first()["s"]
         last_seq, distinct_first, current = None, True, stored
     else:
         first, last_seq = commit["meta"]["first_id"], commit["meta"]["last_seq"]
-        distinct_first, current = False, store.read()
+        distinct_first, current = False, store.read(commit)
     columns = ["seq", "op", *USER_COLUMNS]
     explicit, generated = keyed.split_new_ids(valid.select(*columns), None, start=F.lit(first).cast("bigint"))
     # Numbered once per run: every batch below reads this checkpoint.
@@ -145,7 +203,7 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
     bounds_row = pending.agg(F.max("seq").alias("top"),
                              F.percentile_approx("seq", fractions, 10000).alias("cuts")).first()
     if bounds_row["top"] is None:
-        return store.replace(current.distinct()) if distinct_first else store.read()
+        return store.replace(current.distinct(), expected_version=version) if distinct_first else current
     cuts = sorted({c for c in (bounds_row["cuts"] or []) if c < bounds_row["top"]}) + [bounds_row["top"]]
     low = last_seq
     for n, high in enumerate(cuts):
@@ -154,8 +212,8 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
             batch = batch.where(F.col("seq") > low)
         result = keyed.apply_changes(current, batch, "id", USER_COLUMNS, distinct_first=distinct_first)
         current = store.replace(result, meta={"last_seq": int(high), "first_id": int(first)},
-                                expected_version=store.version())
-        distinct_first, low = False, high
+                                expected_version=version)
+        distinct_first, low, version = False, high, version + 1
         if stop_after is not None and n + 1 >= stop_after:
             break
     return current
@@ -163,18 +221,15 @@ def apply_account_changes_resumable(spark: SparkSession, folder: str, location:
 
 def users_dedupe_rewrite(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store the distinct full user rows; running it again changes nothing."""
-    store = table(spark, location, "users", USERS)
-    if store.latest() is None:
-        store.replace(_accounts(spark, folder, location))
-    return store.replace(store.read().distinct())
+    return change_users(spark, folder, location, lambda stored: stored.distinct())
 
 
 def _rewrite(spark, folder, location, name, schema, columns):
     """Load the table into the store, then replace it with its own current contents."""
     store = table(spark, location, name, schema)
     if store.latest() is None:
-        store.replace(read_table(spark, folder, name).select(*columns))
-    return store.replace(store.read())
+        store.replace(read_table(spark, folder, name).select(*columns), expected_version=0)
+    return change_table(store, store.read(), lambda stored: stored)
 
 
 def users_table_rewrite(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -223,31 +278,29 @@ def roots_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 # Lexicon ---------------------------------------------------------------------------------
 
 def letters_insert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """All letters rows followed by the records of the letters import files; keys unchecked."""
+    """All stored letters rows followed by the records of the letters import files; keys unchecked."""
     new, _ = parse_letters(read_table(spark, folder, "lexicon_files"))
-    result = read_table(spark, folder, "letters").select(*LETTER_COLUMNS).unionByName(new.select(*LETTER_COLUMNS))
-    return table(spark, location, "letters", LETTERS).replace(result)
+    return change_table(table(spark, location, "letters", LETTERS), read_table(spark, folder, "letters"),
+                        lambda stored: stored.unionByName(new.select(*LETTER_COLUMNS)))
 
 
 def roots_insert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every roots row plus every create; keys, parents and spelling are not checked."""
     new = _root_changes(spark, folder).where(F.col("op") == keyed.CREATE).select(*ROOT_COLUMNS)
-    return table(spark, location, "roots", ROOTS).replace(_roots(spark, folder, location).unionByName(new))
+    return change_roots(spark, folder, location, lambda stored: stored.unionByName(new))
 
 
 def roots_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each updated key replaced by its latest update, inserted when not stored."""
     updates = _root_changes(spark, folder).where(F.col("op") == keyed.UPDATE)
     latest = keyed.latest_per_key(updates, "root", ROOT_COLUMNS)
-    result = keyed.upsert(_roots(spark, folder, location), latest, "root", ROOT_COLUMNS)
-    return table(spark, location, "roots", ROOTS).replace(result)
+    return change_roots(spark, folder, location, lambda stored: keyed.upsert(stored, latest, "root", ROOT_COLUMNS))
 
 
 def roots_delete(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Roots removed by key; their children stay and become orphans."""
     keys = _root_changes(spark, folder).where(F.col("op") == keyed.DELETE).select("root")
-    result = keyed.delete_keys(_roots(spark, folder, location), keys, "root")
-    return table(spark, location, "roots", ROOTS).replace(result)
+    return change_roots(spark, folder, location, lambda stored: keyed.delete_keys(stored, keys, "root"))
 
 
 def apply_root_changes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -256,7 +309,7 @@ def apply_root_changes(spark: SparkSession, folder: str, location: str | None =
     store = table(spark, location, "roots", ROOTS)
     _quarantine(spark, store, rejected)
     changes = valid.select("seq", "op", *ROOT_COLUMNS)
-    return store.replace(keyed.apply_changes(_roots(spark, folder, location), changes, "root", ROOT_COLUMNS))
+    return change_roots(spark, folder, store.location, lambda stored: keyed.apply_changes(stored, changes, "root", ROOT_COLUMNS))
 
 
 # Oracle SQL (DuckDB dialect) stating what the jobs above return.

@@ -3,7 +3,7 @@
 Layout under ``location``::
 
     _versions/<n>-<attempt>/part-*.json   rows written by one attempt at version n
-    _commits/<n>.json                     commit marker of version n: its folder and metadata
+    _commits/<n>.json                     commit marker of version n: its folders and metadata
 
 A replacement first writes every row of the new version, then its commit marker under another name,
 and renames it into place unless that name is taken, so a marker appears whole or not at
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -75,19 +76,20 @@ class JsonTable:
         names = self._marker_names()
         return self._marker(names[-1]) if names else None
 
-    def read(self) -> DataFrame:
-        """The committed table read back as JSON lines under the fixed schema."""
-        commit = self.latest()
+    def read(self, commit: dict | None = None) -> DataFrame:
+        """The newest version, or that of ``commit``, read back as JSON lines under the fixed schema."""
+        commit = commit or self.latest()
         if commit is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).options(**TIMES).json(commit["path"])
+        return self.spark.read.schema(self.schema).options(**TIMES).json([*commit.get("earlier", []), commit["path"]])
 
     def replace(self, df: DataFrame, meta: dict | None = None,
-                expected_version: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version in one write, commit it, return a fresh read.
+                expected_version: int | None = None, keep: bool = False) -> DataFrame:
+        """Write ``df`` as the next version in one write, commit it, return a fresh read of it.
 
         ``expected_version`` guards read-modify-write jobs: the commit fails if another
-        writer committed since the caller read version ``expected_version``.
+        writer committed since the caller read version ``expected_version``. With ``keep``
+        the rows are added to those of the version before, which are not written again.
         """
         commit = self.latest()
         current = commit["version"] if commit else 0
@@ -99,6 +101,8 @@ class JsonTable:
            .write.mode("errorifexists").option("ignoreNullFields", "true").options(**TIMES)
            .json(path))
         marker = {"version": version, "path": path, "meta": meta or {}}
+        if keep and commit:
+            marker["earlier"] = [*commit.get("earlier", []), commit["path"]]
         draft = self._path(f"_commits/draft-{uuid.uuid4().hex}")
         stream = self._fs().create(draft, False)
         try:
@@ -106,7 +110,7 @@ class JsonTable:
         finally:
             stream.close()
         self._publish(draft, version)
-        return self.read()
+        return self.read(marker)
 
     def _publish(self, draft, version: int) -> None:
         """Rename a finished marker into place; refuses to replace another writer's."""
@@ -128,6 +132,18 @@ class JsonTable:
         return commit["version"] if commit else 0
 
 
+def change_table(store: JsonTable, original: DataFrame, change: Callable[[DataFrame], DataFrame],
+                 meta: dict | None = None) -> DataFrame:
+    """Store what ``change`` makes of the newest version, or of ``original`` before the first.
+
+    The write is refused with ``CommitConflict`` if another job committed a version since that one
+    was read, so no change is lost.
+    """
+    commit = store.latest()
+    current = store.read(commit) if commit else original.select(*store.schema.fieldNames())
+    return store.replace(change(current), meta, expected_version=commit["version"] if commit else 0)
+
+
 def current_table(spark: SparkSession, folder: str, name: str, location: str | None, schema: StructType) -> DataFrame:
     """The version stored at ``location`` if there is one, else table ``name`` in ``folder``."""
     stored = JsonTable(spark, location, schema) if location else None
