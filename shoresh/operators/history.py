@@ -31,7 +31,7 @@ def row_intervals(stored: DataFrame, changes: DataFrame, key: str, columns: Sequ
     with ``seq``, ``ts``, ``op`` and ``columns``. Creates that ask for a generated key are rows no
     change can name, so they stay.
     """
-    asking = F.coalesce((F.col("op") == keyed.CREATE) & F.col(key).cast("string").eqNullSafe(str(keyed.NEW_ID)), F.lit(False))
+    asking = keyed.asks_for_key(changes, key)
     replacing = F.when(F.col("op") != keyed.CREATE, F.col("ts"))
     first = changes.groupBy(key).agg(F.min(replacing).alias("until"))
     original = stored.select(*columns).distinct().join(first, key, "left").select(*columns, F.expr(START).alias("since"), "until")

@@ -20,6 +20,13 @@ OPS = (CREATE, UPDATE, DELETE)
 NEW_ID = -1
 
 
+def asks_for_key(changes: DataFrame, key: str) -> Column:
+    """Whether a change is a create that wants a generated key; only whole numbers are generated."""
+    if dict(changes.dtypes)[key] == "string":
+        return F.lit(False)
+    return F.coalesce((F.col("op") == CREATE) & (F.col(key) == NEW_ID), F.lit(False))
+
+
 def next_id_value(stored: DataFrame, changes: DataFrame | None = None, id_col: str = "id") -> Column:
     """Scalar column: 1 + the largest non-NULL id among ``stored`` rows and the explicit
     (not -1) ids of ``changes``; 1 when there is none."""
@@ -111,7 +118,7 @@ def compact_changes(changes: DataFrame, key: str) -> DataFrame:
     Every key named by a change keeps at least one row, so the largest explicit id, and
     with it every generated id, is unchanged by compaction.
     """
-    asking = F.coalesce((F.col("op") == CREATE) & (F.col(key) == NEW_ID), F.lit(False))
+    asking = asks_for_key(changes, key)
     replacing = changes.where(F.col("op").isin(UPDATE, DELETE))
     last = replacing.groupBy(key).agg(F.max("seq").alias("_last_seq"))
     kept_replace = replacing.join(last, key).where(F.col("seq") == F.col("_last_seq")).drop("_last_seq")

@@ -12,11 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shoresh.plans import accounts, maintenance
 from shoresh.plans.maintenance import checkpointed
-from shoresh.schemas import USER_COLUMNS, USERS
+from shoresh.schemas import ROOT_COLUMNS, USER_COLUMNS, USERS
 from shoresh.session import scratch_path
-from shoresh.sources.json_table import JsonTable
+from shoresh.sources.json_table import TIMES, JsonTable
 from shoresh.sources.tables import read_table
-from shoresh.streaming import audits, changes, ingest, windows
+from shoresh.streaming import audits, changes, counts, ingest, windows
 from shoresh.streaming.runner import log_stream, run, to_files
 
 
@@ -96,6 +96,27 @@ def account_changes_stream_apply(spark: SparkSession, folder: str, location: str
     return users.read()
 
 
+def child_counts_live_stream(spark: SparkSession, folder: str, location: str | None = None,
+                             files_per_trigger: int | None = None) -> DataFrame:
+    """Child counts of the roots table, kept current from a stored log of changes that is read as a stream.
+
+    The log is first stored in the order in which the changes were made. Running the job again at the
+    same ``location`` goes on where it stopped.
+    """
+    base = (location or scratch_path(spark, "child_counts")).rstrip("/")
+    edits = read_table(spark, folder, "root_changes")
+    landed = JsonTable(spark, f"{base}/landed", edits.schema)
+    if landed.latest() is None:
+        landed.replace(edits.repartitionByRange("ts").sortWithinPartitions("ts"), expected_version=0)
+    reader = spark.readStream.schema(landed.schema).options(**TIMES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    roots = checkpointed(read_table(spark, folder, "roots").select(*ROOT_COLUMNS).distinct().select("root", "parent"))
+    stored = JsonTable(spark, f"{base}/counts", counts.DIFFERENCES)
+    log = JsonTable(spark, f"{base}/changes", counts.CHANGES)
+    quarantine = JsonTable(spark, f"{base}/quarantine", StructType(landed.schema.fields + [StructField("reason", StringType())]))
+    run(counts.keep_child_counts(reader.json(landed.latest()["path"]), roots, stored, log, quarantine, f"{base}/checkpoint"))
+    return counts.current_counts(stored.read())
 
 
 # Oracle SQL (DuckDB dialect): what each job's output table holds once its input is drained.
@@ -103,6 +124,7 @@ LOGIN_AUDIT_STREAM_SQL = accounts.CHECK_CREDENTIALS_SQL
 ACCESS_AUDIT_STREAM_SQL = accounts.CHECK_PERMISSIONS_SQL
 ACCOUNT_CHANGES_STREAM_APPLY_SQL = maintenance.APPLY_ACCOUNT_CHANGES_SQL
 BROWSE_LOG_INGEST_STREAM_SQL = "SELECT * FROM browse_requests"
+CHILD_COUNTS_LIVE_STREAM_SQL = f"SELECT parent, count(*) AS root_count FROM ({maintenance.APPLY_ROOT_CHANGES_SQL}) t GROUP BY parent"
 LOGIN_ATTEMPTS_DEDUP_INGEST_STREAM_SQL = "SELECT DISTINCT * FROM login_attempts"
 
 FAILED_LOGINS_WINDOWED_STREAM_SQL = """
