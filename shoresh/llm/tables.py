@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from shoresh.session import scratch_path
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the shared folder and read back, so that a lost executor costs one step."""
+def stored(frame: DataFrame, name: str, **options: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back, so that a lost executor costs one step.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 

@@ -239,13 +239,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     off, or at text that isn't a record. A file without records gives no rows.
     """
     checkpoint_dir(spark)
-    pieces = stored(candidates(spark, path), "archive_pieces")
+    pieces = stored(candidates(spark, path), "archive_pieces", compression="zstd")
     places = stored(owners(pieces), "archive_places")
     place = ["file", "split", "at"]
     alone = (F.col("start") == F.col("record")) & (F.col("span") <= F.col("size"))
     whole = pieces.join(places.where(alone).select(*place), place)
-    # Payloads that hold text like the start of a record are put together again.
-    parts = places.where(~F.coalesce(alone, F.lit(False))).select(*place, "start", "record")
+    # Payloads that hold text like the start of a record are put together again. Their pieces are listed in a table
+    # of their own: where they are few, Spark sees that and doesn't move all texts to find them.
+    parts = stored(places.where(~F.coalesce(alone, F.lit(False))).select(*place, "start", "record"), "archive_parts")
     text = F.concat("before", F.coalesce("payload", F.lit(b"")), "after").alias("text")
     joined = (pieces.select(*place, text).join(parts, place).groupBy("file", "record")
               .agg(F.sort_array(F.collect_list(F.struct("start", "text"))).alias("parts")).select(F.col("parts.text").alias("texts")))
