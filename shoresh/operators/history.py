@@ -1,4 +1,4 @@
-"""A keyed table as it stood at any moment, and the account checks against it.
+"""A keyed table as it stood at any moment, and the pages and account checks that depend on it.
 
 Changes have a caller's order, ``seq``, and a time, ``ts``, which may disagree. At a moment only the
 changes made by then count, applied in ``seq`` order. A stored row is therefore there from its own
@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.operators import access, keyed
+from shoresh.operators.hierarchy import prefixes
 from shoresh.operators.lookup import distinct_logged
+from shoresh.operators.requests import asked_pages, page_figures
 from shoresh.operators.running import as_of, running
+from shoresh.session import checkpointed
 
 #: Changes of one key that a task takes together, by their ``seq``.
 SEQ_BUCKET = 100_000
@@ -58,6 +61,40 @@ def name_states(intervals: DataFrame) -> DataFrame:
     return single.select("name", F.struct("ts", "n", "password", "role").alias("account"))
 
 
+def page_states(letters: DataFrame, intervals: DataFrame) -> DataFrame:
+    """(asked, page): the answer ``page.n`` to everything a page can ask about, from each moment it changes.
+
+    ``asked`` is a struct of kind and key as in ``requests.page_answers``. ``intervals`` are those of
+    the roots table; letters never change.
+    """
+    def steps(rows: DataFrame, kind: str, key: str, *more: str) -> DataFrame:
+        asked = F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), *more).alias("asked")
+        comes = rows.select(asked, F.col("since").alias("ts"), F.lit(1).alias("n"))
+        goes = rows.where(F.col("until").isNotNull()).select(asked, F.col("until").alias("ts"), F.lit(-1).alias("n"))
+        return comes.unionByName(goes).groupBy("asked", "ts").agg(F.sum("n").alias("n"))
+
+    def held(changes: DataFrame) -> DataFrame:
+        return running(changes, "asked", ["ts"], F.date_trunc("hour", "ts"), {"held": ("sum", F.col("n"))})
+
+    listed = prefixes(intervals, ["parent", "since", "until"])
+    always = letters.select("letter", F.expr(START).alias("since"), F.lit(None).cast("timestamp_ntz").alias("until"))
+    # A parent counts under a prefix from its first row there until its last one goes.
+    parents = held(steps(listed, "root_counts", "prefix", "parent"))
+    turns = ((F.col("held") > 0).cast("int") - (F.col("held") - F.col("n") > 0).cast("int")).alias("n")
+    parents = (parents.select(F.struct("asked.kind", "asked.key").alias("asked"), "ts", turns).where("n <> 0")
+               .groupBy("asked", "ts").agg(F.sum("n").alias("n")))
+    changes = (steps(listed, "prefix", "prefix").unionByName(steps(intervals, "parent", "parent"))
+               .unionByName(steps(intervals, "root", "root")).unionByName(steps(always, "letter", "letter")).unionByName(parents))
+    return held(changes).select("asked", F.struct("ts", F.col("held").alias("n")).alias("page"))
+
+
+def pages_as_of(requests: DataFrame, letters: DataFrame, states: DataFrame) -> DataFrame:
+    """Every logged page served from the lexicon of its moment, given the states of :func:`page_states`."""
+    asks = asked_pages(requests).select("request_id", "ts", "route", "valid", F.struct(
+        F.col("_kind").alias("kind"), F.col("_key").alias("key")).alias("asked"))
+    return as_of(asks, states, "asked", "page").select("request_id", "ts", "route", *page_figures(F.col("page.n"), letters))
+
+
 def login_audit(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct attempt with the status and role that the users table of its moment gives.
 
@@ -108,3 +145,41 @@ def stale_actions(requests: DataFrame, name_sessions: DataFrame, accounts: DataF
         decision(F.col("action"), known, role).alias("current_decision"),
         decision(F.col("action"), in_session, F.col("session.role")).alias("_session_decision"))
     return out.where((F.col("_session_decision") == access.ALLOWED) & (F.col("current_decision") != access.ALLOWED)).drop("_session_decision")
+
+
+def login_sessions(attempts: DataFrame, logouts: DataFrame, requests: DataFrame, pages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row for each successful login: the failed tries before it, how its session ended, and what happened in it.
+
+    A session ends with the name's next login or logout; its end isn't part of it. ``accounts`` is
+    the users table that decides which logins succeed.
+    """
+    labelled = access.credential_status(attempts.select("attempt_id", "ts", "username", "password"), accounts)
+    tries = checkpointed(labelled.where(F.col("username").isNotNull()).select(
+        F.col("username").alias("name"), "ts", "attempt_id", F.col("status").alias("_status"), F.col("granted_role").alias("_role")))
+    logins = tries.where(F.col("_status") == access.OK)
+    turns = sessions(logins.withColumnsRenamed({"name": "username", "_role": "role"}), logouts.where(F.col("username").isNotNull()))
+
+    # Looking ahead is a running minimum from the last moment to the first.
+    hours_back = -F.unix_seconds(F.date_trunc("hour", "ts"))
+    line = turns.select("name", F.col("session.ts").alias("ts"), "session")
+    ends = running(line, "name", [F.desc("session")], hours_back, {"next": ("min", F.col("session"))}, with_current=False)
+    opened = ends.where("session.open").select(
+        F.col("session.attempt_id").alias("login_attempt_id"), F.col("name").alias("username"), F.col("session.ts").alias("login_ts"),
+        F.col("session.role").alias("session_role"), F.col("next.ts").alias("end_ts"),
+        F.when(F.col("next.open"), F.lit("login")).when(~F.col("next.open"), F.lit("logout")).alias("ended_by"))
+    opens = F.when(F.col("_status") == access.OK, F.struct("ts", "attempt_id"))
+    ahead = running(tries, "name", [F.desc("ts"), F.desc("attempt_id")], hours_back, {"opened": ("min", opens)})
+    failed = (ahead.where((F.col("_status") != access.OK) & F.col("opened").isNotNull())
+              .groupBy(F.col("opened.attempt_id").alias("_login")).agg(F.count(F.lit(1)).alias("n_failed_before")))
+
+    def within(log: DataFrame, *figures) -> DataFrame:
+        found = as_of(log.withColumnRenamed("username", "name"), turns, "name", "session").where("session.open")
+        return found.groupBy(F.col("session.attempt_id").alias("_login")).agg(*figures)
+
+    allowed = decision(F.col("action"), F.lit(True), F.col("session.role")) == access.ALLOWED
+    seen = within(pages.select("ts", "username"), F.count(F.lit(1)).alias("n_pages"))
+    acted = within(distinct_logged(requests.select("request_id", "ts", "username", "action"), "request_id"),
+                   F.count_if(allowed).alias("n_allowed"), F.count_if(~allowed).alias("n_refused"))
+    for part in (failed, seen, acted):
+        opened = opened.join(part, F.col("login_attempt_id") == F.col("_login"), "left").drop("_login")
+    return opened.fillna(0, ["n_failed_before", "n_pages", "n_allowed", "n_refused"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.functions.sorting import column_expr, direction_expr
@@ -59,8 +59,8 @@ def page_answers(letters: DataFrame, roots: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()))
 
 
-def serve_log(requests: DataFrame, letters: DataFrame, roots: DataFrame) -> DataFrame:
-    """For every request: served (valid sort), page rows and, for lookups, whether it hits."""
+def asked_pages(requests: DataFrame) -> DataFrame:
+    """Every request with ``valid`` and the ``_kind`` and ``_key`` of the answer it asks for (see ``page_answers``)."""
     checked = validate_sort(requests)
     route, target, parent = F.col("route"), F.col("target"), F.col("parent")
     by_parent = (route == ROOTS_VIEW) & parent.isNotNull() & (parent != "")
@@ -73,11 +73,12 @@ def serve_log(requests: DataFrame, letters: DataFrame, roots: DataFrame) -> Data
     ask_key = (F.when(route.isin(LETTER_READ, ROOT_READ), target)
                 .when(by_parent, parent)
                 .when(route.isin(ROOTS_VIEW, ROOT_COUNTS), prefix))
-    asks = checked.select("request_id", "route", "valid",
-                          ask_kind.alias("_kind"), ask_key.alias("_key"))
-    answers = page_answers(letters, roots)
-    joined = asks.join(answers, (F.col("_kind") == F.col("kind")) & (F.col("_key") == F.col("key")), "left")
-    value = F.coalesce(F.col("value"), F.lit(0).cast("bigint"))
+    return checked.withColumns({"_kind": ask_kind, "_key": ask_key})
+
+
+def page_figures(value: Column, letters: DataFrame) -> list[Column]:
+    """``served``, ``n_rows`` and ``found`` of an asked page whose answer is ``value``, NULL for none."""
+    route, value = F.col("route"), F.coalesce(value, F.lit(0).cast("bigint"))
     n_letters = letters.select(F.count(F.lit(1))).scalar()
     n_rows = (F.when(~F.col("valid"), F.lit(None).cast("bigint"))
                .when(route == LETTERS_ALL, n_letters)
@@ -85,8 +86,15 @@ def serve_log(requests: DataFrame, letters: DataFrame, roots: DataFrame) -> Data
                .when(route.isin(ROOTS_VIEW, ROOT_COUNTS), value))
     found = (F.when(route == LETTER_READ, value >= 1)
               .when(route == ROOT_READ, value == 1))
-    return joined.select("request_id", "route", F.col("valid").alias("served"),
-                         n_rows.alias("n_rows"), found.alias("found"))
+    return [F.col("valid").alias("served"), n_rows.alias("n_rows"), found.alias("found")]
+
+
+def serve_log(requests: DataFrame, letters: DataFrame, roots: DataFrame) -> DataFrame:
+    """For every request: served (valid sort), page rows and, for lookups, whether it hits."""
+    asks = asked_pages(requests).select("request_id", "route", "valid", "_kind", "_key")
+    answers = page_answers(letters, roots)
+    joined = asks.join(answers, (F.col("_kind") == F.col("kind")) & (F.col("_key") == F.col("key")), "left")
+    return joined.select("request_id", "route", *page_figures(F.col("value"), letters))
 
 
 def popular_targets(requests: DataFrame, k: int = 20) -> DataFrame:

@@ -18,18 +18,12 @@ from pyspark.sql.types import StructType
 from shoresh.operators import keyed, quality
 from shoresh.operators.access import list_users
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
-from shoresh.session import checkpoint_dir, scratch_path
+from shoresh.session import checkpointed, scratch_path
 from shoresh.sources.json_table import JsonTable, change_table
 from shoresh.sources.raw_json import classify_user_lines, parse_letters, split_user_lines
 from shoresh.sources.tables import read_table
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def table(spark: SparkSession, location: str | None, name: str, schema: StructType) -> JsonTable:
     """The table stored at ``location``, or in a fresh scratch folder named after ``name``."""
     return JsonTable(spark, location or scratch_path(spark, name), schema)

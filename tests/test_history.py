@@ -7,11 +7,12 @@ from datetime import datetime, timedelta
 import duckdb
 import pytest
 
-from shoresh.plans import history
+from shoresh.plans import browse_log, history, maintenance
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
-JOBS = [(history.login_audit_as_of, history.LOGIN_AUDIT_AS_OF_SQL), (history.stale_session_actions, history.STALE_SESSION_ACTIONS_SQL)]
+JOBS = [(history.login_audit_as_of, history.LOGIN_AUDIT_AS_OF_SQL), (history.stale_session_actions, history.STALE_SESSION_ACTIONS_SQL),
+        (history.login_sessions, history.LOGIN_SESSIONS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
@@ -19,7 +20,7 @@ JOBS = [(history.login_audit_as_of, history.LOGIN_AUDIT_AS_OF_SQL), (history.sta
 def test_jobs_match_sql(spark, name, job, sql):
     folder = os.path.join(data_dir(), name)
     con = duckdb.connect()
-    for table in ("accounts", "account_changes", "login_attempts", "access_requests", "logouts"):
+    for table in ("accounts", "account_changes", "login_attempts", "access_requests", "logouts", "browse_requests"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     found = spark_rows(job(spark, folder))
     assert found
@@ -67,3 +68,25 @@ def test_matches_a_replay_of_every_moment(spark, tmp_path):
         expected.append((attempt_id, ts, username, status, held[0][3] if status == "ok" else None))
     assert {r[3] for r in expected} == {"user_not_found", "ok", "incorrect_password"}
     assert_same_rows(spark_rows(history.login_audit_as_of(spark, str(tmp_path))), expected)
+
+
+def test_pages_of_a_moment(spark, small_folder, tmp_path):
+    """Requests at a few moments are served like the whole log is from the table with the changes made by then."""
+    con = duckdb.connect()
+    for table in ("roots", "root_changes", "browse_requests", "letters"):
+        con.execute(f"CREATE TABLE {table} AS SELECT * FROM read_parquet('{small_folder}/{table}.parquet')")
+    moments = [r[0] for r in con.sql("SELECT quantile_disc(ts, [0.0, 0.3, 0.7, 1.0]) FROM root_changes").fetchall()][0]
+    expected = []
+    for moment in moments:
+        con.execute("CREATE OR REPLACE TABLE all_changes AS SELECT * FROM read_parquet(?)", [f"{small_folder}/root_changes.parquet"])
+        con.execute("CREATE OR REPLACE TABLE root_changes AS SELECT * FROM all_changes WHERE ts <= ?", [moment])
+        con.execute(f"CREATE OR REPLACE TABLE roots AS SELECT * FROM read_parquet('{small_folder}/roots.parquet')")
+        con.execute(f"CREATE OR REPLACE TABLE applied AS {maintenance.APPLY_ROOT_CHANGES_SQL}")
+        con.execute("CREATE OR REPLACE TABLE roots AS SELECT * FROM applied")
+        expected += [(r[0], moment, *r[1:]) for r in duck_rows(con, browse_log.SERVE_BROWSE_LOG_SQL)]
+    requests = spark.read.parquet(f"{small_folder}/browse_requests.parquet").drop("ts")
+    at = spark.createDataFrame([(m,) for m in moments], "ts timestamp_ntz")
+    requests.join(at).write.parquet(str(tmp_path / "browse_requests.parquet"))
+    for table in ("roots", "root_changes", "letters"):
+        os.symlink(f"{small_folder}/{table}.parquet", tmp_path / f"{table}.parquet")
+    assert_same_rows(spark_rows(history.browse_log_as_of(spark, str(tmp_path))), expected)
