@@ -1,11 +1,13 @@
-"""The words of the glosses, each with the roots it explains."""
+"""Glosses of the roots: their words as a reverse dictionary, those a root inherits, and entries merged by spelling."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoresh.operators.spelling import bare
 from shoresh.schemas import ROOT_COLUMNS
+from shoresh.session import checkpointed
 
 GLOSSES = ("action", "object", "abstract", "definition")
 #: Folders of a stored index; a word is read from one of them.
@@ -28,6 +30,45 @@ def word_index(roots: DataFrame) -> DataFrame:
     return uses.join(spread, same).select("word", "root", "n_uses", "n_roots")
 
 
+def inherited(roots: DataFrame) -> DataFrame:
+    """(root, field, value, depth): each gloss of a root, or of its nearest ancestors that have it.
+
+    Values move down the tree one link a pass, and a root takes those that reach it first, so every
+    root and field is settled once and cycles come to an end. Of several values at one depth the
+    first in code-point order is taken.
+    """
+    rows = roots.select(*ROOT_COLUMNS).distinct()
+    parents = rows.select(F.col("root").alias("parent")).distinct()
+    links = checkpointed(rows.select("root", "parent").distinct().join(parents, "parent", "left_semi"))
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in GLOSSES]))
+    new = checkpointed(rows.select("root", named.alias("gloss")).select("root", "gloss.*").where("value IS NOT NULL")
+                       .groupBy("root", "field").agg(F.min("value").alias("value")).withColumn("depth", F.lit(0)))
+    found = new
+    while not new.isEmpty():
+        above = new.select(F.col("root").alias("above"), "field", "value", "depth")
+        # The second condition lets Spark split the partition of a parent with very many children.
+        same = (F.col("parent") == F.col("above")) & (F.xxhash64("parent") == F.xxhash64("above"))
+        new = checkpointed(links.join(above, same).groupBy("root", "field").agg(
+            F.min("value").alias("value"), (F.first("depth") + 1).alias("depth")).join(found, ["root", "field"], "left_anti"))
+        found = found.unionByName(new)
+    return found.select("root", "field", "value", "depth")
+
+
+def merged(roots: DataFrame) -> DataFrame:
+    """One entry per spelling without marks and outer white space, with all that its rows say, and its children.
+
+    ``roots`` must hold no spelling that is NULL or bare of letters.
+    """
+    rows = roots.select(F.col("root").alias("spelling"), bare(F.col("parent")).alias("parent"), *GLOSSES).distinct()
+    lists = {"spellings": "spelling", "parents": "parent", "actions": "action", "objects": "object",
+             "abstracts": "abstract", "definitions": "definition"}
+    entries = rows.groupBy(bare(F.col("spelling")).alias("entry")).agg(
+        *[F.sort_array(F.collect_set(column)).alias(name) for name, column in lists.items()])
+    children = (rows.select(bare(F.col("spelling")).alias("child"), F.col("parent").alias("_parent")).distinct()
+                .groupBy("_parent").agg(F.count(F.lit(1)).alias("child_count")))
+    return entries.join(children, F.col("entry") == F.col("_parent"), "left").drop("_parent").fillna(0, ["child_count"])
+
+
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 FINAL_LETTERS, PLAIN_LETTERS = "ךםןףץ", "כמנפצ"
 
 
+def bare(text: Column) -> Column:
+    """``text`` without combining marks and without white space at its ends."""
+    return F.regexp_replace(F.regexp_replace(text, r"\p{M}+", ""), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def folded(text: Column) -> Column:
-    """``text`` without combining marks and without white space at its ends, with final letters in their plain form."""
-    bare = F.regexp_replace(F.regexp_replace(text, r"\p{M}+", ""), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    return F.translate(bare, FINAL_LETTERS, PLAIN_LETTERS)
+    """The ``bare`` text with final letters in their plain form."""
+    return F.translate(bare(text), FINAL_LETTERS, PLAIN_LETTERS)
 
 
 def one_shorter(text: Column) -> Column:

@@ -9,9 +9,9 @@ from shoresh.functions.text import node_kind
 from shoresh.operators import glosses, hierarchy, keyed, spelling
 from shoresh.operators.numbering import numbered
 from shoresh.operators.requests import ROOT_READ, ROOTS_VIEW
-from shoresh.plans.maintenance import change_roots, checkpointed, valid_root_changes
+from shoresh.plans.maintenance import change_roots, valid_root_changes
 from shoresh.schemas import COUNT, ROOT_COLUMNS, ROOTS
-from shoresh.session import scratch_path
+from shoresh.session import checkpointed, scratch_path
 from shoresh.sources.json_table import JsonTable
 from shoresh.sources.raw_json import parse_roots
 from shoresh.sources.tables import read_table
@@ -45,6 +45,26 @@ def gloss_word_index(spark: SparkSession, folder: str, location: str | None = No
     return spark.read.parquet(location).drop("bucket")
 
 
+def inherited_glosses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every root's glosses, those it lacks taken from its nearest ancestors that have them."""
+    return glosses.inherited(read_table(spark, folder, "roots"))
+
+
+def lexicon_merge(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Stored and imported roots merged into one stored entry per spelling, so that each has one page.
+
+    Unparseable files and records without a spelling go to quarantines next to ``location``.
+    """
+    base = (location or scratch_path(spark, "entries")).rstrip("/")
+    records, bad_files = parse_roots(read_table(spark, folder, "lexicon_files"))
+    rows = checkpointed(read_table(spark, folder, "roots").select(*ROOT_COLUMNS).unionByName(records.select(*ROOT_COLUMNS)))
+    spelt = F.coalesce(spelling.bare(F.col("root")) != "", F.lit(False))
+    for name, rejected in (("files", bad_files), ("records", rows.where(~spelt))):
+        JsonTable(spark, f"{base}_quarantine_{name}", rejected.schema).replace(rejected)
+    entries = glosses.merged(rows.where(spelt))
+    return JsonTable(spark, base, entries.schema).replace(entries)
+
+
 #: Stored pages; ``page`` names a letter's folder.
 PAGES = ("letter string, position long, root string, parent string, parent_kind string, action string, object string, "
          "abstract string, definition string, root_count long, is_leaf boolean, page string")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoresh.plans.maintenance import change_roots, checkpointed, table
+from shoresh.plans.maintenance import change_roots, table
 from shoresh.schemas import LETTER_COLUMNS, LETTERS, ROOT_COLUMNS, ROOTS, USER_COLUMNS, USERS
+from shoresh.session import checkpointed
 from shoresh.sources import raw_json
 from shoresh.sources.json_table import JsonTable
 from shoresh.sources.tables import read_table

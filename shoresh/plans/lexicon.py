@@ -1,11 +1,15 @@
-"""Jobs that browse the lexicon: letters, roots, child counts and page indexes."""
+"""Jobs that browse the lexicon: letters, roots, child counts and page indexes.
+
+``location`` names a stored roots table to browse instead of the one in ``folder``, once a job has
+written one there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoresh.operators import hierarchy
-from shoresh.schemas import ROOT_COLUMNS, ROOTS
+from shoresh.schemas import ROOTS
 from shoresh.sources.json_table import current_table
 from shoresh.sources.tables import read_table
 
@@ -13,73 +17,73 @@ from shoresh.sources.tables import read_table
 DEFAULT_PARENT = "א"
 
 
+def _roots(spark: SparkSession, folder: str, location: str | None) -> DataFrame:
+    return current_table(spark, folder, "roots", location, ROOTS)
+
+
 def letters_list(spark: SparkSession, folder: str, column: str | None = "letter",
-                 direction: str | None = "ASC") -> DataFrame:
+                 direction: str | None = "ASC", location: str | None = None) -> DataFrame:
     """Every letter with its number of direct child roots, sorted at run time."""
     return hierarchy.list_letters(read_table(spark, folder, "letters"),
-                                  read_table(spark, folder, "roots"), column, direction)
+                                  _roots(spark, folder, location), column, direction)
 
 
 def roots_list(spark: SparkSession, folder: str, column: str | None = "root",
                direction: str | None = "ASC", location: str | None = None) -> DataFrame:
-    """Every root with its number of direct children, sorted at run time.
-
-    ``location`` names a stored roots table to list instead, once a job has written one.
-    """
-    return hierarchy.list_roots(current_table(spark, folder, "roots", location, ROOTS), column, direction)
+    """Every root with its number of direct children, sorted at run time."""
+    return hierarchy.list_roots(_roots(spark, folder, location), column, direction)
 
 
 def roots_by_prefix(spark: SparkSession, folder: str, prefix: str = "א", column: str | None = "root",
-                    direction: str | None = "ASC") -> DataFrame:
+                    direction: str | None = "ASC", location: str | None = None) -> DataFrame:
     """Roots whose spelling starts with ``prefix``, with child counts over the whole lexicon."""
-    return hierarchy.browse_roots(read_table(spark, folder, "roots"), prefix=prefix,
+    return hierarchy.browse_roots(_roots(spark, folder, location), prefix=prefix,
                                   column=column, direction=direction)
 
 
 def roots_by_parent(spark: SparkSession, folder: str, parent: str = DEFAULT_PARENT,
-                    column: str | None = "root", direction: str | None = "ASC") -> DataFrame:
+                    column: str | None = "root", direction: str | None = "ASC", location: str | None = None) -> DataFrame:
     """Direct children of one node, each with its own child count."""
     if not parent:
         raise ValueError("parent must be a non-empty letter or root spelling")
-    return hierarchy.browse_roots(read_table(spark, folder, "roots"), parent=parent,
+    return hierarchy.browse_roots(_roots(spark, folder, location), parent=parent,
                                   column=column, direction=direction)
 
 
-def root_counts_by_prefix(spark: SparkSession, folder: str, prefix: str = "א") -> DataFrame:
+def root_counts_by_prefix(spark: SparkSession, folder: str, prefix: str = "א", location: str | None = None) -> DataFrame:
     """Children per parent among the roots whose spelling starts with ``prefix``."""
-    return hierarchy.counts_by_prefix(read_table(spark, folder, "roots"), prefix)
+    return hierarchy.counts_by_prefix(_roots(spark, folder, location), prefix)
 
 
-def child_counts(spark: SparkSession, folder: str) -> DataFrame:
+def child_counts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Direct children of every parent value, NULL as one group."""
-    return hierarchy.child_counts(read_table(spark, folder, "roots"))
+    return hierarchy.child_counts(_roots(spark, folder, location))
 
 
-def classify_nodes(spark: SparkSession, folder: str) -> DataFrame:
+def classify_nodes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every root labelled by its parent's kind and whether it is a leaf."""
-    return hierarchy.classify_nodes(read_table(spark, folder, "roots"))
+    return hierarchy.classify_nodes(_roots(spark, folder, location))
 
 
-def root_records(spark: SparkSession, folder: str) -> DataFrame:
+def root_records(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Roots shaped as records with renamed fields and child counts."""
-    return hierarchy.root_records(read_table(spark, folder, "roots"))
+    return hierarchy.root_records(_roots(spark, folder, location))
 
 
-def letter_pages(spark: SparkSession, folder: str) -> DataFrame:
+def letter_pages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Per letter: roots its page lists and roots hung directly under it."""
-    return hierarchy.letter_pages(read_table(spark, folder, "letters"), read_table(spark, folder, "roots"))
+    return hierarchy.letter_pages(read_table(spark, folder, "letters"), _roots(spark, folder, location))
 
 
 def roots_sorted_top(spark: SparkSession, folder: str, column: str | None = "root",
-                     direction: str | None = "ASC", k: int = 100) -> DataFrame:
+                     direction: str | None = "ASC", k: int = 100, location: str | None = None) -> DataFrame:
     """The first ``k`` roots, with child counts, under a run-time order."""
-    return hierarchy.sorted_top(read_table(spark, folder, "roots"), column, direction, k)
+    return hierarchy.sorted_top(_roots(spark, folder, location), column, direction, k)
 
 
-def roots_distinct(spark: SparkSession, folder: str) -> DataFrame:
+def roots_distinct(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The roots table without whole-row duplicates, in key order."""
-    roots = read_table(spark, folder, "roots").select(*ROOT_COLUMNS)
-    return hierarchy.distinct_sorted(roots, "root")
+    return hierarchy.distinct_sorted(_roots(spark, folder, location), "root")
 
 
 # Oracle SQL (DuckDB dialect, tables registered as views under their names) stating what

@@ -1,4 +1,7 @@
-"""Jobs that answer whole request logs with lookups of letters, roots and users."""
+"""Jobs that answer whole request logs with lookups of letters, roots and users.
+
+``location`` names a stored table to look in instead of the one in ``folder``.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 from shoresh.operators.hierarchy import with_child_counts
 from shoresh.operators.lookup import _KEY, lookup, reduce_by_key, with_sentinel
 from shoresh.operators.requests import LETTER_READ, ROOT_READ
-from shoresh.schemas import COUNT
+from shoresh.schemas import COUNT, ROOTS, USERS
+from shoresh.sources.json_table import current_table
 from shoresh.sources.tables import read_table
 
 LETTER_VALUES = ["glyph", "name", "meaning", "rationale"]
@@ -33,40 +37,40 @@ def letter_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(F.col("found"), F.col(COUNT)).alias(COUNT))
 
 
-def _root_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    roots = read_table(spark, folder, "roots")
+def _root_lookup(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    roots = current_table(spark, folder, "roots", location, ROOTS)
     keyed = with_child_counts(reduce_by_key(roots, "root", ROOT_VALUES), roots, key=_KEY)
     out = lookup(_page_requests(spark, folder, ROOT_READ), "target", roots, "root",
                  ROOT_VALUES, "unique", reduced=keyed)
     return out.withColumn(COUNT, F.when(F.col("found"), F.col(COUNT)))
 
 
-def root_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
+def root_lookup_batch(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every root page request; a hit needs exactly one row with the key."""
-    return _root_lookup(spark, folder).select("request_id", "target", "n_matches", "found",
+    return _root_lookup(spark, folder, location).select("request_id", "target", "n_matches", "found",
                                               *ROOT_VALUES, COUNT)
 
 
-def root_lookup_with_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+def root_lookup_with_sentinel(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """As the root lookup, but a miss carries the legacy default record."""
-    out = with_sentinel(_root_lookup(spark, folder), ROOT_SENTINEL)
+    out = with_sentinel(_root_lookup(spark, folder, location), ROOT_SENTINEL)
     return out.select("request_id", "target", "found", *ROOT_VALUES, COUNT)
 
 
-def user_lookup_by_id_batch(spark: SparkSession, folder: str) -> DataFrame:
+def user_lookup_by_id_batch(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every distinct profile read with the user's name and role (any match, no password)."""
     reads = (read_table(spark, folder, "access_requests").where(F.col("action") == "read")
              .select("request_id", "target_id").distinct())
-    out = lookup(reads, "target_id", read_table(spark, folder, "accounts"), "id",
+    out = lookup(reads, "target_id", current_table(spark, folder, "accounts", location, USERS), "id",
                  ["name", "password", "role"], "any")
     return out.select("request_id", "target_id", "found", "name", "role")
 
 
-def user_lookup_by_name_batch(spark: SparkSession, folder: str) -> DataFrame:
+def user_lookup_by_name_batch(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every distinct tried login name resolved to one user; shared names are unknown."""
     names = (read_table(spark, folder, "login_attempts").where(F.col("username").isNotNull())
              .select("username").distinct())
-    out = lookup(names, "username", read_table(spark, folder, "accounts"), "name",
+    out = lookup(names, "username", current_table(spark, folder, "accounts", location, USERS), "name",
                  ["id", "password", "role"], "unique")
     return out.select("username", "n_matches", "found", "id", "role")
 

@@ -74,6 +74,57 @@ def test_gloss_words(spark, tmp_path, name):
     assert re.search(r"PartitionFilters: \[[^\]]*bucket", plan) and "EqualTo(word," in plan
 
 
+def nearest_glosses(rows):
+    """For every root, level by level up the tree until each gloss is found."""
+    own, parents = defaultdict(set), defaultdict(set)
+    for root, parent, *values in rows:
+        parents[root].add(parent)
+        for field, value in zip(glosses.GLOSSES, values):
+            if value is not None:
+                own[root, field].add(value)
+    out = []
+    for root in parents:
+        for field in glosses.GLOSSES:
+            level, seen, depth = {root}, {root}, 0
+            while level and not any((r, field) in own for r in level):
+                level = {p for r in level for p in parents[r] if p in parents} - seen
+                seen |= level
+                depth += 1
+            if level:
+                out.append((root, field, min(v for r in level for v in own.get((r, field), ())), depth))
+    return out
+
+
+def test_inherited_glosses(spark, small_folder, tmp_path):
+    """Also on made-up rows with a cycle, several parents and a tie."""
+    rows = duckdb.sql(f"SELECT {', '.join(ROOT_COLUMNS)} FROM read_parquet('{small_folder}/roots.parquet')").fetchall()
+    odd = [("a", "b", None, None, None, "x"), ("b", "c", None, None, None, None), ("c", "a", "go", None, None, None), ("d", "a", None, "o", "", None),
+           ("d", "b", None, None, None, None), ("e", "d", None, None, None, None), ("e", None, None, None, None, None), ("f", "f", None, None, None, None),
+           ("g", "e", None, None, None, None), ("g", "h", None, None, None, None), ("h", "i", None, None, None, None), ("i", "ט", "all", "b", None, None)]
+    for table in (rows, odd + odd):
+        folder = tmp_path / str(len(table))
+        spark.createDataFrame(table, ROOTS).write.parquet(str(folder / "roots.parquet"))
+        assert_same_rows(spark_rows(dictionary.inherited_glosses(spark, str(folder))), nearest_glosses(table))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_merged_entries(spark, name, tmp_path):
+    def bare(text):
+        return None if text is None else "".join(c for c in text if not unicodedata.category(c).startswith("M")).strip()
+
+    folder, location = os.path.join(data_dir(), name), str(tmp_path / "entries")
+    records = spark_rows(parse_roots(spark.read.parquet(f"{folder}/lexicon_files.parquet"))[0].select(*ROOT_COLUMNS))
+    stored = duckdb.sql(f"SELECT {', '.join(ROOT_COLUMNS)} FROM read_parquet('{folder}/roots.parquet')").fetchall()
+    entries = defaultdict(lambda: [set() for _ in ROOT_COLUMNS])
+    for row in [*records, *stored]:
+        if bare(row[0]):
+            for values, value in zip(entries[bare(row[0])], (row[0], bare(row[1]), *row[2:])):
+                values.add(value)
+    children = Counter(p for values in entries.values() for p in values[1])
+    expected = [(e, *[tuple(sorted(v - {None})) for v in values], children[e]) for e, values in entries.items()]
+    assert_same_rows(spark_rows(dictionary.lexicon_merge(spark, folder, location)), expected)
+
+
 def test_pages_come_from_the_stored_table(spark, small_folder, tmp_path):
     location = str(tmp_path / "lexicon")
     pages = spark_rows(dictionary.lexicon_publish(spark, small_folder, location))
