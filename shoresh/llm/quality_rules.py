@@ -45,7 +45,7 @@ def with_statistics(docs: DataFrame, name: str) -> DataFrame:
     Windows of five words are compared by 64-bit hashes. Only texts with a repeated window sort
     theirs to find the words that the repeated ones cover.
     """
-    steps = [f"{name}_{step}" for step in ("lines", "hashes", "windows", "sorted", "twice")]
+    steps = [free_name(docs, f"{name}_{step}") for step in ("lines", "hashes", "windows", "sorted", "twice")]
     lines, hashes, windows, ordered, twice = steps
     text = F.coalesce("text", F.lit(""))
     n = F.size(hashes)
