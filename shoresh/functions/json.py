@@ -26,19 +26,19 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def strict_json(text: Column) -> Column:
-    """The VARIANT of ``text`` when it holds exactly one JSON value, else NULL.
-
-    A text that may fail only because it is too large stops the job.
-    """
+    """The VARIANT of ``text`` when it holds exactly one JSON value that the parser can take, else NULL."""
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object_text = F.concat(F.lit('{"v":'), text, F.lit("}"))
     elements = in_array.try_cast("array<variant>")
     single = ((F.size(elements) == 1)
               & F.try_parse_json(in_object_text).isNotNull()
               & (F.size(F.json_object_keys(in_object_text)) == 1))
-    too_large = F.octet_length(text) >= LARGEST_SURE
-    refused = F.raise_error(F.concat(F.lit("text is too large to be judged as JSON, bytes: "), F.octet_length(text).cast("string")))
-    return F.when(single, F.element_at(elements, 1)).when(too_large, refused)
+    return F.when(single, F.element_at(elements, 1))
+
+
+def rejection(text: Column) -> Column:
+    """Why a text without a ``strict_json`` value is set aside: 'not_json', or 'too_large' to be judged."""
+    return F.when(F.octet_length(text) >= LARGEST_SURE, F.lit("too_large")).otherwise(F.lit("not_json"))
 
 
 def json_type(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoresh.functions.json import (INTEGER_TYPES, field, is_array, is_object, json_type,
-                                    long_field, accept_repeated_keys, object_elements, strict_json, string_field)
+                                    long_field, accept_repeated_keys, object_elements, rejection, strict_json, string_field)
 from shoresh.schemas import LETTER_COLUMNS, ROOT_COLUMNS
 
 USER_KEYS = ("id", "name", "password", "role")
@@ -48,7 +48,7 @@ def split_user_lines(classified: DataFrame, text: str = "line") -> tuple[DataFra
     raw = [c for c in classified.columns if c not in ("_line_kind", *USER_KEYS)]
     other = [c for c in raw if c != text]
     records = classified.where(F.col("_line_kind") == "record").select(*other, *USER_KEYS)
-    quarantine = classified.where(F.col("_line_kind") == "quarantine").select(*raw)
+    quarantine = classified.where(F.col("_line_kind") == "quarantine").select(*raw, rejection(F.col(text)).alias("reason"))
     return records, quarantine
 
 
@@ -92,7 +92,7 @@ def parse_documents(files: DataFrame, fields: Sequence[str], body: str = "body",
                     keep: Sequence[str] = ("file_name",)) -> tuple[DataFrame, DataFrame]:
     """Records of whole JSON documents: an array gives its object elements, an object itself.
 
-    A body that is not exactly one JSON array or object is quarantined whole.
+    A body that is not exactly one JSON array or object is quarantined whole, with a ``reason``.
     """
     accept_repeated_keys(files.sparkSession)
     parsed = files.withColumn("_doc", strict_json(F.col(body)))
@@ -102,7 +102,7 @@ def parse_documents(files: DataFrame, fields: Sequence[str], body: str = "body",
     # would be pushed below the parse and parse every document twice.
     records = (parsed.select(*keep, F.explode(object_elements(doc)).alias("_rec"))
                .select(*keep, *[string_field(F.col("_rec"), f).alias(f) for f in fields]))
-    quarantine = parsed.where(~accepted).select(*files.columns)
+    quarantine = parsed.where(~accepted).select(*files.columns, rejection(F.col(body)).alias("reason"))
     return records, quarantine
 
 

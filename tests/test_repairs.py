@@ -55,11 +55,16 @@ def test_repeated_json_keys_are_accepted(spark):
     assert found.count() == 100 and quarantine.count() == 0
 
 
-def test_oversized_json_stops_the_job(spark):
-    files = spark.range(1).select(F.lit("f").alias("file_name"), F.lit("roots").alias("kind"),
-                                  F.concat(F.lit('[{"root": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}]')).alias("body"))
-    with pytest.raises(Exception, match="too large"):
-        parse_documents(files, ROOTS.fieldNames())[0].collect()
+def test_oversized_json_is_set_aside(spark):
+    """A text too large to be judged doesn't keep the other files (all made up) from loading."""
+    files = spark.range(3).select(
+        F.element_at(F.array(F.lit("small"), F.lit("bad"), F.lit("huge")), (F.col("id") + 1).cast("int")).alias("file_name"),
+        F.when(F.col("id") == 0, F.lit('[{"root": "x"}]')).when(F.col("id") == 1, F.lit('[{"root"'))
+         .otherwise(F.concat(F.lit('[{"root": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}]'))).alias("body"))
+    records, quarantine = parse_documents(files, ["root"])
+    assert spark_rows(records) == [("small", "x")]
+    assert {(r["file_name"], r["reason"]) for r in quarantine.select("file_name", "reason").collect()} == {
+        ("bad", "not_json"), ("huge", "too_large")}
 
 
 @pytest.mark.parametrize("table,job,sql", [
