@@ -55,6 +55,7 @@ class Merges:
     """The merge rules and byte symbols of a byte-level BPE tokenizer file."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]

@@ -202,5 +202,6 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     def checksum(pieces: pd.Series) -> pd.Series:
         return pd.Series([zlib.crc32(ids.astype("<u4").tobytes()) for ids in pieces], dtype="int64")
 
-    packed = pack_documents(read_table(spark, folder, "documents"), path)
-    return packed.select(*[checksum("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
+    # Only the checksum is asked for, so the ids themselves need not be moved.
+    pieces = token_pieces(read_table(spark, folder, "documents"), path)
+    return pack(pieces.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32")))

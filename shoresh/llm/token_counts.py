@@ -8,16 +8,19 @@ words. No text is cut, padded or truncated.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
-from shoresh.llm.bpe import Merges
+from shoresh.llm.bpe import Merges, byte_characters
 from shoresh.llm.text_arrays import ragged_index, strings, text_slices, utf8
 from shoresh.sources.tables import read_table
 
@@ -37,9 +40,54 @@ def normalise(text: str) -> str:
     return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
 
 
+@cache
+def unknown_characters() -> np.ndarray:
+    """Whether each code point is newer than Python's Unicode tables, so that only the tokenizer's may know it."""
+    return np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
+
+
+@cache
+def library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def newer_words(text: str) -> list[int]:
+    """Which words of ``text``, joined by carriage returns, hold unknown characters."""
+    if text.isascii():
+        return []
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.unique(np.searchsorted(np.flatnonzero(codes == 13), np.flatnonzero(unknown_characters()[codes]))).tolist()
+
+
+def encode_newer(merges: Merges, words: list[str]) -> list[np.ndarray]:
+    """The ids of words with unknown characters, normalised and split by the tokenizer's own tables."""
+    rules, byte = library(merges.path), {c: b for b, c in enumerate(byte_characters())}
+    pieces, special, ends = [], {}, []
+    for word in words:
+        for part in re.split("(" + "|".join(map(re.escape, merges.special)) + ")", word) if merges.special else [word]:
+            if part in merges.special:
+                special[len(pieces)] = merges.special[part]
+                pieces.append("0")
+            else:
+                pieces += [piece for piece, _ in rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(part))]
+        ends.append(len(pieces))
+    data = np.array([byte[c] for c in "".join(pieces)], np.uint8)
+    ids, sizes = merges.encode(data, np.array([len(piece) for piece in pieces], np.int64))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    ids[starts[list(special)]] = list(special.values())
+    return np.split(ids, starts[ends[:-1]])
+
+
 def encode_words(merges: Merges, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words and each word's number of them. Words hold no blank, line feed or carriage return."""
     text = "\r".join(words)
+    if at := newer_words(text):
+        newer = dict(zip(at, encode_newer(merges, [words[i] for i in at])))
+        ids, sizes = encode_words(merges, ["" if i in newer else word for i, word in enumerate(words)])
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
+        for i, own in newer.items():
+            parts[i], sizes[i] = own, len(own)
+        return np.concatenate(parts), sizes
     marks = {chr(0xDC00 + k): s for k, s in enumerate(merges.special) if s in text}
     for mark, special in marks.items():
         text = text.replace(special, mark)
