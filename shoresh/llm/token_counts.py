@@ -56,6 +56,9 @@ def newer_words(text: str) -> list[int]:
     if text.isascii():
         return []
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    # Everything before U+0378 is known, and that is nearly all of most texts.
+    if not (further := codes[codes >= 0x378]).size or not unknown_characters()[further].any():
+        return []
     return np.unique(np.searchsorted(np.flatnonzero(codes == 13), np.flatnonzero(unknown_characters()[codes]))).tolist()
 
 
