@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoresh.llm.components import connected_components
 from shoresh.llm.shingles import mix, shingle_sets
 from shoresh.llm.tables import free_name, stored
-from shoresh.llm.text_arrays import ragged_index, text_slices
+from shoresh.llm.text_arrays import ragged_index, slices, text_slices
 from shoresh.sources.tables import read_table
 
 #: Two sets link when 100 * intersection >= SIMILAR * union.
@@ -44,6 +44,8 @@ SLICE = 1 << 18
 PIVOTS = 3
 #: Members that those still outside are compared with in each further round.
 DRAWN = 8
+#: Nodes in a block, and shared shingles that a task counts at once, in the last search between components.
+BLOCK, COUNTED = 1 << 13, 1 << 22
 #: Places in the bit map of wanted sets.
 ASKED = 1 << 22
 
@@ -293,7 +295,7 @@ def between_components(shared: DataFrame, members: DataFrame, links: DataFrame)
     return placed.join(main, same_shingle()).drop("same", "components")
 
 
-def possible_pairs(nodes: DataFrame, others: DataFrame, either_way: Column) -> DataFrame:
+def possible_pairs(nodes: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs (a, b) of different components that share enough prefix shingles to be similar.
 
     Where a set has all its uncommon shingles in its prefix, it lacks the other's own ones. Similar
@@ -302,7 +304,7 @@ def possible_pairs(nodes: DataFrame, others: DataFrame, either_way: Column) -> D
     others = others.select(F.col("shingle").alias("same"), *[F.col(c).alias(f"other_{c}") for c in MEMBER])
     both = F.col("n") + F.col("other_n")
     differences = F.when(F.col("other_all_rare"), F.col("own")).otherwise(0) + F.when(F.col("all_rare"), F.col("other_own")).otherwise(0)
-    met = nodes.join(others, same_shingle() & (F.col("component") != F.col("other_component")) & either_way & (
+    met = nodes.join(others, same_shingle() & (F.col("component") != F.col("other_component")) & (
         differences * (100 + SIMILAR) <= both * (100 - SIMILAR)))
     # All that two sets share is in both prefixes, or behind the one that ends first.
     counted = met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), both.alias("both"),
@@ -310,6 +312,70 @@ def possible_pairs(nodes: DataFrame, others: DataFrame, either_way: Column) -> D
     return enough_shared(counted).where((F.col("count") + F.col("rest")) * (100 + SIMILAR) >= F.col("both") * SIMILAR).select("a", "b")
 
 
+def count_in_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs (a, b) of a node that looks and one of the block which can be similar, by the bounds of ``possible_pairs``."""
+    looking, there = (rows[rows["looks"] == side].reset_index(drop=True) for side in (True, False))
+    if looking.empty or there.empty:
+        return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
+    shingles = np.concatenate(there["shingles"].to_numpy())
+    owner = np.repeat(np.arange(len(there)), there["shingles"].map(len))
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    sought, lengths = np.concatenate(looking["shingles"].to_numpy()), looking["shingles"].map(len).to_numpy()
+    first = np.searchsorted(shingles, sought)
+    met = np.searchsorted(shingles, sought, "right") - first
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    work = np.concatenate([[0], np.cumsum(met)])[ends] + len(there) * np.arange(len(ends))
+
+    mine, other = ({c: side[c].to_numpy() for c in (*MEMBER, "outside")} for side in (looking, there))
+    found = []
+    for start, end in slices(work, COUNTED):
+        part = slice(ends[start], ends[end])
+        of = np.repeat(np.repeat(np.arange(end - start), lengths[start:end]), met[part])
+        counts = np.bincount(of * len(there) + owner[ragged_index(first[part], met[part])])
+        pair = np.flatnonzero(counts)
+        a, b = {c: x[start + pair // len(there)] for c, x in mine.items()}, {c: x[pair % len(there)] for c, x in other.items()}
+        both, shared = a["n"] + b["n"], counts[pair]
+        left_a, left_b = a["n"] - a["own"] * b["all_rare"], b["n"] - b["own"] * a["all_rare"]
+        most = np.minimum(np.minimum(left_a, left_b), shared + np.maximum(a["rest"], b["rest"]))
+        # Of two nodes outside, one looks for the other.
+        keep = (a["component"] != b["component"]) & (~b["outside"] | (a["node"] < b["node"])) & (
+            shared >= np.minimum(NEEDS[a["node"] & 7], NEEDS[b["node"] & 7])) & (most * (100 + SIMILAR) >= both * SIMILAR) & (
+            (both - left_a - left_b) * (100 + SIMILAR) <= both * (100 - SIMILAR))
+        found.append(np.stack([np.minimum(a["node"], b["node"])[keep], np.maximum(a["node"], b["node"])[keep]]))
+    a, b = np.concatenate(found, axis=1)
+    return pd.DataFrame({"a": a, "b": b})
+
+
+def pairs_in_blocks(open_: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components in ``open_`` that can be similar.
+
+    Nodes that meet in the same places form blocks of bounded size. A node outside the main component
+    of a shingle goes once to each block that has any of its shingles, and shared shingles are
+    counted there, so a pair costs no row unless it may be a link.
+    """
+    total = open_.agg(F.approx_count_distinct("node")).first()[0]
+    home = F.pmod(F.xxhash64("main"), F.lit(max(1, total // BLOCK)))
+    nodes = open_.groupBy("node").agg(
+        F.mode(home, True).alias("home"), F.max(F.col("component") != F.col("main")).alias("outside"),
+        F.collect_list("shingle").alias("shingles"), *[F.first(c).alias(c) for c in MEMBER[1:]])
+    nodes = stored(nodes, "nodes")
+    parts = nodes.groupBy(F.col("home").alias("block_home")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    # The hash keeps the joins' own shuffles, which Spark can split where a home is large.
+    at_home = (F.col("home") == F.col("block_home")) & (F.hash("home") == F.hash("block_home"))
+    part, turn = (F.pmod(F.xxhash64("node", F.lit(k)), "parts").cast("int") for k in (0, 1))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    columns = ["shingles", "outside", *MEMBER]
+
+    there = nodes.join(parts, at_home).select(*columns, "home", part.alias("part"), every.alias("turn"), F.lit(False).alias("looks"))
+    homes = nodes.select(F.explode("shingles").alias("same"), "home").distinct()
+    seekers = nodes.where("outside")
+    visits = seekers.select("node", F.explode("shingles").alias("shingle")).join(homes, same_shingle()).select("node", "home").distinct()
+    looking = seekers.drop("home").join(visits, "node").join(parts, at_home).select(
+        *columns, "home", every.alias("part"), turn.alias("turn"), F.lit(True).alias("looks"))
+    return there.unionByName(looking).groupBy("home", "part", "turn").applyInPandas(count_in_block, "a long, b long")
+
+
 def draw_pivots(open_: DataFrame, turn: int) -> DataFrame:
     """For each shingle some of its nodes with the fewest shingles of their own: they are similar to the most others."""
     best = F.struct(F.col("own") / F.col("n"), "node")
@@ -355,15 +421,13 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     # Further rounds pay while they bring many nodes into the main components.
     while (left := outside.count()) < 0.8 * before:
         before, turn = left, turn + 1
-        pairs = stored(possible_pairs(outside, draw_pivots(open_, turn), F.lit(True)).join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = stored(possible_pairs(outside, draw_pivots(open_, turn)).join(tried, ["a", "b"], "left_anti"), "pairs")
         sets, tried = read_sets(docs, pairs, sets), tried.unionByName(pairs)
         links = links.unionByName(stored(similar(pairs, sets), "links"))
         open_ = stored(between_components(open_, members, links), "open")
         outside = open_.where("component <> main")
 
-    # Of two nodes outside, one looks for the other.
-    once = (F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other_node"))
-    pairs = stored(possible_pairs(outside, open_, once).join(tried, ["a", "b"], "left_anti"), "pairs")
+    pairs = stored(pairs_in_blocks(open_).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(stored(similar(pairs, read_sets(docs, pairs, sets)), "links"))
 
     # Nodes of equal sets become one here, so that each signature has one component.

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from shoresh.llm import ngram_join
 from shoresh.llm.ngram_join import similar_groups
 from shoresh.llm.shingles import shingle_sets
 
@@ -32,3 +33,26 @@ def test_group_with_few_links_is_found_whole(spark):
     assert 1 < len(set(group[:300])) < 100
     found = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group.tolist()))
+
+
+def test_pairs_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    draw = random.Random(3)
+    nodes = {8 * i + draw.randrange(3): (draw.randint(8, 14), draw.randint(0, 3), draw.randint(0, 2), draw.random() < 0.7, draw.randrange(12))
+             for i in range(60)}
+    held = {node: set(draw.sample(range(16), 8)) for node in nodes}
+    rows = []
+    for shingle in range(16):
+        main = min(nodes[node][4] for node in nodes if shingle in held[node])
+        rows += [(shingle, node, *nodes[node], main) for node in nodes if shingle in held[node]]
+    expected = set()
+    for a in nodes:
+        for b in nodes:
+            (n, rest, own, rare, group), (m, behind, alone, all_rare, other) = nodes[a], nodes[b]
+            shared, lost, missed = len(held[a] & held[b]), own * all_rare, alone * rare
+            if a < b and group != other and shared >= min(2 ** (a & 7), 2 ** (b & 7)) and 175 * (lost + missed) <= 25 * (n + m) and (
+                    175 * min(n - lost, m - missed, shared + max(rest, behind)) >= 75 * (n + m)):
+                expected.add((a, b))
+    open_ = spark.createDataFrame(rows, "shingle long, node long, n long, rest long, own long, all_rare boolean, component long, main long")
+    found = [tuple(r) for r in ngram_join.pairs_in_blocks(open_).collect()]
+    assert expected and len(found) == len(set(found)) and set(found) == expected
