@@ -8,19 +8,32 @@ import pytest
 from shoresh.llm.backoff_scores import score_documents
 
 
-def test_scores_leave_the_document_itself_out(spark):
-    texts = ["a b a b c", "a b c d", "a b", "x y z", "one", "", None, "a b"]
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_scores_leave_the_document_itself_out(spark, longest):
+    texts = ["a b a b c", "a b c d", "a b", "x y z", "one", "", None, "a b", "d a b c d e", "z a b c"]
     words = [(t or "").split() for t in texts]
     total = sum(map(len, words))
     expected = {}
     for i, mine in enumerate(words):
-        others = [w for j, w in enumerate(words) if j != i]
-        single = Counter(x for w in others for x in w)
-        double = Counter(p for w in others for p in zip(w, w[1:]))
-        logs = [math.log(double[p] / single[p[0]] if double[p] else 0.4 * max(single[p[1]], 0.5) / total) for p in zip(mine, mine[1:])]
-        expected[i] = (len(mine), sum(double[p] > 0 for p in zip(mine, mine[1:])), sum(logs) / len(logs) if logs else None)
-    for row in score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
-        n, seen, mean = expected[row["doc_id"]]
-        assert (row["n_words"], row["n_seen_pairs"]) == (n, seen)
+        seen = Counter(tuple(w[at:at + n]) for j, w in enumerate(words) if j != i for n in range(1, longest + 1) for at in range(len(w) - n + 1))
+
+        def log_score(gram):
+            if len(gram) == 1:
+                return math.log(max(seen[gram], 0.5) / total)
+            return math.log(seen[gram] / seen[gram[:-1]]) if seen[gram] else math.log(0.4) + log_score(gram[1:])
+
+        logs = [log_score(tuple(mine[max(0, at - longest + 1):at + 1])) for at in range(1, len(mine))]
+        expected[i] = (len(mine), sum(seen[p] > 0 for p in zip(mine, mine[1:])), sum(logs) / len(logs) if logs else None)
+    found = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), longest).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        n, pairs, mean = expected[row["doc_id"]]
+        assert (row["n_words"], row["n_seen_pairs"]) == (n, pairs)
         assert row["mean_log_score"] == (None if mean is None else pytest.approx(mean))
+
+
+def test_scores_of_odd_tables(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, None)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_seen_pairs"]) for r in found) == [(0, 2, 1), (1, 2, 1), (1, 2, 1), (2, 0, 0)]
