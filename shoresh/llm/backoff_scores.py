@@ -3,12 +3,14 @@
 The model of each document is counted on all other documents, so that a text doesn't vouch for
 itself. Documents travel in slices of a few megabytes. A slice asks once for each different n-gram
 it has, in the part of the count table that the n-gram's hash belongs to; a frequent one costs one
-entry a slice. Counts come back to the slice, where they are summed per document.
+entry a slice. Counts come back to the slice, where they are summed per document. N-grams are asked
+for in several passes, one range of parts after the other, so that the disk holds few of them at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ from shoresh.sources.tables import read_table
 BACKOFF = 0.4
 #: Bytes of text in a slice, and characters of all texts for each part of the count table.
 SLICE, PART = 1 << 22, 1 << 21
+#: Passes in which a large collection's n-grams are counted.
+PASSES = 4
 AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 
@@ -66,6 +70,13 @@ def in_slices(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "slice long, doc_ids array<string>, counts array<long>, different binary, places binary")
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches; only one is copied at a time, since a slice is large."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield batch.slice(place, 1).to_pylist()[0]
+
+
 def slice_ngrams(row: dict, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word counts of a slice's documents, and what ``ngrams`` gives for them."""
     counts = np.array(row["counts"], np.int64)
@@ -74,20 +85,24 @@ def slice_ngrams(row: dict, longest: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def corpus_counts(slices: DataFrame, longest: int, bits: int) -> DataFrame:
-    """How often all documents have the n-grams of each slice: slice, part and totals in the order of hashes."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, grams, there = slice_ngrams(row, longest)
-                hashes, times = np.unique(grams[there], return_counts=True)
-                parts, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
-                cuts = np.append(starts, len(hashes)).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["slice"]] * len(parts), pa.int64()), pa.array(parts.astype(np.int64)),
-                     pa.array([planes(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     pa.array([planes(times[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["slice", "part", "hashes", "times"])
+    """How often all documents have the n-grams of each slice: slice, part and totals in the order of hashes.
+
+    There are 2 to the power ``bits`` parts.
+    """
+    passes = min(PASSES, 1 << (bits - 1))
+
+    def ask(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        for row in one_by_one(batches):
+            _, grams, there = slice_ngrams(row, longest)
+            hashes = grams[there]
+            hashes, times = np.unique(hashes[(hashes >> np.uint64(64 - bits)) % np.uint64(passes) == turn], return_counts=True)
+            parts, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+            cuts = np.append(starts, len(hashes)).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["slice"]] * len(parts), pa.int64()), pa.array(parts.astype(np.int64)),
+                 pa.array([planes(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                 pa.array([planes(times[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                ["slice", "part", "hashes", "times"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in rows["hashes"]]
@@ -96,8 +111,11 @@ def corpus_counts(slices: DataFrame, longest: int, bits: int) -> DataFrame:
         answers = np.split(totals, np.cumsum([len(h) for h in hashes])[:-1])
         return pd.DataFrame({"slice": rows["slice"], "part": rows["part"], "totals": [planes(a) for a in answers]})
 
-    asked = slices.mapInArrow(ask, "slice long, part long, hashes binary, times binary")
-    return asked.groupBy("part").applyInPandas(add_up, "slice long, part long, totals binary")
+    def counted(turn: int) -> DataFrame:
+        asked = slices.mapInArrow(partial(ask, turn=turn), "slice long, part long, hashes binary, times binary")
+        return stored(asked.groupBy("part").applyInPandas(add_up, "slice long, part long, totals binary"), "totals", compression="zstd")
+
+    return reduce(DataFrame.unionByName, [counted(turn) for turn in range(passes)])
 
 
 def score_documents(docs: DataFrame, longest: int = 3) -> DataFrame:
@@ -109,7 +127,9 @@ def score_documents(docs: DataFrame, longest: int = 3) -> DataFrame:
     rows are documents of their own; other columns are ignored.
     """
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = stored(in_slices(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), "slices", compression="zstd")
+    # Spark reads many rows of a file at once, so each slice has a file of its own.
+    slices = stored(in_slices(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), "slices",
+                    compression="zstd", maxRecordsPerFile="1")
     everything = max(1, slices.agg(F.sum(F.expr("aggregate(counts, 0L, (a, b) -> a + b)"))).first()[0] or 0)
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:

@@ -1,11 +1,15 @@
 """Backoff scores against a direct computation."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoresh.llm import backoff_scores
 from shoresh.llm.backoff_scores import score_documents
+from shoresh.llm.tables import stored
 
 
 @pytest.mark.parametrize("longest", [2, 3, 4])
@@ -37,3 +41,27 @@ def test_scores_of_odd_tables(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, None)]
     found = score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_seen_pairs"]) for r in found) == [(0, 2, 1), (1, 2, 1), (1, 2, 1), (2, 0, 0)]
+
+
+def test_large_collections_are_counted_in_passes(spark, monkeypatch):
+    # Made-up texts of a few words, so that many word triples occur in several documents.
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choice("abcd") for _ in range(draw.randint(0, 30)))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    whole = {r["doc_id"]: r for r in score_documents(docs).collect()}
+    tables = []
+
+    def kept(frame, name, **options):
+        tables.append((name, stored(frame, name, **options)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(backoff_scores, "stored", kept)
+    monkeypatch.setattr(backoff_scores, "SLICE", 200)
+    monkeypatch.setattr(backoff_scores, "PART", 100)
+    found = {r["doc_id"]: r for r in score_documents(docs).collect()}
+    assert found.keys() == whole.keys()
+    for i, row in found.items():
+        assert row[:3] == whole[i][:3] and row["mean_log_score"] == (None if whole[i][3] is None else pytest.approx(whole[i][3]))
+    assert [name for name, _ in tables] == ["slices"] + ["totals"] * backoff_scores.PASSES
+    files = tables[0][1].groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 2 and {r["count"] for r in files} == {1}
