@@ -267,15 +267,16 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def members_of(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each node of ``shared``: n, rest, own and all_rare.
+    """For each node of ``shared``: n, rest, own, uncommon and all_rare.
 
-    ``rest`` counts the shingles behind the prefix, ``own`` the uncommon ones that no other prefix
-    has. With ``all_rare``, the prefix reaches common shingles, so it has all uncommon ones of the set.
+    ``rest`` counts the shingles behind the prefix, ``uncommon`` the uncommon ones in it, and ``own``
+    those of them that no other prefix has. With ``all_rare``, the prefix reaches common shingles, so
+    it has all uncommon ones of the set.
     """
     needs = F.array(*[F.lit(int(n)) for n in NEEDS])
     rest = F.greatest(F.ceil(F.col("n") * SIMILAR / 100) - F.get(needs, F.expr("int(node & 7)")), F.lit(0))
-    return shared.groupBy("node").agg(F.sum("own").alias("own"), F.max("common").alias("all_rare")).withColumn(
-        "signature", F.expr("node & -8")).join(sizes, "signature").select("node", "n", rest.alias("rest"), "own", "all_rare")
+    return shared.groupBy("node").agg(F.sum("own").alias("own"), (F.sum("own") + F.count_if(~F.col("common"))).alias("uncommon"), F.max("common").alias("all_rare")).withColumn(
+        "signature", F.expr("node & -8")).join(sizes, "signature").select("node", "n", rest.alias("rest"), "own", "uncommon", "all_rare")
 
 
 def same_shingle() -> Column:
@@ -283,13 +284,13 @@ def same_shingle() -> Column:
     return (F.col("shingle") == F.col("same")) & (F.hash("shingle") == F.hash("same"))
 
 
-def between_components(shared: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """Shingles of ``shared`` (shingle, node) that lie in several components.
+def between_components(shared: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """Shingles of ``shared`` (shingle, node, common) that lie in several ``components`` (node, component).
 
     Adds what ``members`` has, the node's component and the one that most of the shingle's nodes are in.
     """
-    placed = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = shared.select("shingle", "node").join(placed, "node")
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = shared.select("shingle", "node", "common").join(placed, "node")
     main = placed.groupBy("shingle", "component").count().groupBy(F.col("shingle").alias("same")).agg(
         F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
     return placed.join(main, same_shingle()).drop("same", "components")
@@ -376,6 +377,37 @@ def pairs_in_blocks(open_: DataFrame) -> DataFrame:
     return there.unionByName(looking).groupBy("home", "part", "turn").applyInPandas(count_in_block, "a long, b long")
 
 
+def pairs_by_uncommon(open_: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components in ``open_`` that share an uncommon shingle and can be similar.
+
+    Few nodes have an uncommon shingle, so these pairs grow with the nodes. Common shingles aren't
+    joined: two nodes share at most as many as the one with fewer has.
+    """
+    bounds = ("n", "rest", "uncommon", "all_rare", "commons")
+    nodes = open_.groupBy("node").agg(F.count_if("common").alias("commons"), *[F.first(c).alias(c) for c in bounds[:-1]])
+    rare = open_.where("NOT common").select("shingle", "node", "component")
+    others = rare.select(F.col("shingle").alias("same"), F.col("node").alias("other"), F.col("component").alias("other_component"))
+    met = rare.join(others, same_shingle() & (F.col("node") < F.col("other")) & (F.col("component") != F.col("other_component")))
+    met = met.groupBy(F.col("node").alias("a"), F.col("other").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    for side in "ab":
+        met = met.join(nodes.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in bounds]), side)
+    # A set whose prefix has all its uncommon shingles lacks those of the other prefix that it doesn't share.
+    met = met.withColumns({
+        "count": F.expr("met + least(commons_a, commons_b)"), "both": F.expr("n_a + n_b"),
+        "apart": F.expr("if(all_rare_a, uncommon_b - met, 0) + if(all_rare_b, uncommon_a - met, 0)")})
+    return enough_shared(met).where(
+        f"(count + greatest(rest_a, rest_b)) * {100 + SIMILAR} >= both * {SIMILAR} AND apart * {100 + SIMILAR} <= both * {100 - SIMILAR}").select("a", "b")
+
+
+def pairs_by_common(open_: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components in ``open_`` that share common shingles only and can be similar.
+
+    Both prefixes then have all uncommon shingles of their sets, which are differences. So only nodes
+    with few of them take part: members of large groups, and those left beside one.
+    """
+    return pairs_in_blocks(open_.where(f"common AND uncommon * {SIMILAR} <= n * {100 - SIMILAR}").withColumn("own", F.col("uncommon")))
+
+
 def draw_pivots(open_: DataFrame, turn: int) -> DataFrame:
     """For each shingle some of its nodes with the fewest shingles of their own: they are similar to the most others."""
     best = F.struct(F.col("own") / F.col("n"), "node")
@@ -383,6 +415,21 @@ def draw_pivots(open_: DataFrame, turn: int) -> DataFrame:
         *[F.min_by(c, best).alias(c) for c in MEMBER])
 
 
+def joined_by(components: DataFrame) -> DataFrame:
+    """One link (a, b) for each node that isn't its component's smallest."""
+    return components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) with the same components: one for each ``a``, whose other partners are linked to its first.
+
+    Meant for few partners of each ``a``, which many of them have in common.
+    """
+    near = links.groupBy("a").agg(F.min("b").alias("first"), F.collect_set("b").alias("partners"))
+    near = near.select("a", "first", F.explode("partners").alias("b"))
+    return near.select(F.when(F.col("b") == F.col("first"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("first").alias("b")).distinct()
+
+
 def row_hash() -> Column:
     """The same for rows with one doc_id and one text."""
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
@@ -411,24 +458,25 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     shared = stored(meet(exchange(docs, counted, max(1, total // 3 // BUCKET + 1)), counted), "shared")
     stars = [enough_shared(shared.where(f"node <> pivot{k}").groupBy(F.col("node").alias("a"), F.col(f"pivot{k}").alias("b")).count())
              .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) for k in range(PIVOTS)]
-    first = stored(stars[0].unionByName(stars[1]).unionByName(stars[2]).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "stars")
+    first = stored(stars[0].unionByName(stars[1]).unionByName(stars[2]).distinct(), "stars")
     sets = read_sets(docs, first)
-    tried, links = first, stored(similar(first, sets), "links")
+    tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    components = connected_components(stored(thinned(similar(first, sets)), "links"))
     members = stored(members_of(shared, rows.select("signature", "n").distinct()), "members")
-    open_, turn = stored(between_components(shared, members, links), "open"), 0
+    open_, turn = stored(between_components(shared, members, components), "open"), 0
     outside, before = open_.where("component <> main"), float("inf")
     # Further rounds pay while they bring many nodes into the main components.
     while (left := outside.count()) < 0.8 * before:
         before, turn = left, turn + 1
         pairs = stored(possible_pairs(outside, draw_pivots(open_, turn)).join(tried, ["a", "b"], "left_anti"), "pairs")
         sets, tried = read_sets(docs, pairs, sets), tried.unionByName(pairs)
-        links = links.unionByName(stored(similar(pairs, sets), "links"))
-        open_ = stored(between_components(open_, members, links), "open")
+        components = connected_components(stored(joined_by(components).unionByName(similar(pairs, sets)), "links"))
+        open_ = stored(between_components(open_, members, components), "open")
         outside = open_.where("component <> main")
 
-    pairs = stored(pairs_in_blocks(open_).join(tried, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(stored(similar(pairs, read_sets(docs, pairs, sets)), "links"))
+    pairs = pairs_by_uncommon(open_).unionByName(pairs_by_common(open_)).distinct()
+    pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = joined_by(components).unionByName(stored(similar(pairs, read_sets(docs, pairs, sets)), "links"))
 
     # Nodes of equal sets become one here, so that each signature has one component.
     same = links.select(F.expr("a & -8").alias("a"), F.expr("b & -8").alias("b"))

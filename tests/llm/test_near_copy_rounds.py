@@ -35,6 +35,24 @@ def test_group_with_few_links_is_found_whole(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group.tolist()))
 
 
+def test_documents_with_uncommon_shingles_stay_out_of_blocks(spark, monkeypatch):
+    # Made-up texts: each shares a passage with the next one, and some are near copies of another.
+    draw = random.Random(11)
+    parts = [[f"w{draw.randrange(10**6)}" for _ in range(20)] for _ in range(201)]
+    texts = [" ".join(a + b) for a, b in zip(parts, parts[1:])]
+    texts += [text + " end" for text in texts[:20]]
+    counted, search = [], ngram_join.pairs_in_blocks
+
+    def blocks(open_):
+        counted.append(open_.count())
+        return search(open_)
+
+    monkeypatch.setattr(ngram_join, "pairs_in_blocks", blocks)
+    found = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i if i < 200 else i - 200 for i in range(220)}
+    assert counted == [0]
+
+
 def test_pairs_counted_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 4)
     draw = random.Random(3)
