@@ -18,7 +18,7 @@ from shoresh.operators import access, keyed
 from shoresh.operators.hierarchy import prefixes
 from shoresh.operators.lookup import distinct_logged
 from shoresh.operators.requests import asked_pages, page_figures
-from shoresh.operators.running import as_of, running
+from shoresh.operators.running import as_of, running, sum_as_of
 from shoresh.session import checkpointed
 
 #: Changes of one key that a task takes together, by their ``seq``.
@@ -54,45 +54,39 @@ def name_states(intervals: DataFrame) -> DataFrame:
     rows = intervals.where(F.col("name").isNotNull()).withColumn("_row", F.xxhash64("id", "name", "password", "role"))
     comes = rows.select("name", F.col("since").alias("ts"), F.lit(1).alias("_n"), "_row")
     goes = rows.where(F.col("until").isNotNull()).select("name", F.col("until").alias("ts"), F.lit(-1).alias("_n"), "_row")
-    steps = comes.unionByName(goes).groupBy("name", "ts").agg(F.sum("_n").alias("_n"), F.bit_xor("_row").alias("_row"))
+    steps = checkpointed(comes.unionByName(goes).groupBy("name", "ts").agg(F.sum("_n").alias("_n"), F.bit_xor("_row").alias("_row")))
     held = running(steps, "name", ["ts"], F.date_trunc("hour", "ts"), {"n": ("sum", F.col("_n")), "row": ("xor", F.col("_row"))})
     content = rows.select("name", F.col("_row").alias("row"), "password", "role").distinct()
     single = held.select("name", "ts", "n", F.when(F.col("n") == 1, F.col("row")).alias("row")).join(content, ["name", "row"], "left")
     return single.select("name", F.struct("ts", "n", "password", "role").alias("account"))
 
 
-def page_states(letters: DataFrame, intervals: DataFrame) -> DataFrame:
-    """(asked, page): the answer ``page.n`` to everything a page can ask about, from each moment it changes.
+def page_steps(letters: DataFrame, intervals: DataFrame) -> DataFrame:
+    """(asked, ts, n): by how much the answer to everything a page can ask about changes, and when.
 
     ``asked`` is a struct of kind and key as in ``requests.page_answers``. ``intervals`` are those of
     the roots table; letters never change.
     """
-    def steps(rows: DataFrame, kind: str, key: str, *more: str) -> DataFrame:
-        asked = F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), *more).alias("asked")
-        comes = rows.select(asked, F.col("since").alias("ts"), F.lit(1).alias("n"))
-        goes = rows.where(F.col("until").isNotNull()).select(asked, F.col("until").alias("ts"), F.lit(-1).alias("n"))
-        return comes.unionByName(goes).groupBy("asked", "ts").agg(F.sum("n").alias("n"))
+    def steps(rows: DataFrame, kind: str, key: str) -> DataFrame:
+        return rows.select(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")).alias("asked"), "ts", "n")
 
-    def held(changes: DataFrame) -> DataFrame:
-        return running(changes, "asked", ["ts"], F.date_trunc("hour", "ts"), {"held": ("sum", F.col("n"))})
-
-    listed = prefixes(intervals, ["parent", "since", "until"])
-    always = letters.select("letter", F.expr(START).alias("since"), F.lit(None).cast("timestamp_ntz").alias("until"))
+    turns = F.array(F.struct(F.col("since").alias("ts"), F.lit(1).alias("n")), F.struct(F.col("until").alias("ts"), F.lit(-1).alias("n")))
+    moves = intervals.select("root", "parent", F.explode(turns).alias("_turn")).select("root", "parent", "_turn.*").where("ts IS NOT NULL")
+    listed = checkpointed(prefixes(moves, ["parent", "ts", "n"]).groupBy(F.struct("prefix", "parent").alias("under"), "ts").agg(F.sum("n").alias("n")))
     # A parent counts under a prefix from its first row there until its last one goes.
-    parents = held(steps(listed, "root_counts", "prefix", "parent"))
-    turns = ((F.col("held") > 0).cast("int") - (F.col("held") - F.col("n") > 0).cast("int")).alias("n")
-    parents = (parents.select(F.struct("asked.kind", "asked.key").alias("asked"), "ts", turns).where("n <> 0")
-               .groupBy("asked", "ts").agg(F.sum("n").alias("n")))
-    changes = (steps(listed, "prefix", "prefix").unionByName(steps(intervals, "parent", "parent"))
-               .unionByName(steps(intervals, "root", "root")).unionByName(steps(always, "letter", "letter")).unionByName(parents))
-    return held(changes).select("asked", F.struct("ts", F.col("held").alias("n")).alias("page"))
+    held = running(listed, "under", ["ts"], F.date_trunc("hour", "ts"), {"held": ("sum", F.col("n"))})
+    parents = held.select("under.prefix", "ts", ((F.col("held") > 0).cast("long") - (F.col("held") - F.col("n") > 0).cast("long")).alias("n"))
+    always = letters.select("letter", F.expr(START).alias("ts"), F.lit(1).alias("n"))
+    changes = (steps(listed.select("under.prefix", "ts", "n"), "prefix", "prefix").unionByName(steps(parents.where("n <> 0"), "root_counts", "prefix"))
+               .unionByName(steps(moves, "parent", "parent")).unionByName(steps(moves, "root", "root")).unionByName(steps(always, "letter", "letter")))
+    return changes.groupBy("asked", "ts").agg(F.sum("n").alias("n")).where("n <> 0")
 
 
-def pages_as_of(requests: DataFrame, letters: DataFrame, states: DataFrame) -> DataFrame:
-    """Every logged page served from the lexicon of its moment, given the states of :func:`page_states`."""
-    asks = asked_pages(requests).select("request_id", "ts", "route", "valid", F.struct(
-        F.col("_kind").alias("kind"), F.col("_key").alias("key")).alias("asked"))
-    return as_of(asks, states, "asked", "page").select("request_id", "ts", "route", *page_figures(F.col("page.n"), letters))
+def pages_as_of(requests: DataFrame, letters: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every logged page served from the lexicon of its moment, given the steps of :func:`page_steps`."""
+    asks = asked_pages(requests).select("request_id", "ts", "route", "valid", F.when(F.col("_kind").isNotNull(), F.struct(
+        F.col("_kind").alias("kind"), F.col("_key").alias("key"))).alias("asked"))
+    return sum_as_of(asks, steps, "asked", "n").select("request_id", "ts", "route", *page_figures(F.col("n"), letters))
 
 
 def login_audit(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -100,7 +94,7 @@ def login_audit(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``accounts`` are the states of :func:`name_states`.
     """
-    distinct = distinct_logged(attempts.select("attempt_id", "ts", "username", "password"), "attempt_id")
+    distinct = checkpointed(distinct_logged(attempts.select("attempt_id", "ts", "username", "password"), "attempt_id"))
     found = as_of(distinct.withColumnRenamed("username", "name"), accounts, "name", "account")
     stored = F.col("account.password")
     status = (F.when(F.coalesce(F.col("account.n"), F.lit(0)) != 1, F.lit(access.NOT_FOUND))
@@ -134,8 +128,9 @@ def decision(action, logged_in, role):
 
 def stale_actions(requests: DataFrame, name_sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct requests that the actor's session allows although the users table of that moment doesn't."""
-    distinct = distinct_logged(requests.select("request_id", "ts", "username", "action"), "request_id")
-    judged = as_of(as_of(distinct.withColumnRenamed("username", "name"), name_sessions, "name", "session"), accounts, "name", "account")
+    distinct = checkpointed(distinct_logged(requests.select("request_id", "ts", "username", "action"), "request_id"))
+    in_sessions = checkpointed(as_of(distinct.withColumnRenamed("username", "name"), name_sessions, "name", "session"))
+    judged = as_of(in_sessions, accounts, "name", "account")
     in_session = F.coalesce(F.col("session.open"), F.lit(False))
     known = F.coalesce((F.col("account.n") == 1) & (F.col("name") != ""), F.lit(False))
     role = F.when(F.col("account.n") == 1, F.col("account.role"))
@@ -178,7 +173,7 @@ def login_sessions(attempts: DataFrame, logouts: DataFrame, requests: DataFrame,
 
     allowed = decision(F.col("action"), F.lit(True), F.col("session.role")) == access.ALLOWED
     seen = within(pages.select("ts", "username"), F.count(F.lit(1)).alias("n_pages"))
-    acted = within(distinct_logged(requests.select("request_id", "ts", "username", "action"), "request_id"),
+    acted = within(checkpointed(distinct_logged(requests.select("request_id", "ts", "username", "action"), "request_id")),
                    F.count_if(allowed).alias("n_allowed"), F.count_if(~allowed).alias("n_refused"))
     for part in (failed, seen, acted):
         opened = opened.join(part, F.col("login_attempt_id") == F.col("_login"), "left").drop("_login")

@@ -14,7 +14,8 @@ from shoresh.sources.tables import read_table
 
 def _account_states(spark: SparkSession, folder: str) -> DataFrame:
     valid, _ = valid_account_changes(read_table(spark, folder, "account_changes"))
-    return history.name_states(history.row_intervals(read_table(spark, folder, "accounts"), valid, "id", USER_COLUMNS))
+    intervals = history.row_intervals(read_table(spark, folder, "accounts"), valid, "id", USER_COLUMNS)
+    return checkpointed(history.name_states(checkpointed(intervals)))
 
 
 def login_audit_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +28,9 @@ def stale_session_actions(spark: SparkSession, folder: str) -> DataFrame:
 
     A session begins with a successful login and ends with the name's next login or logout.
     """
-    accounts = checkpointed(_account_states(spark, folder))
+    accounts = _account_states(spark, folder)
     logins = history.login_audit(read_table(spark, folder, "login_attempts"), accounts).where(F.col("status") == access.OK)
-    sessions = history.sessions(logins, read_table(spark, folder, "logouts"))
+    sessions = checkpointed(history.sessions(logins, read_table(spark, folder, "logouts")))
     return history.stale_actions(read_table(spark, folder, "access_requests"), sessions, accounts)
 
 
@@ -42,9 +43,10 @@ def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def browse_log_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged lexicon page served from the roots table as it stood at that moment."""
     valid, _ = valid_root_changes(read_table(spark, folder, "root_changes"))
-    intervals = checkpointed(history.row_intervals(read_table(spark, folder, "roots"), valid, "root", ROOT_COLUMNS))
+    intervals = history.row_intervals(read_table(spark, folder, "roots"), valid, "root", ROOT_COLUMNS)
     letters = read_table(spark, folder, "letters")
-    return history.pages_as_of(read_table(spark, folder, "browse_requests"), letters, history.page_states(letters, intervals))
+    steps = checkpointed(history.page_steps(letters, checkpointed(intervals.select("root", "parent", "since", "until"))))
+    return history.pages_as_of(read_table(spark, folder, "browse_requests"), letters, steps)
 
 
 # What the jobs above return, in DuckDB's SQL: every row's interval, then each log joined to the rows of its moment.
