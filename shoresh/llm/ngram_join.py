@@ -45,7 +45,8 @@ PIVOTS = 3
 #: Members that those still outside are compared with in each further round.
 DRAWN = 8
 #: Nodes in a block, and shared shingles that a task counts at once, in the last search between components.
-BLOCK, COUNTED = 1 << 13, 1 << 22
+#: Counting takes some 40 bytes for each of them.
+BLOCK, COUNTED = 1 << 13, 1 << 19
 #: Places in the bit map of wanted sets.
 ASKED = 1 << 22
 
@@ -80,7 +81,7 @@ def summarise(docs: DataFrame) -> DataFrame:
                  pa.nulls(len(counts), pa.int32()), pa.nulls(len(counts), pa.binary())], names)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(PARTS, pa.int64())] * 4 + [pa.array(range(PARTS), pa.int32()),
-                                                 pa.array([p.tobytes() for p in np.split(np.minimum(seen, 65535).astype(np.uint16), PARTS)], pa.binary())], names)
+                                                 pa.array([np.minimum(p, 65535).astype(np.uint16).tobytes() for p in np.split(seen, PARTS)], pa.binary())], names)
 
     names = ["doc_id", "row", "n", "signature", "part", "seen"]
     return docs.mapInArrow(read, "doc_id long, row long, n long, signature long, part int, seen binary")

@@ -1,8 +1,10 @@
 """A large group of near copies whose members are similar to some of the others only."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from shoresh.llm import ngram_join
@@ -74,3 +76,19 @@ def test_pairs_counted_in_blocks(spark, monkeypatch):
     open_ = spark.createDataFrame(rows, "shingle long, node long, n long, rest long, own long, all_rare boolean, component long, main long")
     found = [tuple(r) for r in ngram_join.pairs_in_blocks(open_).collect()]
     assert expected and len(found) == len(set(found)) and set(found) == expected
+
+
+def test_counting_in_a_block_takes_little_memory():
+    # Made-up nodes of one large group: all have the same 60 shingles, and each is a component of its own.
+    n, shingles = 2000, np.arange(60)
+    rows = pd.DataFrame({"node": np.arange(n) * 8, "n": 60, "rest": 0, "own": 0, "all_rare": True, "component": np.arange(n) * 8})
+    rows = rows.assign(shingles=[shingles] * n, outside=False)
+    rows = pd.concat([rows.assign(looks=False), rows[:100].assign(looks=True)])
+    tracemalloc.start()
+    try:
+        found = ngram_join.count_in_block(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 100 * (n - 1)
+    assert peak < 64 << 20
