@@ -143,12 +143,12 @@ def exchange(docs: DataFrame, sketch, buckets: int) -> DataFrame:
 
         def packed() -> pa.RecordBatch:
             shingles, nodes = (np.concatenate(x) for x in zip(*held))
+            held.clear()
             bucket = (mix(shingles) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             there, starts = np.unique(bucket[order], return_index=True)
             cuts = np.append(starts, len(order)).tolist()
             shingles, nodes = shingles[order], nodes[order]
-            held.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(there, pa.int64())] + [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
                                                  for x in (shingles, nodes)], ["bucket", "shingles", "nodes"])
